@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sellscope.functions.months import month_label
-from sellscope.operators.series import series_window
 
 
 def _sum(arr: Column) -> Column:
@@ -215,54 +214,61 @@ def apply_rate_plan(forecast: DataFrame, rates: DataFrame, value: str, out: str)
     return joined.withColumn(out, F.col(value) * F.col("rate_pct").cast("double") / F.lit(100.0))
 
 
-def lag_history(monthly: DataFrame, col: str, depth: int, by: Sequence[str] = ()) -> DataFrame:
-    """Add ``_hist``: the up to ``depth`` values before each row, oldest first, and ``_pos`` (1-based row)."""
-    w = series_window(by)
-    return monthly.withColumns(
-        {
-            "_hist": F.collect_list(F.col(col)).over(w.rowsBetween(-depth, -1)),
-            "_pos": F.row_number().over(w),
-        }
-    )
-
+def sma_backtest(arrays: DataFrame, cols: Sequence[str], windows: Sequence[int], by: Sequence[str] = ()) -> DataFrame:
+    """One-step-ahead error of the plain moving average, per series and window.
 
-def sma_backtest_errors(monthly: DataFrame, col: str, windows: Sequence[int], by: Sequence[str] = ()) -> DataFrame:
-    """One-step-ahead absolute errors of the plain moving average, per window.
-
-    Rows ``*by, window, error`` for every point with at least ``window`` prior
-    values: the forecast of x_t is the mean of the ``window`` values before it.
-    The window list is exploded per row, not joined.
+    ``arrays`` comes from :func:`series_arrays` (all columns of a series have
+    the same length). For each t from w + 1 to n the forecast of x_t is the
+    mean of the w values before it. Returns ``*by, window, points`` and a
+    ``<col>_error_sum`` per column; every window gets a row, with 0 points when
+    the series is too short. The window list is exploded per series.
     """
     by = list(by)
-    hist = lag_history(monthly, col, max(windows), by)
-    per_w = hist.select(*by, F.col(col).cast("double").alias("_x"), "_hist", F.explode(F.array(*[F.lit(w) for w in windows])).alias("window"))
-    usable = per_w.where(F.size("_hist") >= F.col("window"))
-    fc = _sum(F.slice(F.col("_hist"), -F.col("window"), F.col("window"))) / F.col("window").cast("double")
-    return usable.select(*by, F.col("window").cast("int").alias("window"), F.abs(F.col("_x") - fc).alias("error"))
+    per = arrays.select(*by, *cols, F.explode(F.array(*[F.lit(w) for w in windows])).alias("window"))
+    n = F.size(F.col(cols[0]))
+    w = F.col("window")
+    ts = F.when(n > w, F.sequence(w + 1, n)).otherwise(F.array().cast("array<int>"))
+
+    def error_sum(c: str) -> Column:
+        x = F.col(c)
+        errors = F.transform(ts, lambda t: F.abs(F.element_at(x, t) - _sum(F.slice(x, t - w, w)) / w.cast("double")))
+        return _sum(errors).alias(f"{c}_error_sum")
 
+    return per.select(
+        *by,
+        w.cast("int").alias("window"),
+        F.greatest(n - w, F.lit(0)).cast("bigint").alias("points"),
+        *[error_sum(c) for c in cols],
+    )
 
-def ewma_backtest_errors(arrays: DataFrame, col: str, spans: Sequence[int], by: Sequence[str] = ()) -> DataFrame:
-    """Per span, the sum of one-step-ahead absolute errors of the exponential method and the point count.
+
+def ewma_backtest(arrays: DataFrame, cols: Sequence[str], spans: Sequence[int], by: Sequence[str] = ()) -> DataFrame:
+    """Per span, the summed one-step-ahead absolute error of the exponential method.
 
     ``arrays`` comes from :func:`series_arrays`. The forecast of x_t is
-    y(t-1); errors are summed in one fold per series and span.
+    y(t-1); errors are summed in one fold per series, column and span.
+    Returns ``*by, span, points`` and a ``<col>_error_sum`` per column.
     """
     by = list(by)
-    per = arrays.select(*by, F.col(col).alias("_x"), F.explode(F.array(*[F.lit(s) for s in spans])).alias("span"))
+    per = arrays.select(*by, *cols, F.explode(F.array(*[F.lit(s) for s in spans])).alias("span"))
     alpha = F.lit(2.0) / (F.col("span").cast("double") + F.lit(1.0))
     keep = F.lit(1.0) - alpha
-    init = F.struct(F.lit(None).cast("double").alias("y"), F.lit(0.0).alias("err"))
-    fold = F.aggregate(
-        F.col("_x"),
-        init,
-        lambda acc, x: F.struct(
-            F.when(acc["y"].isNull(), x).otherwise(keep * acc["y"] + alpha * x).alias("y"),
-            F.when(acc["y"].isNull(), acc["err"]).otherwise(acc["err"] + F.abs(x - acc["y"])).alias("err"),
-        ),
-    )
+
+    def error_sum(c: str) -> Column:
+        init = F.struct(F.lit(None).cast("double").alias("y"), F.lit(0.0).alias("err"))
+        fold = F.aggregate(
+            F.col(c),
+            init,
+            lambda acc, x: F.struct(
+                F.when(acc["y"].isNull(), x).otherwise(keep * acc["y"] + alpha * x).alias("y"),
+                F.when(acc["y"].isNull(), acc["err"]).otherwise(acc["err"] + F.abs(x - acc["y"])).alias("err"),
+            ),
+        )
+        return fold["err"].alias(f"{c}_error_sum")
+
     return per.select(
         *by,
         F.col("span").cast("int").alias("span"),
-        (F.size("_x") - 1).cast("bigint").alias("points"),
-        fold["err"].alias("error_sum"),
+        (F.size(F.col(cols[0])) - 1).cast("bigint").alias("points"),
+        *[error_sum(c) for c in cols],
     )
