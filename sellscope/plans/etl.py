@@ -302,9 +302,11 @@ SELECT DISTINCT * FROM {table}
 WHERE extract_id NOT IN (SELECT supersedes_id FROM extract_files WHERE supersedes_id IS NOT NULL)
 """
 
-# Sell-in lines with the parsed month and the first failing check.
-CHECKED_SELL_IN_SQL = rf"""
-WITH live AS ({LIVE_LINES_SQL.format(table="sellin_lines")}),
+
+
+def _checked_sell_in_sql(source: str) -> str:
+    return rf"""
+WITH live AS ({source}),
 norm AS (SELECT *, lower(regexp_replace(month_text, '^{_WS}+|{_WS}+$', '', 'g')) AS m_s FROM live),
 tok AS (SELECT *, regexp_split_to_array(m_s, '{_WS}+') AS m_t FROM norm),
 parsed AS (
@@ -324,12 +326,18 @@ SELECT * EXCLUDE (m_s, m_t),
 FROM parsed
 """
 
-_SQL_DOT_DECIMAL = r"CASE WHEN regexp_full_match({c}, '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST({c} AS DECIMAL(24,6)) END"
-_SQL_COUNT = (
+
+# Sell-in lines with the parsed month and the first failing check.
+CHECKED_SELL_IN_SQL = _checked_sell_in_sql(LIVE_LINES_SQL.format(table="sellin_lines"))
+# The same checks over every raw sell-in row, repeats and superseded extracts included.
+RAW_CHECKED_SELL_IN_SQL = _checked_sell_in_sql("SELECT * FROM sellin_lines")
+
+SQL_DOT_DECIMAL = r"CASE WHEN regexp_full_match({c}, '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST({c} AS DECIMAL(24,6)) END"
+SQL_COUNT = (
     r"coalesce(TRY_CAST(trunc(CASE WHEN regexp_full_match({c}, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')"
     r" THEN TRY_CAST(trim({c}) AS DOUBLE) END) AS BIGINT), 0)"
 )
-_SQL_STRIPPED = (
+SQL_STRIPPED = (
     r"CASE WHEN regexp_full_match(replace(regexp_replace({c}, '[^0-9,.\-]', '', 'g'), ',', '.'), '-?([0-9]+\.?[0-9]*|\.[0-9]+)')"
     r" THEN TRY_CAST(replace(regexp_replace({c}, '[^0-9,.\-]', '', 'g'), ',', '.') AS DECIMAL(24,6)) END"
 )
@@ -341,23 +349,25 @@ SELECT line_id, extract_id, CAST(loaded_at AS TIMESTAMP) AS loaded_at, month_tex
   production_line, pack_weight, pack_format, product_name, product_group, city, channel, regional_manager,
   salesperson, sku,
   CASE WHEN production_line = 'MARSHMALLOW' AND coalesce(product_type, '') = '' THEN 'MARSH' ELSE product_type END AS product_type,
-  {_SQL_DOT_DECIMAL.format(c="amount")} AS amount,
-  {_SQL_DOT_DECIMAL.format(c="net_weight")} AS net_weight,
-  {_SQL_COUNT.format(c="quantity")} AS quantity
+  {SQL_DOT_DECIMAL.format(c="amount")} AS amount,
+  {SQL_DOT_DECIMAL.format(c="net_weight")} AS net_weight,
+  {SQL_COUNT.format(c="quantity")} AS quantity
 FROM ({CHECKED_SELL_IN_SQL}) c
 WHERE reason IS NULL AND operation = 'Venda'
   AND NOT coalesce(lower(production_line) LIKE '%promocionais%', false)
-  AND {_SQL_DOT_DECIMAL.format(c="amount")} IS NOT NULL
+  AND {SQL_DOT_DECIMAL.format(c="amount")} IS NOT NULL
 """
 
-_SQL_MISSING = (
+SQL_MISSING = (
     "('', 'NA', 'N/A', 'n/a', '#NA', '#N/A', '#N/A N/A', '<NA>', 'NULL', 'null', 'None', 'NaN', 'nan', "
     "'-NaN', '-nan', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN')"
 )
 
-# Sell-out lines with the parsed sale date and the date check.
-CHECKED_SELL_OUT_SQL = rf"""
-WITH live AS ({LIVE_LINES_SQL.format(table="sellout_lines")}),
+
+
+def _checked_sell_out_sql(source: str) -> str:
+    return rf"""
+WITH live AS ({source}),
 parsed AS (
   SELECT *,
     CASE WHEN regexp_full_match(month_text, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN CAST(try_strptime(month_text, '%Y-%m-%d') AS DATE)
@@ -366,20 +376,26 @@ parsed AS (
          WHEN regexp_full_match(month_text, '[0-9]{{4}}/[0-9]{{2}}') THEN CAST(try_strptime(replace(month_text, '/', '-') || '-01', '%Y-%m-%d') AS DATE)
     END AS sale_date
   FROM live)
-SELECT *, CASE WHEN sale_date IS NULL AND month_text IS NOT NULL AND month_text NOT IN {_SQL_MISSING} THEN 'date' END AS reason
+SELECT *, CASE WHEN sale_date IS NULL AND month_text IS NOT NULL AND month_text NOT IN {SQL_MISSING} THEN 'date' END AS reason
 FROM parsed
 """
 
+
+# Sell-out lines with the parsed sale date and the date check.
+CHECKED_SELL_OUT_SQL = _checked_sell_out_sql(LIVE_LINES_SQL.format(table="sellout_lines"))
+# The same checks over every raw sell-out row.
+RAW_CHECKED_SELL_OUT_SQL = _checked_sell_out_sql("SELECT * FROM sellout_lines")
+
 # The clean sell-out table.
 CLEAN_SELL_OUT_SQL = f"""
 SELECT line_id, extract_id, CAST(loaded_at AS TIMESTAMP) AS loaded_at, month_text, sale_date,
   CAST(date_trunc('month', sale_date) AS DATE) AS month, strftime(sale_date, '%Y-%m') AS month_key,
   distributor, outlet_state, outlet_city, segment, sku, product_name,
-  {_SQL_STRIPPED.format(c="amount")} AS amount,
-  {_SQL_COUNT.format(c="units")} AS units,
-  {_SQL_STRIPPED.format(c="boxes")} AS boxes
+  {SQL_STRIPPED.format(c="amount")} AS amount,
+  {SQL_COUNT.format(c="units")} AS units,
+  {SQL_STRIPPED.format(c="boxes")} AS boxes
 FROM ({CHECKED_SELL_OUT_SQL}) c
-WHERE reason IS NULL AND {_SQL_STRIPPED.format(c="amount")} > 0
+WHERE reason IS NULL AND {SQL_STRIPPED.format(c="amount")} > 0
 """
 
 # Quarantined sell-in lines with the reason and the failing text.
