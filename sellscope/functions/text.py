@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +22,9 @@ def normalize_header_name(name: str) -> str:
 
     Inner double spaces are kept, as in the extracts' own headers.
     """
-    import re
-
     return re.sub(r"[\r\n\t]+", " ", name.strip())
+
+
+def normalize_header(c: Column) -> Column:
+    """Column form of :func:`normalize_header_name`, for header inventories."""
+    return F.regexp_replace(trim_unicode(c), r"[\r\n\t]+", " ")
