@@ -128,16 +128,27 @@ def _type_sell_out(kept: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
+def kept_sell_in(lines: DataFrame) -> DataFrame:
+    """Row-local part of the sell-in ETL: typed rows that pass every check and filter.
+
+    Copies and superseded extracts are still present; see :func:`clean_sell_in`.
+    """
+    return _type_sell_in(check_sell_in(lines).where(sell_in_stage().isNull())).select(*SELL_IN_COLUMNS)
+
+
+def kept_sell_out(lines: DataFrame) -> DataFrame:
+    """Row-local part of the sell-out ETL: typed rows with a readable date and positive value."""
+    return _type_sell_out(check_sell_out(lines).where(sell_out_stage().isNull())).select(*SELL_OUT_COLUMNS)
+
+
 def clean_sell_in(lines: DataFrame, extract_files: DataFrame) -> DataFrame:
     """Whole sell-in ETL over raw lines: one typed row per kept live line."""
-    kept = check_sell_in(lines).where(sell_in_stage().isNull())
-    return live_lines(_type_sell_in(kept), extract_files).select(*SELL_IN_COLUMNS)
+    return live_lines(kept_sell_in(lines), extract_files).select(*SELL_IN_COLUMNS)
 
 
 def clean_sell_out(lines: DataFrame, extract_files: DataFrame) -> DataFrame:
     """Whole sell-out ETL over raw lines: one typed row per positive live line."""
-    kept = check_sell_out(lines).where(sell_out_stage().isNull())
-    return live_lines(_type_sell_out(kept), extract_files).select(*SELL_OUT_COLUMNS)
+    return live_lines(kept_sell_out(lines), extract_files).select(*SELL_OUT_COLUMNS)
 
 
 def quarantine_sell_in(lines: DataFrame, extract_files: DataFrame) -> DataFrame:
