@@ -14,7 +14,14 @@ from sellscope.functions.months import month_key, month_label
 from sellscope.operators import alignment as al
 from sellscope.operators import series as se
 from sellscope.operators.cleaning import since_month
-from sellscope.plans.etl import CLEAN_SELL_IN_SQL, CLEAN_SELL_OUT_SQL, sell_in_rows, sell_out_rows
+from sellscope.plans.etl import (
+    CLEAN_SELL_IN_SQL,
+    CLEAN_SELL_OUT_SQL,
+    RAW_CHECKED_SELL_IN_SQL,
+    RAW_CHECKED_SELL_OUT_SQL,
+    sell_in_rows,
+    sell_out_rows,
+)
 
 TREND_START = "2023-01-01"
 TARGET_PCT = 85.0
@@ -283,3 +290,43 @@ SELECT month, CAST(count(DISTINCT region) AS BIGINT) AS regions FROM si GROUP BY
 UNION ALL
 SELECT NULL, CAST(count(DISTINCT region) AS BIGINT) FROM si
 """
+
+
+def parse_sell_in_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct sell-in month label (null included), the month it names and its row count.
+
+    Rows are counted per label first, so each distinct label is parsed once.
+    """
+    from sellscope.functions.months import parse_sell_in_month
+    from sellscope.sources import tables
+
+    labels = tables.read_sellin_lines(spark, data_dir).groupBy("month_text").agg(F.count(F.lit(1)).alias("rows"))
+    return labels.select("month_text", parse_sell_in_month(F.col("month_text")).alias("month"), F.col("rows").cast("bigint"))
+
+
+def parse_sell_out_dates_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct sell-out date text with its lenient reading: unreadable text gives null dates."""
+    from sellscope.functions.months import month_start, parse_sell_out_date
+    from sellscope.sources import tables
+
+    texts = tables.read_sellout_lines(spark, data_dir).groupBy("month_text").agg(F.count(F.lit(1)).alias("rows"))
+    d = parse_sell_out_date(F.col("month_text"))
+    return texts.select(
+        "month_text",
+        d.alias("sale_date"),
+        month_start(d).alias("month"),
+        month_key(month_start(d)).alias("month_key"),
+        F.col("rows").cast("bigint"),
+    )
+
+# Distinct sell-in month labels with the month each names.
+PARSE_SELL_IN_MONTHS_SQL = f"""
+SELECT month_text, any_value(month) AS month, count(*) AS rows FROM ({RAW_CHECKED_SELL_IN_SQL}) c GROUP BY month_text
+"""
+
+# Distinct sell-out date texts with their lenient reading.
+PARSE_SELL_OUT_DATES_LENIENT_SQL = f"""
+SELECT month_text, any_value(sale_date) AS sale_date, CAST(date_trunc('month', any_value(sale_date)) AS DATE) AS month,
+  strftime(any_value(sale_date), '%Y-%m') AS month_key, count(*) AS rows
+FROM ({RAW_CHECKED_SELL_OUT_SQL}) c GROUP BY month_text
+"""

@@ -34,3 +34,10 @@ def test_monthly_job_matches_sql(spark, small_dir, name, sql):
 @pytest.mark.parametrize("name,sql", CASES[:4] + CASES[10:12], ids=[c[0] for c in CASES[:4] + CASES[10:12]])
 def test_monthly_job_on_odd_rows(spark, odd_dir, name, sql):
     assert_matches_sql(getattr(monthly, name)(spark, odd_dir), odd_dir, sql)
+
+
+@pytest.mark.parametrize("folder_fixture", ["small_dir", "odd_dir"])
+def test_grammar_inventories(spark, request, folder_fixture):
+    folder = request.getfixturevalue(folder_fixture)
+    assert_matches_sql(monthly.parse_sell_in_months(spark, folder), folder, monthly.PARSE_SELL_IN_MONTHS_SQL)
+    assert_matches_sql(monthly.parse_sell_out_dates_lenient(spark, folder), folder, monthly.PARSE_SELL_OUT_DATES_LENIENT_SQL)
