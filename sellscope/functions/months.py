@@ -23,6 +23,15 @@ MISSING_TOKENS = [
 ]
 
 _NUMERIC_MONTH = r"^(0?[1-9]|1[0-2])/([0-9]{4})\z"
+_NAMED_MONTH = rf"^([^\t-\r\x{{85}}\p{{Z}}]+){UNICODE_SPACE}+([0-9]{{4}})\z"
+_VALID_MONTH = (
+    r"^((0?[1-9]|1[0-2])/[0-9]{4}|(" + "|".join(PT_MONTH_PREFIXES) + r")[^\t-\r\x{85}\p{Z}]*" + UNICODE_SPACE + r"+[0-9]{4})\z"
+)
+
+
+def is_sell_in_month(c: Column) -> Column:
+    """True when :func:`parse_sell_in_month` reads a month from the label (one regular expression)."""
+    return F.coalesce(F.lower(trim_unicode(c)).rlike(_VALID_MONTH), F.lit(False))
 
 
 def parse_sell_in_month(c: Column) -> Column:
@@ -42,12 +51,12 @@ def parse_sell_in_month(c: Column) -> Column:
         F.regexp_extract(s, _NUMERIC_MONTH, 1).cast("int"),
         F.lit(1),
     )
-    tokens = F.split(s, UNICODE_SPACE + "+")
-    first = F.try_element_at(tokens, F.lit(1))
-    second = F.try_element_at(tokens, F.lit(2))
+    # Exactly two white-space separated tokens, the second a four-digit year.
+    first = F.regexp_extract(s, _NAMED_MONTH, 1)
+    year = F.regexp_extract(s, _NAMED_MONTH, 2)
     month_no = F.array_position(F.array(*[F.lit(m) for m in PT_MONTH_PREFIXES]), F.substring(first, 1, 3))
-    named = (F.size(tokens) == 2) & (month_no > 0) & second.rlike(r"^[0-9]{4}\z")
-    named_month = F.make_date(second.cast("int"), month_no.cast("int"), F.lit(1))
+    named = (year != "") & (month_no > 0)
+    named_month = F.make_date(year.cast("int"), month_no.cast("int"), F.lit(1))
     return F.when(numeric, numeric_month).when(named, named_month)
 
 

@@ -12,9 +12,20 @@ from pyspark.sql import functions as F
 UNICODE_SPACE = r"[\t-\r\x{85}\p{Z}]"
 
 
+# The same characters listed one by one (the White_Space property): TAB, LF, VT, FF,
+# CR, SPACE, NEL, NO-BREAK SPACE, OGHAM SPACE MARK, EN QUAD through HAIR SPACE,
+# LINE SEPARATOR, PARAGRAPH SEPARATOR, NARROW NO-BREAK SPACE, MEDIUM MATHEMATICAL
+# SPACE and IDEOGRAPHIC SPACE.
+UNICODE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
+
 def trim_unicode(c: Column) -> Column:
-    """Strip Unicode white space from both ends of a string column."""
-    return F.regexp_replace(c, rf"^{UNICODE_SPACE}+|{UNICODE_SPACE}+\z", "")
+    """Strip Unicode white space from both ends of a string column (no regular expression)."""
+    return F.btrim(c, F.lit(UNICODE_SPACE_CHARS))
 
 
 def normalize_header_name(name: str) -> str:

@@ -37,12 +37,14 @@ def drop_superseded(lines: DataFrame, extract_files: DataFrame) -> DataFrame:
 
 
 def dedupe_lines(lines: DataFrame) -> DataFrame:
-    """One row per (line_id, extract_id).
+    """One row per line: copies of a line are identical rows, so distinct rows are distinct lines.
 
-    Planned as a hash aggregate with a map-side partial step, so a line
-    repeated many times collapses inside each task before the shuffle.
+    Planned as a hash aggregate keyed by the rows themselves, with a map-side
+    partial step, so a line repeated many times collapses inside each task
+    before the shuffle. Narrow the rows to the columns a query needs (keeping
+    the line key) before calling it, so only those columns are shuffled.
     """
-    return lines.dropDuplicates(LINE_KEY)
+    return lines.distinct()
 
 
 def live_lines(lines: DataFrame, extract_files: DataFrame) -> DataFrame:

@@ -13,10 +13,19 @@ copies, which carries just the surviving rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sellscope.functions.months import is_missing_text, month_key, month_start, parse_sell_in_month, parse_sell_out_date
+from sellscope.functions.months import (
+    is_missing_text,
+    is_sell_in_month,
+    month_key,
+    month_start,
+    parse_sell_in_month,
+    parse_sell_out_date,
+)
 from sellscope.functions.numbers import (
     dot_decimal,
     is_blank_measure,
@@ -25,7 +34,7 @@ from sellscope.functions.numbers import (
     truncated_count,
 )
 from sellscope.operators.cleaning import impute_category, is_matching
-from sellscope.operators.lineage import LINE_KEY, drop_superseded, live_lines
+from sellscope.operators.lineage import LINE_KEY, dedupe_lines, drop_superseded, live_lines
 from sellscope.session import output_dir
 from sellscope.sources import tables
 from sellscope.sources.tables import CLEAN_SELL_IN_SCHEMA, CLEAN_SELL_OUT_SCHEMA, QUARANTINE_SCHEMA
@@ -47,15 +56,17 @@ def _unreadable_measure(c: Column) -> Column:
 
 
 def check_sell_in(lines: DataFrame) -> DataFrame:
-    """Add ``month`` (parsed label) and the first failing check.
+    """Add the first failing check of each sell-in line.
 
     ``reason`` is 'month' when the label does not parse (null included),
     'amount' or 'net_weight' when the measure is neither blank ('-', '' or
-    null) nor dot-decimal text; ``raw_value`` is the failing text.
+    null) nor dot-decimal text; ``raw_value`` is the failing text. The month
+    check is one regular expression of the label grammar; the month itself
+    is parsed only for kept rows (:func:`kept_sell_in`), so a filter on
+    ``reason`` does not pull the full parse in.
     """
-    month = parse_sell_in_month(F.col("month_text"))
     reason = (
-        F.when(F.col("month").isNull(), F.lit("month"))
+        F.when(~is_sell_in_month(F.col("month_text")), F.lit("month"))
         .when(_unreadable_measure(F.col("amount")), F.lit("amount"))
         .when(_unreadable_measure(F.col("net_weight")), F.lit("net_weight"))
     )
@@ -64,7 +75,7 @@ def check_sell_in(lines: DataFrame) -> DataFrame:
         .when(F.col("reason") == "amount", F.col("amount"))
         .when(F.col("reason") == "net_weight", F.col("net_weight"))
     )
-    return lines.withColumn("month", month).withColumn("reason", reason).withColumn("raw_value", raw_value)
+    return lines.withColumn("reason", reason).withColumn("raw_value", raw_value)
 
 
 def check_sell_out(lines: DataFrame) -> DataFrame:
@@ -96,6 +107,7 @@ def sell_out_stage() -> Column:
 
 
 def _type_sell_in(kept: DataFrame) -> DataFrame:
+    kept = kept.withColumn("month", parse_sell_in_month(F.col("month_text")))
     typed = kept.select(
         "line_id", "extract_id", "loaded_at", "month_text",
         F.col("month").alias("sale_date"),
@@ -168,14 +180,35 @@ def quarantine_sell_out(lines: DataFrame, extract_files: DataFrame) -> DataFrame
 # --------------------------------------------------------------------------
 
 
-def sell_in_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean sell-in rows of a data folder, computed lazily (nothing written)."""
-    return clean_sell_in(tables.read_sellin_lines(spark, data_dir), tables.read_extract_files(spark, data_dir))
+def live_rows(kept: DataFrame, extract_files: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Kept rows of live extracts, each line once, optionally narrowed to ``columns``.
+
+    Copies of a line are identical rows, so de-duplicating the narrowed rows
+    (line key plus the needed columns) gives exactly the clean rows' values
+    while the shuffle carries only those columns, in a hash aggregate.
+    """
+    live = drop_superseded(kept, extract_files)
+    if columns is not None:
+        live = live.select(*LINE_KEY, *[c for c in columns if c not in LINE_KEY])
+    return dedupe_lines(live)
+
+
+def sell_in_rows(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Clean sell-in rows of a data folder, computed lazily (nothing written).
+
+    With ``columns``, only the line key and those columns are produced.
+    """
+    kept = kept_sell_in(tables.read_sellin_lines(spark, data_dir))
+    return live_rows(kept, tables.read_extract_files(spark, data_dir), columns)
+
 
+def sell_out_rows(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Clean sell-out rows of a data folder, computed lazily (nothing written).
 
-def sell_out_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean sell-out rows of a data folder, computed lazily (nothing written)."""
-    return clean_sell_out(tables.read_sellout_lines(spark, data_dir), tables.read_extract_files(spark, data_dir))
+    With ``columns``, only the line key and those columns are produced.
+    """
+    kept = kept_sell_out(tables.read_sellout_lines(spark, data_dir))
+    return live_rows(kept, tables.read_extract_files(spark, data_dir), columns)
 
 
 def write_clean_table(df: DataFrame, path: str) -> None:
@@ -228,18 +261,19 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row and column counts of both clean tables, the ETL's sanity check."""
-    return shape_of(sell_in_rows(spark, data_dir), sell_out_rows(spark, data_dir))
+    sell_in = _counted(sell_in_rows(spark, data_dir, []), "sell_in", len(SELL_IN_COLUMNS))
+    return sell_in.unionByName(_counted(sell_out_rows(spark, data_dir, []), "sell_out", len(SELL_OUT_COLUMNS)))
 
 
-def shape_of(sell_in: DataFrame, sell_out: DataFrame) -> DataFrame:
-    """One row per clean table: name, row count and column count."""
+def _counted(df: DataFrame, name: str, columns: int) -> DataFrame:
+    return df.agg(F.count(F.lit(1)).alias("row_count")).select(
+        F.lit(name).alias("name"), "row_count", F.lit(columns).cast("int").alias("column_count")
+    )
 
-    def one(df: DataFrame, name: str) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("name"), "row_count", F.lit(len(df.columns)).cast("int").alias("column_count")
-        )
 
-    return one(sell_in, "sell_in").unionByName(one(sell_out, "sell_out"))
+def shape_of(sell_in: DataFrame, sell_out: DataFrame) -> DataFrame:
+    """One row per clean table: name, row count and column count."""
+    return _counted(sell_in, "sell_in", len(sell_in.columns)).unionByName(_counted(sell_out, "sell_out", len(sell_out.columns)))
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

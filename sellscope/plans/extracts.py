@@ -173,8 +173,8 @@ def delay_days(loaded_at: Column, month: Column) -> Column:
 
 def lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late lines arrive relative to their month, per feed and month."""
-    rows = sell_in_rows(spark, data_dir).select(F.lit("sell_in").alias("feed"), "month", "loaded_at").unionByName(
-        sell_out_rows(spark, data_dir).select(F.lit("sell_out").alias("feed"), "month", "loaded_at")
+    rows = sell_in_rows(spark, data_dir, ["month", "loaded_at"]).select(F.lit("sell_in").alias("feed"), "month", "loaded_at").unionByName(
+        sell_out_rows(spark, data_dir, ["month", "loaded_at"]).select(F.lit("sell_out").alias("feed"), "month", "loaded_at")
     )
     d = rows.where(F.col("month").isNotNull()).withColumn("d", delay_days(F.col("loaded_at"), F.col("month")))
     g = d.groupBy("feed", "month").agg(

@@ -38,7 +38,10 @@ def left_series(sell_in: DataFrame, sell_out: DataFrame, by: Sequence[str] = ())
 
 
 def _series(spark: SparkSession, data_dir: str, by: Sequence[str] = ()) -> DataFrame:
-    return left_series(sell_in_rows(spark, data_dir), sell_out_rows(spark, data_dir), by)
+    by = list(by)
+    si = sell_in_rows(spark, data_dir, [*by, "month", "amount"])
+    so = sell_out_rows(spark, data_dir, [*by, "month", "amount", "units"])
+    return left_series(si, so, by)
 
 
 def moving_average(spark: SparkSession, data_dir: str, window: int = WINDOW) -> DataFrame:
@@ -54,7 +57,7 @@ def ewma_history(spark: SparkSession, data_dir: str, span: int = SPAN) -> DataFr
 
 def future_months(spark: SparkSession, data_dir: str, horizon: int = HORIZON) -> DataFrame:
     """The calendar months after the last sell-in month, with display labels."""
-    months = sell_in_rows(spark, data_dir).select("month")
+    months = sell_in_rows(spark, data_dir, ["month"]).select("month")
     return fc.future_months(months, horizon).withColumn("month_label", month_label(F.col("month")))
 
 

@@ -20,6 +20,8 @@ from sellscope.plans.etl import CLEAN_SELL_IN_SQL, CLEAN_SELL_OUT_SQL, sell_in_r
 
 TARGET_PCT = 85.0
 GROWTH_MONTHS = 3
+SELL_IN_KPI_COLUMNS = ["month", "region", "amount", "quantity"]
+SELL_OUT_KPI_COLUMNS = ["month", "amount", "units", "boxes"]
 
 
 def _growth(months: Column, recent: Column, prior: Column, n: int = GROWTH_MONTHS) -> Column:
@@ -91,12 +93,14 @@ def kpi_table(sell_in: DataFrame, sell_out: DataFrame, by: Sequence[str] = (), n
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of headline KPIs for the whole business."""
-    return kpi_table(sell_in_rows(spark, data_dir), sell_out_rows(spark, data_dir))
+    return kpi_table(sell_in_rows(spark, data_dir, SELL_IN_KPI_COLUMNS), sell_out_rows(spark, data_dir, SELL_OUT_KPI_COLUMNS))
 
 
 def kpi_by_sku(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline KPIs for every SKU at once (null SKU is its own group)."""
-    t = kpi_table(sell_in_rows(spark, data_dir), sell_out_rows(spark, data_dir), by=["sku"])
+    si = sell_in_rows(spark, data_dir, ["sku", *SELL_IN_KPI_COLUMNS])
+    so = sell_out_rows(spark, data_dir, ["sku", *SELL_OUT_KPI_COLUMNS])
+    t = kpi_table(si, so, by=["sku"])
     return t.select(
         "sku", "sell_in_amount", "sell_in_boxes", "sell_in_ticket", "sell_out_amount", "sell_out_units",
         "sell_out_ticket", "sell_through_pct", "sell_in_growth_pct", "sell_out_growth_pct",
@@ -105,7 +109,7 @@ def kpi_by_sku(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_by_region(spark: SparkSession, data_dir: str, n: int = GROWTH_MONTHS) -> DataFrame:
     """Sell-in KPIs per region: value, boxes, ticket, period growth and distinct customers."""
-    si = sell_in_rows(spark, data_dir)
+    si = sell_in_rows(spark, data_dir, ["region", "month", "customer", "amount", "quantity"])
     m = si.groupBy("region", "month", "customer").agg(F.sum("amount").alias("a"), F.sum("quantity").alias("v"))
     m = m.withColumn("mr", F.dense_rank().over(Window.partitionBy("region").orderBy(F.col("month").desc())))
     g = m.groupBy("region").agg(

@@ -29,7 +29,9 @@ TARGET_PCT = 85.0
 
 def combined(spark: SparkSession, data_dir: str, by=(), start: str | None = None) -> DataFrame:
     """Both feeds' monthly totals in one aggregate (see :func:`alignment.combine_monthly`)."""
-    si, so = sell_in_rows(spark, data_dir), sell_out_rows(spark, data_dir)
+    by = list(by)
+    si = sell_in_rows(spark, data_dir, [*by, "month", "amount"])
+    so = sell_out_rows(spark, data_dir, [*by, "month", "amount", "units"])
     if start is not None:
         si, so = since_month(si, start), since_month(so, start)
     return al.combine_monthly(si, so, by)
@@ -37,7 +39,9 @@ def combined(spark: SparkSession, data_dir: str, by=(), start: str | None = None
 
 def monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sell-in value, sell-out value and units per observed month, each side on its own."""
-    return al.side_monthly_totals(sell_in_rows(spark, data_dir), sell_out_rows(spark, data_dir))
+    return al.side_monthly_totals(
+        sell_in_rows(spark, data_dir, ["month", "amount"]), sell_out_rows(spark, data_dir, ["month", "amount", "units"])
+    )
 
 
 def monthly_totals_by_sku(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +70,7 @@ def unpivot_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sell_in_monthly(spark: SparkSession, data_dir: str, by=()) -> DataFrame:
-    return al.monthly_totals(sell_in_rows(spark, data_dir), ["amount"], by)
+    return al.monthly_totals(sell_in_rows(spark, data_dir, [*by, "month", "amount"]), ["amount"], by)
 
 
 def mom_growth_sell_in(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,8 +130,8 @@ def sell_through_trend_by_sku(spark: SparkSession, data_dir: str, start: str = T
 def label_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Display labels of every month either clean feed has."""
     months = (
-        sell_in_rows(spark, data_dir).select("month")
-        .unionByName(sell_out_rows(spark, data_dir).select("month"))
+        sell_in_rows(spark, data_dir, ["month"]).select("month")
+        .unionByName(sell_out_rows(spark, data_dir, ["month"]).select("month"))
         .where(F.col("month").isNotNull())
         .distinct()
     )
@@ -153,7 +157,7 @@ def monthly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sell_in_region_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct regions per sell-in month, plus a row with null month for the whole table."""
-    si = sell_in_rows(spark, data_dir)
+    si = sell_in_rows(spark, data_dir, ["month", "region"])
     out = si.rollup("month").agg(F.count_distinct("region").alias("regions"))
     return out.select("month", F.col("regions").cast("bigint").alias("regions"))
 

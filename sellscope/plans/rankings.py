@@ -16,43 +16,46 @@ from sellscope.plans.etl import CLEAN_SELL_IN_SQL, CLEAN_SELL_OUT_SQL, sell_in_r
 
 def top_product_types(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` product types with the most sell-in value, largest first."""
-    return ag.top_k(sell_in_rows(spark, data_dir), "product_type", "amount", k)
+    return ag.top_k(sell_in_rows(spark, data_dir, ["product_type", "amount"]), "product_type", "amount", k)
 
 
 def top5_type_share(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The five largest product types and each one's share of those five."""
-    return ag.top_k_share(sell_in_rows(spark, data_dir), "product_type", "amount", k)
+    return ag.top_k_share(sell_in_rows(spark, data_dir, ["product_type", "amount"]), "product_type", "amount", k)
 
 
 def top_product_types_by_region(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Top product types within each region (null region is its own group)."""
-    return ag.top_k(sell_in_rows(spark, data_dir), "product_type", "amount", k, by=["region"])
+    rows = sell_in_rows(spark, data_dir, ["region", "product_type", "amount"])
+    return ag.top_k(rows, "product_type", "amount", k, by=["region"])
 
 
 def top_customers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` customers buying the most sell-in value, with their boxes."""
-    top = ag.top_k(sell_in_rows(spark, data_dir), "customer", "amount", k, extra=["quantity"])
+    rows = sell_in_rows(spark, data_dir, ["customer", "amount", "quantity"])
+    top = ag.top_k(rows, "customer", "amount", k, extra=["quantity"])
     return top.withColumnRenamed("quantity", "boxes")
 
 
 def salesperson_ranking(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """The ``k`` salespeople with the most sell-in value under each regional manager."""
-    return ag.top_k(sell_in_rows(spark, data_dir), "salesperson", "amount", k, by=["regional_manager"])
+    rows = sell_in_rows(spark, data_dir, ["regional_manager", "salesperson", "amount"])
+    return ag.top_k(rows, "salesperson", "amount", k, by=["regional_manager"])
 
 
 def region_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sell-in value per region and its share of the total over regions."""
-    return ag.share_by(sell_in_rows(spark, data_dir), "region", "amount")
+    return ag.share_by(sell_in_rows(spark, data_dir, ["region", "amount"]), "region", "amount")
 
 
 def region_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regional split of sell-in value per month; each month's shares sum to one."""
-    return ag.share_by(sell_in_rows(spark, data_dir), "region", "amount", by=["month"])
+    return ag.share_by(sell_in_rows(spark, data_dir, ["month", "region", "amount"]), "region", "amount", by=["month"])
 
 
 def distributor_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distributor's sell-out value and units and its share of the total value."""
-    so = sell_out_rows(spark, data_dir)
+    so = sell_out_rows(spark, data_dir, ["distributor", "amount", "units"])
     g = so.where(F.col("distributor").isNotNull()).groupBy("distributor").agg(
         F.sum("amount").alias("amount"), F.sum("units").alias("units")
     )
@@ -63,7 +66,7 @@ def distributor_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sell-out value per point-of-sale segment and month, with the month's shares."""
-    so = sell_out_rows(spark, data_dir).where(F.col("month").isNotNull())
+    so = sell_out_rows(spark, data_dir, ["month", "segment", "amount"]).where(F.col("month").isNotNull())
     return ag.share_by(so, "segment", "amount", by=["month"])
 
 
