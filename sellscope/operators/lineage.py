@@ -18,12 +18,12 @@ LINE_KEY = ["line_id", "extract_id"]
 
 
 def superseded_ids(extract_files: DataFrame) -> DataFrame:
-    """Distinct extract ids that a later delivery replaces (one column ``extract_id``)."""
-    return (
-        extract_files.select(F.col("supersedes_id").alias("extract_id"))
-        .where(F.col("extract_id").isNotNull())
-        .distinct()
-    )
+    """Extract ids that a later delivery replaces (one column ``extract_id``, possibly repeated).
+
+    Repeats do not change an anti join, so no de-duplication (and no shuffle)
+    is spent on them; :func:`flag_superseded` de-duplicates for its outer join.
+    """
+    return extract_files.select(F.col("supersedes_id").alias("extract_id")).where(F.col("extract_id").isNotNull())
 
 
 def drop_superseded(lines: DataFrame, extract_files: DataFrame) -> DataFrame:
@@ -54,6 +54,6 @@ def live_lines(lines: DataFrame, extract_files: DataFrame) -> DataFrame:
 
 def flag_superseded(lines: DataFrame, extract_files: DataFrame, out: str = "superseded") -> DataFrame:
     """Add a boolean column telling whether the line's extract was replaced."""
-    ids = superseded_ids(extract_files).withColumn(out, F.lit(True))
+    ids = superseded_ids(extract_files).distinct().withColumn(out, F.lit(True))
     flagged = lines.join(ids, on="extract_id", how="left").select(*lines.columns, out)
     return flagged.withColumn(out, F.coalesce(F.col(out), F.lit(False)))

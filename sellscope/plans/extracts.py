@@ -53,7 +53,7 @@ def extract_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     found = per_line.groupBy("feed", "extract_id").agg(
         F.sum("n").alias("found_rows"), F.count(F.lit(1)).alias("distinct_lines")
     )
-    flagged = superseded_ids(files).withColumn("superseded", F.lit(True))
+    flagged = superseded_ids(files).distinct().withColumn("superseded", F.lit(True))
     j = files.join(found, on=["feed", "extract_id"], how="left").join(flagged, on="extract_id", how="left")
     found_rows = F.coalesce(F.col("found_rows"), F.lit(0)).cast("bigint")
     distinct_lines = F.coalesce(F.col("distinct_lines"), F.lit(0)).cast("bigint")
