@@ -334,3 +334,31 @@ SELECT month_text, any_value(sale_date) AS sale_date, CAST(date_trunc('month', a
   strftime(any_value(sale_date), '%Y-%m') AS month_key, count(*) AS rows
 FROM ({RAW_CHECKED_SELL_OUT_SQL}) c GROUP BY month_text
 """
+
+
+def channel_stock_by_sku(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value building up in the channel per SKU: running sell-in minus sell-out, month by month.
+
+    Over each SKU's observed months (either side), ``net_amount`` is the
+    month's sell-in minus sell-out value and ``stock_amount`` its running sum
+    up to and including the month, a proxy for stock accumulating at
+    distributors. The window runs over monthly rows per SKU only.
+    """
+    from pyspark.sql import Window
+
+    rows = al.align_outer(combined(spark, data_dir, by=["sku"]), by=["sku"])
+    net = (F.col("sell_in_amount") - F.col("sell_out_amount")).cast("decimal(25,6)")
+    w = Window.partitionBy("sku").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return rows.select("sku", "month", "sell_in_amount", "sell_out_amount", net.alias("net_amount")).withColumn(
+        "stock_amount", F.sum("net_amount").over(w).cast("decimal(30,6)")
+    )
+
+
+# Running channel stock per SKU.
+CHANNEL_STOCK_BY_SKU_SQL = f"""
+WITH t AS ({MONTHLY_TOTALS_BY_SKU_SQL})
+SELECT sku, month, sell_in_amount, sell_out_amount, CAST(sell_in_amount - sell_out_amount AS DECIMAL(25,6)) AS net_amount,
+  CAST(sum(sell_in_amount - sell_out_amount) OVER (PARTITION BY sku ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+       AS DECIMAL(30,6)) AS stock_amount
+FROM t
+"""

@@ -41,3 +41,7 @@ def test_grammar_inventories(spark, request, folder_fixture):
     folder = request.getfixturevalue(folder_fixture)
     assert_matches_sql(monthly.parse_sell_in_months(spark, folder), folder, monthly.PARSE_SELL_IN_MONTHS_SQL)
     assert_matches_sql(monthly.parse_sell_out_dates_lenient(spark, folder), folder, monthly.PARSE_SELL_OUT_DATES_LENIENT_SQL)
+
+
+def test_channel_stock_by_sku(spark, odd_dir):
+    assert_matches_sql(monthly.channel_stock_by_sku(spark, odd_dir), odd_dir, monthly.CHANNEL_STOCK_BY_SKU_SQL)
