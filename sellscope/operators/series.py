@@ -112,3 +112,10 @@ def moving_average(monthly: DataFrame, cols: dict[str, str], window: int = 3, by
             total = term if total is None else total + term
         updates[out] = total / F.lit(float(window))
     return monthly.withColumns(updates)
+
+
+def label_months(df: DataFrame, col: str = "month", out: str = "month_label") -> DataFrame:
+    """Add the display label of a month column: ``Fev/23`` for 2023-02-01; null stays null."""
+    from sellscope.functions.months import month_label
+
+    return df.withColumn(out, month_label(F.col(col)))
