@@ -108,18 +108,32 @@ def kpi_by_sku(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpi_by_region(spark: SparkSession, data_dir: str, n: int = GROWTH_MONTHS) -> DataFrame:
-    """Sell-in KPIs per region: value, boxes, ticket, period growth and distinct customers."""
+    """Sell-in KPIs per region: value, boxes, ticket, period growth and distinct customers.
+
+    The growth window sees one row per (region, month), so a region carrying
+    most of the lines still hands one task only its months. Distinct
+    customers come from a separate two-phase distinct aggregate; the two
+    per-region results are unioned and merged by one aggregate (null region
+    is its own group), not joined.
+    """
     si = sell_in_rows(spark, data_dir, ["region", "month", "customer", "amount", "quantity"])
-    m = si.groupBy("region", "month", "customer").agg(F.sum("amount").alias("a"), F.sum("quantity").alias("v"))
-    m = m.withColumn("mr", F.dense_rank().over(Window.partitionBy("region").orderBy(F.col("month").desc())))
-    g = m.groupBy("region").agg(
+    m = si.groupBy("region", "month").agg(F.sum("amount").alias("a"), F.sum("quantity").alias("v"))
+    m = m.withColumn("mr", F.row_number().over(Window.partitionBy("region").orderBy(F.col("month").desc())))
+    totals = m.groupBy("region").agg(
         F.sum("a").alias("a"),
         F.sum("v").alias("v"),
-        F.max("mr").alias("months"),
+        F.count(F.lit(1)).alias("months"),
         F.sum(F.when(F.col("mr") <= n, F.col("a"))).alias("rec"),
         F.sum(F.when((F.col("mr") > n) & (F.col("mr") <= 2 * n), F.col("a"))).alias("pri"),
-        F.count_distinct("customer").alias("customers"),
+        F.lit(None).cast("bigint").alias("customers"),
     )
+    customers = si.groupBy("region").agg(F.count_distinct("customer").alias("customers"))
+    customers = customers.select(
+        "region",
+        *[F.lit(None).cast(totals.schema[c].dataType).alias(c) for c in ["a", "v", "months", "rec", "pri"]],
+        "customers",
+    )
+    g = totals.unionByName(customers).groupBy("region").agg(*[F.max(c).alias(c) for c in ["a", "v", "months", "rec", "pri", "customers"]])
     a = F.col("a").cast(AMOUNT_TYPE)
     v = F.col("v").cast("bigint")
     return g.select(
@@ -128,7 +142,7 @@ def kpi_by_region(spark: SparkSession, data_dir: str, n: int = GROWTH_MONTHS) ->
         v.alias("boxes"),
         safe_ratio(a, v, 0.0).alias("ticket"),
         _growth(F.col("months"), F.col("rec"), F.col("pri"), n).alias("growth_pct"),
-        F.col("customers").cast("bigint").alias("customers"),
+        F.coalesce(F.col("customers"), F.lit(0)).cast("bigint").alias("customers"),
     )
 
 
