@@ -229,9 +229,9 @@ def run_clean_sell_in(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Write the clean sell-in table and its quarantine; return the written table."""
     lines = tables.read_sellin_lines(spark, data_dir)
     files = tables.read_extract_files(spark, data_dir)
-    clean_path = output_dir(spark, "sell_in", base=out_dir)
+    clean_path = output_dir(spark, data_dir, "sell_in", base=out_dir)
     write_clean_table(clean_sell_in(lines, files), clean_path)
-    write_quarantine(quarantine_sell_in(lines, files), output_dir(spark, "sell_in_quarantine", base=out_dir))
+    write_quarantine(quarantine_sell_in(lines, files), output_dir(spark, data_dir, "sell_in_quarantine", base=out_dir))
     return read_clean_table(spark, clean_path, CLEAN_SELL_IN_SCHEMA)
 
 
@@ -239,9 +239,9 @@ def run_clean_sell_out(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Write the clean sell-out table and its quarantine; return the written table."""
     lines = tables.read_sellout_lines(spark, data_dir)
     files = tables.read_extract_files(spark, data_dir)
-    clean_path = output_dir(spark, "sell_out", base=out_dir)
+    clean_path = output_dir(spark, data_dir, "sell_out", base=out_dir)
     write_clean_table(clean_sell_out(lines, files), clean_path)
-    write_quarantine(quarantine_sell_out(lines, files), output_dir(spark, "sell_out_quarantine", base=out_dir))
+    write_quarantine(quarantine_sell_out(lines, files), output_dir(spark, data_dir, "sell_out_quarantine", base=out_dir))
     return read_clean_table(spark, clean_path, CLEAN_SELL_OUT_SCHEMA)
 
 

@@ -7,6 +7,8 @@ session (``spark.checkpoint.dir``), unless the caller passes a folder.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -23,7 +25,17 @@ def shared_dir(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
-def output_dir(spark: SparkSession, *parts: str, base: str | None = None) -> str:
-    """A folder for a job's output: ``<base or shared dir>/sellscope/<parts...>``."""
-    root = base.rstrip("/") if base else shared_dir(spark) + "/sellscope"
+def input_key(data_dir: str) -> str:
+    """Stable folder name for outputs derived from one input folder."""
+    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
+
+
+def output_dir(spark: SparkSession, data_dir: str, *parts: str, base: str | None = None) -> str:
+    """A folder for a job's output.
+
+    ``<base>/<parts...>`` when the caller names a folder; otherwise
+    ``<shared dir>/sellscope/<input key>/<parts...>``, so outputs of different
+    input folders never overwrite each other.
+    """
+    root = base.rstrip("/") if base else f"{shared_dir(spark)}/sellscope/{input_key(data_dir)}"
     return "/".join([root, *parts])

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from sellscope.session import output_dir
-from sellscope.streaming.sources import overwrite_sink, read_sink, run_available, state_key, stream_table
+from sellscope.streaming.sources import overwrite_sink, read_sink, run_available, stream_table
 
 ARRIVAL_DELAY = "1 day"
 
@@ -57,7 +57,7 @@ def arrival_lines(arrivals: DataFrame, delay: str = ARRIVAL_DELAY) -> DataFrame:
 
 def daily_arrivals(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Run both arrival aggregates over everything that has arrived; return one row per (feed, day)."""
-    root = output_dir(spark, "streams", "daily_arrivals", state_key(data_dir), base=out_dir)
+    root = output_dir(spark, data_dir, "streams", "daily_arrivals", base=out_dir)
 
     def arrivals() -> DataFrame:
         return raw_arrivals(

@@ -31,7 +31,7 @@ from sellscope.plans import etl
 from sellscope.session import output_dir
 from sellscope.sources import tables
 from sellscope.sources.tables import CLEAN_SELL_IN_SCHEMA, CLEAN_SELL_OUT_SCHEMA, EXTRACT_FILES_SCHEMA, QUARANTINE_SCHEMA
-from sellscope.streaming.sources import read_sink, run_available, state_key, stream_table
+from sellscope.streaming.sources import read_sink, run_available, stream_table
 
 LOG_SCHEMA = StructType(EXTRACT_FILES_SCHEMA.fields + [StructField("batch_id", LongType(), True)])
 
@@ -114,7 +114,7 @@ def ingest_extracts_incremental(
     ``catalog_dir`` holds the extract catalogue stream (``extract_files``);
     it defaults to ``data_dir``. Line tables are read from ``data_dir``.
     """
-    root = output_dir(spark, "ingest", state_key(catalog_dir or data_dir), base=out_dir)
+    root = output_dir(spark, catalog_dir or data_dir, "ingest", base=out_dir)
     catalogue = stream_table(spark, catalog_dir or data_dir, "extract_files", max_files_per_trigger)
 
     def process(files: DataFrame, batch_id: int) -> None:
@@ -131,7 +131,7 @@ def ingest_extracts_incremental(
 
 def ingested_clean_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None, catalog_dir: str | None = None) -> dict[str, DataFrame]:
     """The published clean tables of an ingest folder."""
-    root = output_dir(spark, "ingest", state_key(catalog_dir or data_dir), base=out_dir)
+    root = output_dir(spark, catalog_dir or data_dir, "ingest", base=out_dir)
     return {feed: etl.read_clean_table(spark, f"{root}/{feed}/clean", FEEDS[feed][3]) for feed in FEEDS}
 
 

@@ -26,7 +26,7 @@ from sellscope.operators.lineage import drop_superseded
 from sellscope.plans.etl import kept_sell_in, kept_sell_out
 from sellscope.session import output_dir
 from sellscope.sources import tables
-from sellscope.streaming.sources import overwrite_sink, read_sink, run_available, state_key, stream_table
+from sellscope.streaming.sources import overwrite_sink, read_sink, run_available, stream_table
 
 PARTIALS_SCHEMA = StructType(
     [
@@ -72,7 +72,7 @@ def stream_monthly_totals(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Run the stream over everything that has arrived, then return the current monthly totals."""
-    root = output_dir(spark, "streams", "monthly_totals", state_key(data_dir), base=out_dir)
+    root = output_dir(spark, data_dir, "streams", "monthly_totals", base=out_dir)
     lines = arriving_lines(
         stream_table(spark, data_dir, "sellin_lines", max_files_per_trigger),
         stream_table(spark, data_dir, "sellout_lines", max_files_per_trigger),

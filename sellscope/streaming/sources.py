@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -23,11 +21,6 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     return reader.parquet(f"{data_dir.rstrip('/')}/{name}.[p]arquet")
 
 
-def state_key(data_dir: str) -> str:
-    """Stable folder name for a stream's checkpoint and sinks, per input folder."""
-    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
-
-
 def read_sink(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a micro-batch sink; an empty table if nothing was written yet."""
     try:
