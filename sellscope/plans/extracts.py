@@ -17,6 +17,8 @@ from sellscope.operators.lineage import superseded_ids
 from sellscope.plans.etl import (
     CLEAN_SELL_IN_SQL,
     CLEAN_SELL_OUT_SQL,
+    QUARANTINE_SELL_IN_SQL,
+    QUARANTINE_SELL_OUT_SQL,
     RAW_CHECKED_SELL_IN_SQL,
     RAW_CHECKED_SELL_OUT_SQL,
     SQL_COUNT,
@@ -277,3 +279,27 @@ SUPERSEDED_CHANGES_SQL = (
     + "\nUNION ALL\n"
     + _changes_sql("sell_out", "sellout_lines", SELL_OUT_COMPARED)
 )
+
+
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined live lines per feed, extract and reason, with one example of the failing text.
+
+    Lets an analyst send each bad file back to its sender with the problem
+    named. ``sample_value`` is the smallest failing text (null when every
+    failing text is null, as for missing month labels).
+    """
+    from sellscope.plans import etl
+
+    si = etl.sell_in_quarantine(spark, data_dir).withColumn("feed", F.lit("sell_in"))
+    so = etl.sell_out_quarantine(spark, data_dir).withColumn("feed", F.lit("sell_out"))
+    g = si.unionByName(so).groupBy("feed", "extract_id", "reason").agg(
+        F.count(F.lit(1)).alias("lines"), F.min("raw_value").alias("sample_value")
+    )
+    return g.select("feed", "extract_id", "reason", F.col("lines").cast("bigint"), "sample_value")
+
+
+# Quarantined lines per feed, extract and reason.
+QUARANTINE_SUMMARY_SQL = f"""
+WITH q AS (SELECT 'sell_in' AS feed, * FROM ({QUARANTINE_SELL_IN_SQL}) a UNION ALL SELECT 'sell_out', * FROM ({QUARANTINE_SELL_OUT_SQL}) b)
+SELECT feed, extract_id, reason, count(*) AS lines, min(raw_value) AS sample_value FROM q GROUP BY feed, extract_id, reason
+"""

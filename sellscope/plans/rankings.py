@@ -127,3 +127,17 @@ g AS (SELECT distributor, CAST(sum(amount) AS DECIMAL(24,6)) AS amount, CAST(sum
       FROM so WHERE distributor IS NOT NULL GROUP BY distributor)
 SELECT distributor, amount, units, CAST(amount AS DOUBLE) / nullif(CAST(sum(amount) OVER () AS DOUBLE), 0) AS share FROM g
 """
+
+
+def outlet_state_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sell-out value per point-of-sale state and month, with each month's shares.
+
+    Sell-in has no outlet geography; this is the geographic view sell-out
+    gives. Rows with a null month or state count nowhere.
+    """
+    so = sell_out_rows(spark, data_dir, ["month", "outlet_state", "amount"]).where(F.col("month").isNotNull())
+    return ag.share_by(so, "outlet_state", "amount", by=["month"])
+
+
+# Sell-out share per outlet state and month.
+OUTLET_STATE_SHARE_SQL = _share_sql("so", "outlet_state", "month", "AND month IS NOT NULL")

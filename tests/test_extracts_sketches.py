@@ -64,3 +64,12 @@ def test_heavy_skus_cover_every_big_sku(spark, mid_dir):
     _, rows = duck_rows(mid_dir, sketches.APPROX_HEAVY_SKUS_SQL)
     got = {r.sku for r in sketches.approx_heavy_skus(spark, mid_dir).collect()}
     assert got == {r[0] for r in rows} and "100001" in got
+
+
+@pytest.mark.parametrize("folder_fixture", ["small_dir", "odd_dir"])
+def test_quarantine_summary_and_state_share(spark, request, folder_fixture):
+    from sellscope.plans import rankings
+
+    folder = request.getfixturevalue(folder_fixture)
+    assert_matches_sql(extracts.quarantine_summary(spark, folder), folder, extracts.QUARANTINE_SUMMARY_SQL)
+    assert_matches_sql(rankings.outlet_state_share(spark, folder), folder, rankings.OUTLET_STATE_SHARE_SQL)
