@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from sellscope.plans import etl
 from sellscope.sources import tables
@@ -115,7 +114,20 @@ def test_sell_out_edge_rows(spark):
     assert quarantine == {5, 6}
 
 
-def test_clean_plan_has_one_shuffle(spark, small_dir):
-    plan = etl.sell_in_rows(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+def _physical(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_clean_plan_shape(spark, small_dir):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _physical(etl.sell_in_rows(spark, small_dir))
+        narrow = _physical(etl.sell_in_rows(spark, small_dir, ["month", "amount"]))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert F is not None
+    # The only shuffle of the clean table is the de-duplication of line copies.
+    assert plan.count("Exchange hashpartitioning") == 1
+    # A narrowed read shuffles only the line key and the requested columns.
+    exchange_line = [line for line in narrow.splitlines() if "Exchange hashpartitioning" in line][0]
+    assert "month" in exchange_line and "amount" in exchange_line and "customer" not in exchange_line

@@ -45,3 +45,13 @@ def test_grammar_inventories(spark, request, folder_fixture):
 
 def test_channel_stock_by_sku(spark, odd_dir):
     assert_matches_sql(monthly.channel_stock_by_sku(spark, odd_dir), odd_dir, monthly.CHANNEL_STOCK_BY_SKU_SQL)
+
+
+def test_alignment_plans_aggregate_without_joins(spark, small_dir):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = monthly.sell_through_trend(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+    assert "Python" not in plan
