@@ -278,7 +278,7 @@ m AS (SELECT month FROM si UNION SELECT month FROM so)
 SELECT month, strftime(month, '%Y-%m') AS month_key, {_LABEL} AS label FROM m WHERE month IS NOT NULL
 """
 
-# The notebook's advanced monthly table.
+# Per shared month: values, units, rate, ticket and sell-in growth.
 MONTHLY_METRICS_SQL = f"""
 WITH j AS ({ALIGN_INNER_SQL})
 SELECT month, strftime(month, '%Y-%m') AS month_key, sell_in_amount, sell_out_amount, sell_out_units,

@@ -1,4 +1,4 @@
-"""Export-ready report tables: the notebook's monthly report with US separators."""
+"""Export-ready report tables: the monthly metrics report with US separators."""
 
 from __future__ import annotations
 
@@ -23,7 +23,7 @@ def format_report(metrics: DataFrame) -> DataFrame:
 
 
 def monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The notebook's advanced monthly table, formatted for export."""
+    """The monthly metrics table (shared months), formatted for export."""
     return format_report(monthly_metrics(spark, data_dir))
 
 
