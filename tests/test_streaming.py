@@ -86,3 +86,17 @@ def test_ingest_resumes_file_by_file(spark, odd_dir, tmp_path):
     tables_ = ingest.ingested_clean_tables(spark, odd_dir, out, catalog_dir=str(catalog))
     assert_matches_sql(tables_["sell_in"], odd_dir, etl.CLEAN_SELL_IN_SQL)
     assert_matches_sql(tables_["sell_out"], odd_dir, etl.CLEAN_SELL_OUT_SQL)
+
+
+def test_daily_arrivals_resume_across_restarts(spark, odd_dir, tmp_path):
+    landing = tmp_path / "landing"
+    ins = _split_by_arrival(spark, odd_dir, "sellin_lines", str(tmp_path), 4)
+    outs = _split_by_arrival(spark, odd_dir, "sellout_lines", str(tmp_path), 4)
+    _land(ins[:2], str(landing / "sellin_lines.parquet"))
+    _land(outs[:2], str(landing / "sellout_lines.parquet"))
+    state = str(tmp_path / "state")
+    arrivals.daily_arrivals(spark, str(landing), state, max_files_per_trigger=1).collect()
+    _land(ins[2:], str(landing / "sellin_lines.parquet"))
+    _land(outs[2:], str(landing / "sellout_lines.parquet"))
+    final = arrivals.daily_arrivals(spark, str(landing), state, max_files_per_trigger=1)
+    assert_matches_sql(final, odd_dir, extracts.DAILY_ARRIVALS_SQL)
