@@ -141,3 +141,57 @@ def outlet_state_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Sell-out share per outlet state and month.
 OUTLET_STATE_SHARE_SQL = _share_sql("so", "outlet_state", "month", "AND month IS NOT NULL")
+
+
+def sku_sell_through_gap(spark: SparkSession, data_dir: str, months: int = 3, target_pct: float = 85.0) -> DataFrame:
+    """SKUs selling through below target over their last observed months, ranked by the value gap.
+
+    Per SKU (exact text, null its own group) the last ``months`` months either
+    feed observed are summed; ``rate_pct`` is sell-out over sell-in x 100
+    (null when sell-in is 0) and ``gap_amount`` = target x sell-in - sell-out,
+    the sell-out still missing to reach the target. SKUs with a positive gap
+    are ranked by it, largest first, ties by SKU. Windows see one row per
+    (SKU, month) only; the final ranking sees one row per lagging SKU.
+    """
+    from sellscope.operators import alignment as al
+    from sellscope.operators.series import series_window
+
+    si = sell_in_rows(spark, data_dir, ["sku", "month", "amount"])
+    so = sell_out_rows(spark, data_dir, ["sku", "month", "amount", "units"])
+    rows = al.align_outer(al.combine_monthly(si, so, ["sku"]), ["sku"])
+    recent = rows.withColumn("_rn", F.row_number().over(series_window(["sku"], descending=True))).where(F.col("_rn") <= months)
+    g = recent.groupBy("sku").agg(
+        F.count(F.lit(1)).alias("months"),
+        F.sum("sell_in_amount").cast(AMOUNT_TYPE).alias("sell_in_amount"),
+        F.sum("sell_out_amount").cast(AMOUNT_TYPE).alias("sell_out_amount"),
+    )
+    gap = (F.col("sell_in_amount").cast("double") * F.lit(target_pct / 100.0) - F.col("sell_out_amount").cast("double"))
+    lagging = g.withColumn("gap_amount", gap).where(F.col("gap_amount") > 0)
+    ranked = lagging.withColumn(
+        "rank", F.row_number().over(Window.orderBy(F.col("gap_amount").desc(), F.col("sku").asc_nulls_first())).cast("int")
+    )
+    return ranked.select(
+        "rank",
+        "sku",
+        F.col("months").cast("bigint"),
+        "sell_in_amount",
+        "sell_out_amount",
+        (safe_ratio(F.col("sell_out_amount"), F.col("sell_in_amount")) * F.lit(100.0)).alias("rate_pct"),
+        "gap_amount",
+    )
+
+
+# Lagging SKUs over their last three observed months.
+SKU_SELL_THROUGH_GAP_SQL = f"""WITH {_CLEAN},
+mi AS (SELECT sku, month, sum(amount) AS a FROM si GROUP BY sku, month),
+mo AS (SELECT sku, month, sum(amount) AS a FROM so WHERE month IS NOT NULL GROUP BY sku, month),
+m AS (SELECT coalesce(mi.sku, mo.sku) AS sku, coalesce(mi.month, mo.month) AS month,
+        CAST(coalesce(mi.a, 0) AS DECIMAL(24,6)) AS i, CAST(coalesce(mo.a, 0) AS DECIMAL(24,6)) AS o
+      FROM mi FULL JOIN mo ON mi.sku IS NOT DISTINCT FROM mo.sku AND mi.month = mo.month),
+r AS (SELECT *, row_number() OVER (PARTITION BY sku ORDER BY month DESC) AS rn FROM m),
+g AS (SELECT sku, count(*) AS months, CAST(sum(i) AS DECIMAL(24,6)) AS i, CAST(sum(o) AS DECIMAL(24,6)) AS o FROM r WHERE rn <= 3 GROUP BY sku),
+l AS (SELECT *, CAST(i AS DOUBLE) * 0.85 - CAST(o AS DOUBLE) AS gap_amount FROM g)
+SELECT CAST(row_number() OVER (ORDER BY gap_amount DESC, sku ASC NULLS FIRST) AS INT) AS rank, sku, CAST(months AS BIGINT) AS months,
+  i AS sell_in_amount, o AS sell_out_amount, CAST(o AS DOUBLE) / nullif(CAST(i AS DOUBLE), 0) * 100 AS rate_pct, gap_amount
+FROM l WHERE gap_amount > 0
+"""

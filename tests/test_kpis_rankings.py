@@ -33,3 +33,9 @@ def test_job_matches_sql(spark, small_dir, module, name, sql):
 @pytest.mark.parametrize("module,name,sql", CASES, ids=IDS)
 def test_job_on_odd_rows(spark, odd_dir, module, name, sql):
     assert_matches_sql(getattr(module, name)(spark, odd_dir), odd_dir, sql)
+
+
+@pytest.mark.parametrize("folder_fixture", ["small_dir", "odd_dir"])
+def test_sku_sell_through_gap(spark, request, folder_fixture):
+    folder = request.getfixturevalue(folder_fixture)
+    assert_matches_sql(rankings.sku_sell_through_gap(spark, folder), folder, rankings.SKU_SELL_THROUGH_GAP_SQL)
