@@ -347,3 +347,42 @@ e AS (SELECT sku, len(xi) AS n, CAST(w AS INT) AS w, {_sma_errors_sql("xi")} AS
 r AS (SELECT *, row_number() OVER (PARTITION BY sku ORDER BY mae, w) AS rn FROM e)
 SELECT sku, CAST(n AS BIGINT) AS months, w AS best_window, mae AS best_mae FROM r WHERE rn = 1
 """
+
+
+def forecast_accuracy_by_month(spark: SparkSession, data_dir: str, window: int = WINDOW, span: int = SPAN) -> DataFrame:
+    """Each month's actual against both methods' one-step-ahead forecasts, in millions.
+
+    For month t of the series, the moving-average forecast is the mean of the
+    ``window`` values before t (null until they exist) and the exponential
+    forecast is the smoothed value of t - 1 (null on the first month). Built
+    as one chain over monthly rows: the EWMA fold, the trailing mean, then
+    lags; no join.
+    """
+    from pyspark.sql import Window
+
+    series = _series(spark, data_dir)
+    smoothed = fc.ewma(series, {"sell_in_mi": "in_ewma", "sell_out_mi": "out_ewma"}, span)
+    averaged = se.moving_average(smoothed, {"sell_in_mi": "in_avg", "sell_out_mi": "out_avg"}, window)
+    w = Window.orderBy("month")
+    return averaged.select(
+        "month",
+        "sell_in_mi",
+        F.lag("in_avg").over(w).alias("sell_in_sma_forecast"),
+        F.lag("in_ewma").over(w).alias("sell_in_ewma_forecast"),
+        "sell_out_mi",
+        F.lag("out_avg").over(w).alias("sell_out_sma_forecast"),
+        F.lag("out_ewma").over(w).alias("sell_out_ewma_forecast"),
+    )
+
+
+# One-step-ahead forecasts of both methods beside the actuals.
+FORECAST_ACCURACY_BY_MONTH_SQL = f"""
+WITH h AS ({MOVING_AVERAGE_SQL}), e AS ({EWMA_HISTORY_SQL})
+SELECT h.month, h.sell_in_mi,
+  lag(h.sell_in_avg) OVER (ORDER BY h.month) AS sell_in_sma_forecast,
+  lag(e.sell_in_ewma) OVER (ORDER BY h.month) AS sell_in_ewma_forecast,
+  h.sell_out_mi,
+  lag(h.sell_out_avg) OVER (ORDER BY h.month) AS sell_out_sma_forecast,
+  lag(e.sell_out_ewma) OVER (ORDER BY h.month) AS sell_out_ewma_forecast
+FROM h JOIN e ON h.month = e.month
+"""

@@ -83,3 +83,8 @@ def test_rate_plan_example(spark):
     )
     out = {r.step: r.planned_sell_out_mi for r in forecasting.plan_simulation(forecast, plans).collect()}
     assert out == {1: 0.0, 2: 62.5, 3: 26.5625, 4: 26.5625, 5: 26.5625, 6: 26.5625}
+
+
+def test_forecast_accuracy_by_month(spark, small_dir):
+    got = forecasting.forecast_accuracy_by_month(spark, small_dir)
+    assert_matches_sql(got, small_dir, forecasting.FORECAST_ACCURACY_BY_MONTH_SQL)
