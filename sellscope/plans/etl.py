@@ -462,3 +462,42 @@ SELECT 'sell_in' AS name, count(*) AS row_count, 27 AS column_count FROM ({CLEAN
 UNION ALL
 SELECT 'sell_out' AS name, count(*) AS row_count, 16 AS column_count FROM ({CLEAN_SELL_OUT_SQL}) b
 """
+
+
+def _funnel_sql(feed: str, checked: str, stage_case: str, stages: list[str]) -> str:
+    removed = "\n".join(
+        f"  UNION ALL SELECT '{s}', {i}, (SELECT count(*) FROM st WHERE stage = '{s}')" for i, s in enumerate(stages, start=4)
+    )
+    return f"""SELECT * FROM (
+WITH ci AS ({checked}),
+s AS (SELECT DISTINCT supersedes_id AS extract_id FROM extract_files WHERE supersedes_id IS NOT NULL),
+f AS (SELECT ci.*, s.extract_id IS NOT NULL AS sup FROM ci LEFT JOIN s ON s.extract_id = ci.extract_id),
+live AS (SELECT DISTINCT * EXCLUDE (sup) FROM f WHERE NOT sup),
+st AS (SELECT {stage_case} AS stage FROM live),
+c AS (
+  SELECT 'raw' AS stage, 1 AS stage_order, 0 AS removed
+  UNION ALL SELECT 'superseded', 2, (SELECT count(*) FROM f WHERE sup)
+  UNION ALL SELECT 'repeated', 3, (SELECT count(*) FROM f WHERE NOT sup) - (SELECT count(*) FROM live)
+{removed}),
+t AS (SELECT count(*) AS n FROM ci)
+SELECT '{feed}' AS feed, stage, CAST(stage_order AS INT) AS stage_order,
+  CAST(t.n - coalesce(sum(removed) OVER (ORDER BY stage_order ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS BIGINT) AS rows_in,
+  CAST(removed AS BIGINT) AS rows_removed,
+  CAST(t.n - sum(removed) OVER (ORDER BY stage_order ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS rows_out
+FROM c, t)"""
+
+
+_SELL_IN_STAGE_SQL = f"""CASE WHEN reason IS NOT NULL THEN 'quarantined'
+  WHEN operation IS DISTINCT FROM 'Venda' THEN 'operation'
+  WHEN coalesce(lower(production_line) LIKE '%promocionais%', false) THEN 'promotional'
+  WHEN {SQL_DOT_DECIMAL.format(c="amount")} IS NULL THEN 'null_amount' END"""
+
+_SELL_OUT_STAGE_SQL = f"""CASE WHEN reason IS NOT NULL THEN 'quarantined'
+  WHEN NOT coalesce({SQL_STRIPPED.format(c="amount")} > 0, false) THEN 'not_positive' END"""
+
+# Rows each cleaning stage removes, per feed.
+CLEANING_FUNNEL_SQL = (
+    _funnel_sql("sell_in", RAW_CHECKED_SELL_IN_SQL, _SELL_IN_STAGE_SQL, ["quarantined", "operation", "promotional", "null_amount"])
+    + "\nUNION ALL\n"
+    + _funnel_sql("sell_out", RAW_CHECKED_SELL_OUT_SQL, _SELL_OUT_STAGE_SQL, ["quarantined", "not_positive"])
+)

@@ -34,6 +34,12 @@ def test_table_shape(spark, small_dir):
     assert_matches_sql(etl.table_shape(spark, small_dir), small_dir, etl.TABLE_SHAPE_SQL)
 
 
+@pytest.mark.parametrize("folder_fixture", ["small_dir", "odd_dir"])
+def test_funnel_matches_sql(spark, request, folder_fixture):
+    folder = request.getfixturevalue(folder_fixture)
+    assert_matches_sql(etl.cleaning_funnel(spark, folder), folder, etl.CLEANING_FUNNEL_SQL)
+
+
 def test_funnel_adds_up(spark, odd_dir):
     rows = {(r.feed, r.stage): r for r in etl.cleaning_funnel(spark, odd_dir).collect()}
     shape = {r.name: r.row_count for r in etl.table_shape(spark, odd_dir).collect()}
