@@ -99,7 +99,7 @@ def forecast_ewma_extended(spark: SparkSession, data_dir: str, span: int = SPAN,
     return extended(_series(spark, data_dir), "ewma", span, horizon)
 
 
-def plan_simulation(forecast: DataFrame, plans: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def plan_simulation(forecast: DataFrame, plans: DataFrame) -> DataFrame:
     """Planned sell-out per plan and forecast step: forecast sell-in x the plan's rate."""
     rates = fc.plan_rates(plans, HORIZON, DEFAULT_RATE_PCT)
     return fc.apply_rate_plan(forecast, rates, "sell_in_mi", "planned_sell_out_mi")

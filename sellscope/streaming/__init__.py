@@ -1,0 +1 @@
+"""Structured Streaming jobs: monthly totals kept current, daily arrivals, incremental extract loading."""
