@@ -259,6 +259,20 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(QUARANTINE_SCHEMA).parquet(path)
 
 
+def run_quarantine_sell_in(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the sell-in quarantine beside the clean sell-in table; return the written rows."""
+    path = output_dir(spark, data_dir, "sell_in_quarantine", base=out_dir)
+    write_quarantine(sell_in_quarantine(spark, data_dir), path)
+    return read_quarantine(spark, path)
+
+
+def run_quarantine_sell_out(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the sell-out quarantine beside the clean sell-out table; return the written rows."""
+    path = output_dir(spark, data_dir, "sell_out_quarantine", base=out_dir)
+    write_quarantine(sell_out_quarantine(spark, data_dir), path)
+    return read_quarantine(spark, path)
+
+
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row and column counts of both clean tables, the ETL's sanity check."""
     sell_in = _counted(sell_in_rows(spark, data_dir, []), "sell_in", len(SELL_IN_COLUMNS))

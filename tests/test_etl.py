@@ -30,6 +30,13 @@ def test_quarantines_match_sql(spark, request, folder_fixture):
     assert_matches_sql(etl.sell_out_quarantine(spark, folder), folder, etl.QUARANTINE_SELL_OUT_SQL)
 
 
+def test_quarantine_tables_are_written(spark, odd_dir, tmp_path):
+    out = str(tmp_path)
+    assert_matches_sql(etl.run_quarantine_sell_in(spark, odd_dir, out), odd_dir, etl.QUARANTINE_SELL_IN_SQL)
+    assert_matches_sql(etl.run_quarantine_sell_out(spark, odd_dir, out), odd_dir, etl.QUARANTINE_SELL_OUT_SQL)
+    assert spark.read.parquet(f"{out}/sell_in_quarantine").count() > 0
+
+
 def test_table_shape(spark, small_dir):
     assert_matches_sql(etl.table_shape(spark, small_dir), small_dir, etl.TABLE_SHAPE_SQL)
 
