@@ -144,3 +144,20 @@ def test_clean_plan_shape(spark, small_dir):
     # A narrowed read shuffles only the line key and the requested columns.
     exchange_line = [line for line in narrow.splitlines() if "Exchange hashpartitioning" in line][0]
     assert "month" in exchange_line and "amount" in exchange_line and "customer" not in exchange_line
+
+
+def test_results_ignore_row_order_and_partitioning(spark, odd_dir):
+    from pyspark.sql import functions as F
+
+    from sellscope.operators import alignment as al
+
+    files = tables.read_extract_files(spark, odd_dir)
+    lines_in = tables.read_sellin_lines(spark, odd_dir)
+    lines_out = tables.read_sellout_lines(spark, odd_dir)
+    shuffled_in = lines_in.repartition(7).orderBy(F.rand(seed=3))
+    shuffled_out = lines_out.repartition(5).orderBy(F.rand(seed=5))
+    assert etl.clean_sell_in(shuffled_in, files).exceptAll(etl.clean_sell_in(lines_in, files)).count() == 0
+    assert etl.clean_sell_in(shuffled_in, files).count() == etl.clean_sell_in(lines_in, files).count()
+    a = al.combine_monthly(etl.clean_sell_in(lines_in, files), etl.clean_sell_out(lines_out, files))
+    b = al.combine_monthly(etl.clean_sell_in(shuffled_in, files), etl.clean_sell_out(shuffled_out, files))
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
