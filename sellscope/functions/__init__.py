@@ -6,6 +6,7 @@ from sellscope.functions.months import (
     PT_MONTH_PREFIXES,
     SELL_OUT_DATE_FORMATS,
     is_missing_text,
+    is_sell_in_month,
     month_key,
     month_label,
     month_start,
@@ -34,6 +35,7 @@ __all__ = [
     "is_blank_measure",
     "is_dot_decimal",
     "is_missing_text",
+    "is_sell_in_month",
     "month_key",
     "month_label",
     "month_start",
