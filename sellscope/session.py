@@ -8,9 +8,29 @@ session (``spark.checkpoint.dir``), unless the caller passes a folder.
 from __future__ import annotations
 
 import hashlib
+import shutil
+import tempfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python workers.
+
+    Jobs with Python functions call it first, so they run from any working
+    directory and without ``PYTHONPATH`` on the cluster's machines. The archive
+    travels through Spark's own file distribution, once per application.
+    """
+    context = spark.sparkContext
+    if context.applicationId not in _shipped:
+        package = Path(__file__).parent
+        target = f"{tempfile.mkdtemp(prefix='sellscope-')}/sellscope"
+        context.addPyFile(shutil.make_archive(target, "zip", package.parent, package.name))
+        _shipped.add(context.applicationId)
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the session names in ``spark.checkpoint.dir``."""
