@@ -233,7 +233,7 @@ def repeated_spans(scratch: Scratch, texts: DataFrame, length: int, most_content
     mixed = repeated.where("differ")
     contents = mixed.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("row", "start", "windows", "at")).alias("first"))
     contents = scratch.keep(contents, "contents")
-    copied = contents.where("copies > 1").select(F.col("anchor").alias("a"), F.col("content").alias("c"))
+    copied = scratch.keep(contents.where("copies > 1").select(F.col("anchor").alias("a"), F.col("content").alias("c")), "copied contents")
     copies = mixed.join(copied, (mixed.anchor == copied.a) & (mixed.content == copied.c)).select("row", "start", end)
 
     sizes = contents.groupBy(F.col("anchor").alias("a")).agg(F.count(F.lit(1)).alias("contents"))
