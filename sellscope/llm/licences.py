@@ -27,11 +27,16 @@ TEMPLATES = [
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
 ]
 
-NOTICE_LINE = r"(?i)[^\n]*\b(?:licen[sc]ed?|copyright|spdx|redistribut\w+|hereby granted)\b[^\n]*"
+NOTICE_WORD = r"(?i)\b(?:licen[sc]ed?|copyright|spdx|redistribut\w+|hereby granted)\b"
 LICENCE_FILE = r"(?i)^(licen[sc]e|copying|notice)(\..*)?$"
 TERM = r"[a-z0-9]+(?:\.[0-9]+)*"
 
 
+def notice(text: Column) -> Column:
+    """Lines of a text that speak of a licence."""
+    return F.array_join(F.filter(F.split(text, "\n"), lambda line: line.rlike(NOTICE_WORD)), "\n")
+
+
 def _terms(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0))
 
@@ -54,13 +59,12 @@ def scan(files: DataFrame, templates: DataFrame | None = None, text: str = "text
     templates = templates or files.sparkSession.createDataFrame(TEMPLATES, "licence string, text string")
     place = F.coalesce(F.col(path), F.lit(""))
     is_licence = F.element_at(F.split(place, "/"), -1).rlike(LICENCE_FILE)
-    lines = F.array_join(F.regexp_extract_all(text, F.lit(NOTICE_LINE), F.lit(0)), "\n")
     notices = files.select(
         F.col(key).alias("key"),
         F.col(path).alias("path"),
         F.regexp_replace(place, "/?[^/]*$", "").alias("folder"),
         is_licence.alias("is_licence"),
-        _terms(F.when(is_licence, F.col(text)).otherwise(lines)).alias("terms"),
+        _terms(F.when(is_licence, F.col(text)).otherwise(notice(F.col(text)))).alias("terms"),
     )
     notices = scratch.keep(notices, "notices").withColumn("row", F.struct("key", "path"))
 
