@@ -83,6 +83,11 @@ def parse_sell_out_date(c: Column) -> Column:
     return F.coalesce(day, stamp, dash_month, slash_month)
 
 
+def year_text(c: Column) -> Column:
+    """The four digits of the year in a readable sell-in label or sell-out date text."""
+    return F.when(c.rlike(r"^[0-9]{4}[-/]"), F.substring(c, 1, 4)).otherwise(F.regexp_extract(c, r"(?s).*([0-9]{4})", 1))
+
+
 def is_missing_text(c: Column) -> Column:
     """True for null or a missing-value token (``NA``, ``#N/A``, empty, ...)."""
     return c.isNull() | c.isin(*MISSING_TOKENS)

@@ -44,15 +44,22 @@ def dot_decimal(c: Column) -> Column:
 def truncated_count(c: Column) -> Column:
     """Count text as a long, truncated toward zero; unreadable or null gives 0.
 
-    ``3.9`` gives 3, ``-3.9`` gives -3, ``1e3`` gives 1000, ``n/d`` gives 0.
+    ``3.9`` gives 3, ``-3.9`` gives -3, ``12.9999999`` gives 12, ``1e3`` gives 1000, ``n/d`` gives 0.
     """
-    parsed = F.when(c.rlike(COUNT_TEXT), c.try_cast(DecimalType(38, 6)))
-    return F.coalesce(parsed.try_cast("bigint"), F.lit(0).cast("bigint"))
+    return F.coalesce(_whole_part(c), F.lit(0).cast("bigint"))
+
+
+def _whole_part(c: Column) -> Column:
+    """Integer part of count text: its own digits, so no rounding; text with an exponent goes through a decimal."""
+    digits = F.regexp_extract(c, r"^\s*([+-]?[0-9]*)", 1)
+    plain = F.when(digits.isin("", "+", "-"), F.lit(0).cast("bigint")).otherwise(digits.try_cast("bigint"))
+    scaled = c.try_cast(DecimalType(38, 18)).try_cast("bigint")
+    return F.when(c.rlike(COUNT_TEXT), F.when(c.rlike("[eE]"), scaled).otherwise(plain))
 
 
 def is_count_text(c: Column) -> Column:
     """True when :func:`truncated_count` reads a number from the text."""
-    return F.coalesce(c.rlike(COUNT_TEXT) & c.try_cast(DecimalType(38, 6)).try_cast("bigint").isNotNull(), F.lit(False))
+    return _whole_part(c).isNotNull()
 
 
 def stripped_text(c: Column) -> Column:

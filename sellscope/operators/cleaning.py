@@ -30,6 +30,7 @@ from sellscope.functions.text import normalize_header_name
 SELL_IN_HEADER_MAP = {
     "Calendario[Mês/Ano]": "month_text",
     "FATO[P.NF.OperacaoFini]": "operation",
+    "FATO[P.NF.Operacao]": "operation",
     "FATO[P.NF.Ramo_Atividade]": "business_line",
     "Cliente[P.Cliente.Pais]": "country",
     "Cliente[P.Cliente.Regiao]": "region",
@@ -65,33 +66,6 @@ SELL_OUT_HEADER_MAP = {
     "Sell through cx": "boxes",
 }
 
-# Processed-CSV column names of the clean tables, mapped to the working names.
-SELL_IN_PROCESSED_NAMES = {
-    "Calendario[Mês/Ano]": "month_text",
-    "FATO[P.NF.OperacaoFini]": "operation",
-    "Ramo_Atividade": "business_line",
-    "Pais": "country",
-    "Regiao": "region",
-    "Cliente": "customer",
-    "UF": "state",
-    "Linha_Producao": "production_line",
-    "Gramagem": "pack_weight",
-    "Macro_Formato": "pack_format",
-    "Nome_Produto": "product_name",
-    "Grupo_Produto": "product_group",
-    "Tipo_Produto": "product_type",
-    "Municipio": "city",
-    "Canal": "channel",
-    "Gerente_Regional": "regional_manager",
-    "Vendedor": "salesperson",
-    "Cod_Produto": "sku",
-    "Valor_Total": "amount",
-    "Peso_Liquido": "net_weight",
-    "Quantidade": "quantity",
-    "Data_SellIn": "sale_date",
-    "Ano_Mes": "month_key",
-}
-
 
 def normalize_headers(df: DataFrame) -> DataFrame:
     """Strip every column name and turn runs of CR, LF or tab into one space."""

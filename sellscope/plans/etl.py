@@ -25,6 +25,7 @@ from sellscope.functions.months import (
     month_start,
     parse_sell_in_month,
     parse_sell_out_date,
+    year_text,
 )
 from sellscope.functions.numbers import (
     dot_decimal,
@@ -193,27 +194,51 @@ def live_rows(kept: DataFrame, extract_files: DataFrame, columns: Sequence[str]
     return dedupe_lines(live)
 
 
-def sell_in_rows(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
+def sell_in_values(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
+    """Columns of live clean sell-in rows, copies included: for results that copies cannot change."""
+    kept = kept_sell_in(tables.read_sellin_lines(spark, data_dir))
+    return drop_superseded(kept, tables.read_extract_files(spark, data_dir)).select(*columns)
+
+
+def sell_out_values(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
+    """Columns of live clean sell-out rows, copies included: for results that copies cannot change."""
+    kept = kept_sell_out(tables.read_sellout_lines(spark, data_dir))
+    return drop_superseded(kept, tables.read_extract_files(spark, data_dir)).select(*columns)
+
+
+def sell_in_rows(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None, from_year: int | None = None) -> DataFrame:
     """Clean sell-in rows of a data folder, computed lazily (nothing written).
 
     With ``columns``, only the line key and those columns are produced.
+    ``from_year`` drops earlier years by the year's digits, before dates are parsed.
     """
-    kept = kept_sell_in(tables.read_sellin_lines(spark, data_dir))
+    lines = tables.read_sellin_lines(spark, data_dir)
+    if from_year is not None:
+        lines = lines.where(year_text(F.col("month_text")) >= str(from_year))
+    kept = kept_sell_in(lines)
     return live_rows(kept, tables.read_extract_files(spark, data_dir), columns)
 
 
-def sell_out_rows(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
+def sell_out_rows(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None, from_year: int | None = None) -> DataFrame:
     """Clean sell-out rows of a data folder, computed lazily (nothing written).
 
     With ``columns``, only the line key and those columns are produced.
+    ``from_year`` drops earlier years by the year's digits, before dates are parsed.
     """
-    kept = kept_sell_out(tables.read_sellout_lines(spark, data_dir))
+    lines = tables.read_sellout_lines(spark, data_dir)
+    if from_year is not None:
+        lines = lines.where(year_text(F.col("month_text")) >= str(from_year))
+    kept = kept_sell_out(lines)
     return live_rows(kept, tables.read_extract_files(spark, data_dir), columns)
 
 
 def write_clean_table(df: DataFrame, path: str) -> None:
-    """Write a clean table partitioned by month, replacing any previous output."""
-    df.write.mode("overwrite").partitionBy("month").parquet(path)
+    """Write a clean table partitioned by month, replacing any previous output.
+
+    Rows are dealt by month first, and large months split, so the number of files
+    follows the data and not tasks times months.
+    """
+    df.hint("rebalance", F.col("month")).write.mode("overwrite").partitionBy("month").parquet(path)
 
 
 def read_clean_table(spark: SparkSession, path: str, schema) -> DataFrame:

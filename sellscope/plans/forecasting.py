@@ -17,7 +17,7 @@ from sellscope.functions.months import month_label
 from sellscope.operators import alignment as al
 from sellscope.operators import forecast as fc
 from sellscope.operators import series as se
-from sellscope.plans.etl import CLEAN_SELL_IN_SQL, CLEAN_SELL_OUT_SQL, sell_in_rows, sell_out_rows
+from sellscope.plans.etl import CLEAN_SELL_IN_SQL, CLEAN_SELL_OUT_SQL, sell_in_rows, sell_in_values, sell_out_rows
 from sellscope.sources import tables
 
 WINDOW = 3
@@ -40,7 +40,7 @@ def left_series(sell_in: DataFrame, sell_out: DataFrame, by: Sequence[str] = ())
 def _series(spark: SparkSession, data_dir: str, by: Sequence[str] = ()) -> DataFrame:
     by = list(by)
     si = sell_in_rows(spark, data_dir, [*by, "month", "amount"])
-    so = sell_out_rows(spark, data_dir, [*by, "month", "amount", "units"])
+    so = sell_out_rows(spark, data_dir, [*by, "month", "amount"]).withColumn("units", F.lit(0).cast("bigint"))
     return left_series(si, so, by)
 
 
@@ -57,7 +57,7 @@ def ewma_history(spark: SparkSession, data_dir: str, span: int = SPAN) -> DataFr
 
 def future_months(spark: SparkSession, data_dir: str, horizon: int = HORIZON) -> DataFrame:
     """The calendar months after the last sell-in month, with display labels."""
-    months = sell_in_rows(spark, data_dir, ["month"]).select("month")
+    months = sell_in_values(spark, data_dir, ["month"])
     return fc.future_months(months, horizon).withColumn("month_label", month_label(F.col("month")))
 
 

@@ -20,21 +20,29 @@ from sellscope.plans.etl import (
     RAW_CHECKED_SELL_IN_SQL,
     RAW_CHECKED_SELL_OUT_SQL,
     sell_in_rows,
+    sell_in_values,
     sell_out_rows,
+    sell_out_values,
 )
 
 TREND_START = "2023-01-01"
 TARGET_PCT = 85.0
 
 
-def combined(spark: SparkSession, data_dir: str, by=(), start: str | None = None) -> DataFrame:
-    """Both feeds' monthly totals in one aggregate (see :func:`alignment.combine_monthly`)."""
+def combined(spark: SparkSession, data_dir: str, by=(), start: str | None = None, units: bool = True) -> DataFrame:
+    """Both feeds' monthly totals in one aggregate (see :func:`alignment.combine_monthly`).
+
+    A cut-off ``start`` first drops earlier years by their digits, which is cheap
+    before the shuffle; a January start needs no more, any other filters months too.
+    Without ``units`` they are not read, and their totals are 0.
+    """
     by = list(by)
-    si = sell_in_rows(spark, data_dir, [*by, "month", "amount"])
-    so = sell_out_rows(spark, data_dir, [*by, "month", "amount", "units"])
-    if start is not None:
+    year = int(start[:4]) if start else None
+    si = sell_in_rows(spark, data_dir, [*by, "month", "amount"], year)
+    so = sell_out_rows(spark, data_dir, [*by, "month", "amount", *(["units"] if units else [])], year)
+    if start is not None and start[5:] != "01-01":
         si, so = since_month(si, start), since_month(so, start)
-    return al.combine_monthly(si, so, by)
+    return al.combine_monthly(si, so if units else so.withColumn("units", F.lit(0).cast("bigint")), by)
 
 
 def monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,23 +123,22 @@ def trend_rows(combined_monthly: DataFrame, by=(), target: float = TARGET_PCT) -
 def sell_through_trend(spark: SparkSession, data_dir: str, start: str = TREND_START) -> DataFrame:
     """Monthly sell-in against sell-out since ``start``, capped rate beside the target.
 
-    The cut-off filters both feeds before they are combined, so it prunes rows
-    ahead of the shuffle.
+    The cut-off prunes both feeds ahead of the shuffle.
     """
-    return trend_rows(combined(spark, data_dir, start=start))
+    return trend_rows(combined(spark, data_dir, start=start, units=False))
 
 
 def sell_through_trend_by_sku(spark: SparkSession, data_dir: str, start: str = TREND_START) -> DataFrame:
     """The trend for every SKU in parallel."""
-    rows = trend_rows(combined(spark, data_dir, by=["sku"], start=start), by=["sku"])
+    rows = trend_rows(combined(spark, data_dir, by=["sku"], start=start, units=False), by=["sku"])
     return rows.select("sku", "month", "sell_in_amount", "sell_out_amount", "rate_pct")
 
 
 def label_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Display labels of every month either clean feed has."""
     months = (
-        sell_in_rows(spark, data_dir, ["month"]).select("month")
-        .unionByName(sell_out_rows(spark, data_dir, ["month"]).select("month"))
+        sell_in_values(spark, data_dir, ["month"])
+        .unionByName(sell_out_values(spark, data_dir, ["month"]))
         .where(F.col("month").isNotNull())
         .distinct()
     )
@@ -157,7 +164,7 @@ def monthly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sell_in_region_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct regions per sell-in month, plus a row with null month for the whole table."""
-    si = sell_in_rows(spark, data_dir, ["month", "region"])
+    si = sell_in_values(spark, data_dir, ["month", "region"])
     out = si.rollup("month").agg(F.count_distinct("region").alias("regions"))
     return out.select("month", F.col("regions").cast("bigint").alias("regions"))
 

@@ -1,11 +1,8 @@
-"""Tumbling one-day windows over arrival time: what each feed delivered per day.
+"""What each feed delivered per day of arrival.
 
-Raw arrivals, before any cleaning or superseding. Two streaming aggregates
-run over the same arriving lines: one counts rows and non-null amount texts
-per (feed, day); the other first drops copies of a line (copies are
-identical rows, so they share their arrival time) and counts distinct lines.
-The deduplication is bounded by an arrival-time watermark, so its state is
-evicted as days close. Both keep only (feed, day) rows in state.
+Raw arrivals, before any cleaning or superseding. Each micro-batch stores slim
+line keys by arrival day and recomputes the days it touches, so lines count
+whenever and in whatever order the feeds arrive, and no state grows in the stream.
 """
 
 from __future__ import annotations
@@ -15,64 +12,37 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from sellscope.session import output_dir
-from sellscope.streaming.sources import overwrite_sink, read_sink, run_available, stream_table
+from sellscope.streaming.sources import read_sink, restating_sink, run_available, stream_table
 
-ARRIVAL_DELAY = "1 day"
-
-_ROWS_SCHEMA = StructType(
-    [
-        StructField("feed", StringType(), True),
-        StructField("day", DateType(), True),
-        StructField("rows", LongType(), True),
-        StructField("amount_text_rows", LongType(), True),
-    ]
-)
-_LINES_SCHEMA = StructType(
-    [StructField("feed", StringType(), True), StructField("day", DateType(), True), StructField("lines", LongType(), True)]
+_COLUMNS = ["feed", "day", "rows", "lines", "amount_text_rows"]
+_SCHEMA = StructType(
+    [StructField("feed", StringType(), True), StructField("day", DateType(), True)]
+    + [StructField(c, LongType(), True) for c in _COLUMNS[2:]]
 )
 
 
 def raw_arrivals(sell_in: DataFrame, sell_out: DataFrame) -> DataFrame:
-    cols = ["extract_id", "line_id", "loaded_at", "amount"]
+    """Arriving rows of both feeds with their arrival day in the session's time zone."""
+    cols = ["extract_id", "line_id", F.to_date("loaded_at").alias("day"), F.col("amount").isNotNull().cast("int").alias("has_amount")]
     return sell_in.select(F.lit("sell_in").alias("feed"), *cols).unionByName(sell_out.select(F.lit("sell_out").alias("feed"), *cols))
 
 
-def _day(df: DataFrame) -> DataFrame:
-    return df.select("feed", F.to_date(F.col("window.start")).alias("day"), *[c for c in df.columns if c not in ("feed", "window")])
-
-
-def arrival_rows(arrivals: DataFrame) -> DataFrame:
-    """Rows and non-null amount texts per feed and arrival day."""
-    g = arrivals.groupBy("feed", F.window("loaded_at", "1 day")).agg(
-        F.count(F.lit(1)).alias("rows"), F.count("amount").alias("amount_text_rows")
+def arrivals_by_day(arrivals: DataFrame) -> DataFrame:
+    """Rows, distinct lines and non-null amount texts per feed and day."""
+    per_line = arrivals.groupBy("feed", "day", "extract_id", "line_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("has_amount").alias("amount_text_rows")
+    )
+    return per_line.groupBy("feed", "day").agg(
+        F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("lines"), F.sum("amount_text_rows").alias("amount_text_rows")
     )
-    return _day(g)
-
-
-def arrival_lines(arrivals: DataFrame, delay: str = ARRIVAL_DELAY) -> DataFrame:
-    """Distinct (line_id, extract_id) per feed and arrival day."""
-    distinct = arrivals.withWatermark("loaded_at", delay).dropDuplicates(["feed", "extract_id", "line_id", "loaded_at"])
-    return _day(distinct.groupBy("feed", F.window("loaded_at", "1 day")).agg(F.count(F.lit(1)).alias("lines")))
 
 
 def daily_arrivals(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run both arrival aggregates over everything that has arrived; return one row per (feed, day)."""
+    """Take in everything that has arrived; return one row per (feed, day)."""
     root = output_dir(spark, data_dir, "streams", "daily_arrivals", base=out_dir)
-
-    def arrivals() -> DataFrame:
-        return raw_arrivals(
-            stream_table(spark, data_dir, "sellin_lines", max_files_per_trigger),
-            stream_table(spark, data_dir, "sellout_lines", max_files_per_trigger),
-        )
-
-    rows_writer = arrival_rows(arrivals()).writeStream.outputMode("complete").foreachBatch(overwrite_sink(f"{root}/rows"))
-    run_available(rows_writer, f"{root}/checkpoint_rows")
-    lines_writer = arrival_lines(arrivals()).writeStream.outputMode("complete").foreachBatch(overwrite_sink(f"{root}/lines"))
-    run_available(lines_writer, f"{root}/checkpoint_lines")
-    rows = read_sink(spark, f"{root}/rows", _ROWS_SCHEMA)
-    lines = read_sink(spark, f"{root}/lines", _LINES_SCHEMA)
-    j = rows.join(lines, on=["feed", "day"], how="left")
-    return j.select(
-        "feed", "day", F.col("rows").cast("bigint"), F.coalesce(F.col("lines"), F.lit(0)).cast("bigint").alias("lines"),
-        F.col("amount_text_rows").cast("bigint"),
+    arrivals = raw_arrivals(
+        stream_table(spark, data_dir, "sellin_lines", max_files_per_trigger),
+        stream_table(spark, data_dir, "sellout_lines", max_files_per_trigger),
     )
+    run_available(arrivals.writeStream.foreachBatch(restating_sink(root, "day", arrivals_by_day)), f"{root}/checkpoint")
+    return read_sink(spark, f"{root}/current", _SCHEMA).select(*_COLUMNS)

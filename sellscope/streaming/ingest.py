@@ -3,8 +3,8 @@
 The extract catalogue is read as a stream (one record per delivered file, in
 delivery order). For each micro-batch of delivered files:
 
-* their lines are read (a semi join on the batch's extract ids, which prunes
-  to those extracts when the line tables are partitioned by extract),
+* their lines are read (a filter on the batch's extract ids, which reaches the
+  scan and skips files and row groups without them),
   cleaned row-locally with the batch ETL's own checks, de-duplicated on line
   identity and written to a line store partitioned by ``extract_id``, using
   dynamic partition overwrite: merging a file's lines by identity is
@@ -13,6 +13,8 @@ delivery order). For each micro-batch of delivered files:
 * unreadable lines go to a quarantine store, partitioned the same way;
 * the files are recorded in an ingest log partitioned by batch id.
 
+Lines whose extract the catalogue lacks are stored the same way after the stream.
+
 The stream's checkpoint records which catalogue files were processed, so a
 restart neither skips nor repeats one. Superseded files are removed when the
 clean tables are published: the store minus every extract a logged file
@@ -45,14 +47,29 @@ def _write_by_extract(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("extract_id").parquet(path)
 
 
+def store_lines(root: str, feed: str, lines: DataFrame) -> None:
+    """Clean a feed's lines and store them by extract, the unreadable ones apart."""
+    _, kept, check, _ = FEEDS[feed]
+    _write_by_extract(dedupe_lines(kept(lines)), f"{root}/{feed}/store")
+    bad = check(lines).where(F.col("reason").isNotNull()).select(*LINE_KEY, "reason", "raw_value")
+    _write_by_extract(dedupe_lines(bad), f"{root}/{feed}/quarantine_store")
+
+
+def load_uncatalogued(spark: SparkSession, data_dir: str, root: str) -> None:
+    """Store the lines of extracts that no catalogue entry names. Running it again replaces the same partitions."""
+    known = read_sink(spark, f"{root}/log", LOG_SCHEMA).select("extract_id")
+    for feed, (table, *_) in FEEDS.items():
+        lines = tables.read_table(spark, data_dir, table)
+        store_lines(root, feed, lines.join(known, on="extract_id", how="left_anti").select(*lines.columns))
+
+
 def load_batch(spark: SparkSession, data_dir: str, root: str, files: DataFrame, batch_id: int) -> None:
     """Clean and store the lines of one micro-batch of delivered files, then log the files."""
-    for feed, (table, kept, check, _) in FEEDS.items():
-        ids = files.where(F.col("feed") == feed).select("extract_id")
-        lines = tables.read_table(spark, data_dir, table).join(ids, on="extract_id", how="left_semi")
-        _write_by_extract(dedupe_lines(kept(lines)), f"{root}/{feed}/store")
-        bad = check(lines).where(F.col("reason").isNotNull()).select(*LINE_KEY, "reason", "raw_value")
-        _write_by_extract(dedupe_lines(bad), f"{root}/{feed}/quarantine_store")
+    delivered = files.select("feed", "extract_id").collect()
+    for feed, (table, *_) in FEEDS.items():
+        ids = [r.extract_id for r in delivered if r.feed == feed]
+        if ids:
+            store_lines(root, feed, tables.read_table(spark, data_dir, table).where(F.col("extract_id").isin(ids)))
     logged = files.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     logged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{root}/log")
 
@@ -125,6 +142,7 @@ def ingest_extracts_incremental(
             files.unpersist()
 
     run_available(catalogue.writeStream.foreachBatch(process), f"{root}/checkpoint")
+    load_uncatalogued(spark, data_dir, root)
     clean = publish(spark, root)
     return ingest_log(spark, root, clean)
 

@@ -1,12 +1,11 @@
 """Monthly sell-in and sell-out totals kept current as extract lines stream in.
 
 Both line tables are read as file streams. Each arriving line is cleaned
-row-locally (the same checks and filters as the batch ETL), copies of a line
-are dropped with streaming deduplication on line identity, and the stream
-keeps one running partial total per ``(side, extract_id, month)``. A late line
-simply updates its month's partial; no line is dropped for lateness, so the
-deduplication state holds every line identity seen (use a disk-backed state
-store, such as RocksDB, at scale).
+row-locally (the same checks and filters as the batch ETL) and stored, slim, by
+extract. One running partial total per ``(side, extract_id, month)`` is kept; each
+micro-batch recomputes the partials of the extracts it touches, each line counting
+once. A late line updates its extract like any other, and the stream itself keeps
+no state that grows.
 
 Superseding is applied when totals are read: partials of extracts that a
 delivered file replaces are left out, so a re-delivery retracts the old
@@ -26,7 +25,7 @@ from sellscope.operators.lineage import drop_superseded
 from sellscope.plans.etl import kept_sell_in, kept_sell_out
 from sellscope.session import output_dir
 from sellscope.sources import tables
-from sellscope.streaming.sources import overwrite_sink, read_sink, run_available, stream_table
+from sellscope.streaming.sources import read_sink, restating_sink, run_available, stream_table
 
 PARTIALS_SCHEMA = StructType(
     [
@@ -50,7 +49,7 @@ def arriving_lines(sell_in: DataFrame, sell_out: DataFrame) -> DataFrame:
 
 def extract_partials(lines: DataFrame) -> DataFrame:
     """Per (side, extract, month): summed amount and units over distinct lines."""
-    distinct = lines.dropDuplicates(["side", "extract_id", "line_id"])
+    distinct = lines.select("side", "extract_id", "line_id", "month", "amount", "units").distinct()
     return distinct.groupBy("side", "extract_id", "month").agg(
         F.sum("amount").cast(AMOUNT_TYPE).alias("amount"), F.sum("units").cast("bigint").alias("units")
     )
@@ -77,8 +76,6 @@ def stream_monthly_totals(
         stream_table(spark, data_dir, "sellin_lines", max_files_per_trigger),
         stream_table(spark, data_dir, "sellout_lines", max_files_per_trigger),
     )
-    partials_path = f"{root}/partials"
-    writer = extract_partials(lines).writeStream.outputMode("complete").foreachBatch(overwrite_sink(partials_path))
-    run_available(writer, f"{root}/checkpoint")
-    partials = read_sink(spark, partials_path, PARTIALS_SCHEMA)
+    run_available(lines.writeStream.foreachBatch(restating_sink(root, "extract_id", extract_partials)), f"{root}/checkpoint")
+    partials = read_sink(spark, f"{root}/current", PARTIALS_SCHEMA)
     return totals_from_partials(partials, tables.read_extract_files(spark, data_dir))

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sellscope.sources.tables import SCHEMAS
@@ -25,19 +28,30 @@ def read_sink(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a micro-batch sink; an empty table if nothing was written yet."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
-def overwrite_sink(path: str):
-    """A ``foreachBatch`` writer replacing the sink with each batch's complete result.
+def restating_sink(root: str, unit: str, summarise: Callable[[DataFrame], DataFrame]):
+    """A ``foreachBatch`` writer that keeps a summary current without streaming state.
 
-    Replaying a batch after a failure writes the same content again, so the
-    sink is idempotent.
+    Arriving rows are stored by ``unit`` (a column such as the day or the extract) and
+    batch; then the summary of every unit the batch touches is computed anew from all
+    its stored rows. ``summarise`` must keep ``unit``. Late rows change their unit like
+    any other. A replayed batch replaces its own files, so nothing counts twice.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        spark = batch.sparkSession
+        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        put = lambda df, path, *by: df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
+        put(rows.hint("rebalance", F.col(unit)), f"{root}/rows", unit, "batch_id")
+        stored = read_sink(spark, f"{root}/rows", rows.schema)
+        touched = [r[0] for r in stored.where(F.col("batch_id") == batch_id).select(unit).distinct().collect()]
+        if touched:
+            put(summarise(stored.where(F.col(unit).isin(touched))).hint("rebalance", F.col(unit)), f"{root}/current", unit)
 
     return write
 

@@ -100,3 +100,37 @@ def test_daily_arrivals_resume_across_restarts(spark, odd_dir, tmp_path):
     _land(outs[2:], str(landing / "sellout_lines.parquet"))
     final = arrivals.daily_arrivals(spark, str(landing), state, max_files_per_trigger=1)
     assert_matches_sql(final, odd_dir, extracts.DAILY_ARRIVALS_SQL)
+
+
+def test_daily_arrivals_count_a_feed_that_comes_later(spark, small_dir, tmp_path):
+    landing, state = tmp_path / "landing", str(tmp_path / "state")
+    landing.mkdir()
+    shutil.copy(f"{small_dir}/sellin_lines.parquet", landing)
+    (landing / "sellout_lines.parquet").mkdir()
+    arrivals.daily_arrivals(spark, str(landing), state).collect()
+    shutil.copy(f"{small_dir}/sellout_lines.parquet", landing / "sellout_lines.parquet" / "later.parquet")
+    assert_matches_sql(arrivals.daily_arrivals(spark, str(landing), state), small_dir, extracts.DAILY_ARRIVALS_SQL)
+
+
+def test_daily_arrivals_follow_the_session_time_zone(spark, small_dir, tmp_path):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        found = {tuple(r) for r in arrivals.daily_arrivals(spark, small_dir, str(tmp_path)).collect()}
+        assert found == {tuple(r) for r in extracts.daily_arrivals(spark, small_dir).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_ingest_loads_lines_of_uncatalogued_extracts(spark, small_dir, tmp_path):
+    source = tmp_path / "source"
+    source.mkdir()
+    for table in ("sellin_lines", "sellout_lines"):
+        shutil.copy(f"{small_dir}/{table}.parquet", source)
+    files = spark.read.parquet(f"{small_dir}/extract_files.parquet")
+    files.where("extract_id % 5 <> 2").coalesce(1).write.parquet(str(source / "extract_files.parquet"))
+    for _ in range(2):
+        ingest.ingest_extracts_incremental(spark, str(source), str(tmp_path / "out")).collect()
+    loaded = ingest.ingested_clean_tables(spark, str(source), str(tmp_path / "out"))
+    for feed, whole in (("sell_in", etl.sell_in_rows(spark, str(source))), ("sell_out", etl.sell_out_rows(spark, str(source)))):
+        assert loaded[feed].exceptAll(whole.select(loaded[feed].columns)).count() == 0 and loaded[feed].count() == whole.count()
