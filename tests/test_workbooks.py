@@ -5,7 +5,11 @@ from __future__ import annotations
 import io
 import zipfile
 
-from sellscope.sources.workbooks import read_workbooks, sheet_rows, workbook_headers
+from pyspark.sql import functions as F
+
+from sellscope.plans import imports
+from sellscope.sources import workbooks
+from sellscope.sources.workbooks import sheet_rows
 
 _NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _REL = "http://schemas.openxmlformats.org/package/2006/relationships"
@@ -45,19 +49,65 @@ def _workbook() -> bytes:
 def test_sheet_rows_decode_every_cell_kind():
     rows = list(sheet_rows(_workbook()))
     assert rows == [
-        ["Sell through\nvalor", None, "Nome Produto", "Ativo"],
-        ["12.5", None, "BALA", "TRUE"],
-        [None, None, None, "FALSE"],
+        (1, ["Sell through\nvalor", None, "Nome Produto", "Ativo"]),
+        (2, ["12.5", None, "BALA", "TRUE"]),
+        (3, [None, None, None, "FALSE"]),
     ]
 
 
-def test_read_workbooks_matches_normalized_headers(spark, tmp_path):
-    folder = tmp_path / "extracts"
-    folder.mkdir()
-    (folder / "lote_1.xlsx").write_bytes(_workbook())
-    (folder / "notes.txt").write_text("not a workbook")
-    df = read_workbooks(spark, str(folder), ["Sell through valor", "Nome Produto", "Ausente"])
-    got = sorted((r.sheet_row, r["Sell through valor"], r["Nome Produto"], r["Ausente"]) for r in df.collect())
-    assert got == [(2, "12.5", "BALA", None), (3, None, None, None)]
-    heads = sorted((r.position, r.header) for r in workbook_headers(spark, str(folder)).collect())
+def test_folder_of_workbooks_by_normalized_header(spark, tmp_path):
+    (tmp_path / "lote_1.xlsx").write_bytes(_workbook())
+    (tmp_path / "notes.txt").write_text("not a workbook")
+    (tmp_path / "broken.xlsx").write_text("no archive, made up for the test")
+    files = workbooks.read_folder(spark, str(tmp_path))
+    rows = workbooks.workbook_rows(files, key="path")
+    wanted = workbooks.columns_of(F.col("cells"), ["Sell through valor", "Nome Produto", "Ausente"])
+    assert sorted(tuple(r) for r in rows.where("error is null").select("row_number", *wanted).collect()) == [(2, "12.5", "BALA", None), (3, None, None, None)]
+    assert ["BadZipFile" in r.error for r in rows.where("error is not null").collect()] == [True]
+    heads = sorted((r.position, r.header) for r in workbooks.workbook_headers(files, key="path").collect())
     assert heads == [(1, "Sell through\nvalor"), (2, None), (3, "Nome Produto"), (4, "Ativo")]
+
+
+def _single_sheet(headers: list[str], cells: list[str]) -> bytes:
+    """A made-up workbook with one data row; ``cells`` are its cells in XML. Style 1 is a date format."""
+    head = "".join(f'<c t="inlineStr"><is><t>{h}</t></is></c>' for h in headers)
+    parts = {
+        "xl/workbook.xml": f'<workbook xmlns="{_NS}" xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"><sheets><sheet name="a" sheetId="1" r:id="r1"/></sheets></workbook>',
+        "xl/_rels/workbook.xml.rels": f'<Relationships xmlns="{_REL}"><Relationship Id="r1" Type="worksheet" Target="/xl/s.xml"/></Relationships>',
+        "xl/styles.xml": f'<styleSheet xmlns="{_NS}"><numFmts><numFmt numFmtId="170" formatCode="dd/mm/yyyy"/><numFmt numFmtId="171" formatCode="0.00&quot; dm&quot;"/></numFmts>'
+        '<cellXfs><xf numFmtId="0"/><xf numFmtId="170"/><xf numFmtId="171"/></cellXfs></styleSheet>',
+        "xl/s.xml": f'<worksheet xmlns="{_NS}"><sheetData><row r="1">{head}</row><row r="4">{"".join(cells)}</row></sheetData></worksheet>',
+    }
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
+        for name, text in parts.items():
+            z.writestr(name, text)
+    return buf.getvalue()
+
+
+def test_workbooks_of_both_feeds_reach_the_clean_tables(spark, tmp_path):
+    text = lambda t: f'<c t="inlineStr"><is><t>{t}</t></is></c>'
+    sell_in = _single_sheet(
+        ["Calendario[Mês/Ano]", " FATO[P.NF.Operacao]\t", "Produto[Cod. Produto]", "[SumP_NF_ValTotal]", "[SumPeso_Liquido]", "[SumP_NF_Quantidade]", "Produto[P.Produtos.Nome]"],
+        [text("mar 2024"), text("Venda"), "<c><v>100001</v></c>", "<c><v>1234E-2</v></c>", '<c s="2"><v>1.2E-2</v></c>', "<c><v>12.9999999</v></c>", '<c t="e"><v>#N/A</v></c>'],
+    )
+    sell_out = _single_sheet(
+        ["Sell through unidade", "Ano/Mês", "Sell through valor", "Cód Produto (SKU)", "Nome Produto"],
+        ["<c><v>7</v></c>", '<c s="1"><v>45352</v></c>', text("R$ 5,50"), text("9"), text("NA")],
+    )
+    books = [(1, "sell_in", "a", sell_in), (2, "sell_out", "b", sell_out), (3, "sell_out", "c", b"broken, made up for the test")]
+    spark.createDataFrame(books, "workbook_id long, feed string, file_name string, content binary").write.parquet(str(tmp_path / "workbooks.parquet"))
+    found = sorted(tuple(map(str, r)) for r in imports.import_workbooks(spark, str(tmp_path), str(tmp_path / "out")).collect())
+    assert found == [
+        ("1", "4", "sell_in", "2024-03-01", "100001", "None", "12.340000", "12"),
+        ("2", "4", "sell_out", "2024-03-01", "9", "None", "5.500000", "7"),
+    ]
+    assert [r.workbook for r in spark.read.parquet(str(tmp_path / "out/workbook_import/unreadable")).collect()] == [3]
+
+
+def test_delivered_workbooks(spark, mid_dir):
+    assert imports.read_workbooks(spark, mid_dir).where("error is null").count() > 100
+    assert {"sku", "operation", "amount"} <= set(imports.conformed_sell_in(spark, mid_dir).columns)
+    assert "quantity" not in imports.conformed_sell_in(spark, mid_dir).columns
+    names = {r[0] for r in imports.header_inventory(spark, mid_dir).select("normalized").distinct().collect()}
+    assert names <= {*imports.SELL_IN_HEADER_MAP, *imports.SELL_OUT_HEADER_MAP}
