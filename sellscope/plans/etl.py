@@ -343,17 +343,18 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def _funnel(checked: DataFrame, stage_fn, files: DataFrame, feed: str, stages: list[str]) -> DataFrame:
     from sellscope.operators.lineage import flag_superseded
 
-    flagged = flag_superseded(checked.withColumn("stage", stage_fn()), files)
+    code = F.array_position(F.array(*[F.lit(s) for s in stages]), stage_fn())
+    flagged = flag_superseded(checked.select(*LINE_KEY, code.alias("stage")), files)
     per_line = flagged.groupBy(*LINE_KEY).agg(
         F.count(F.lit(1)).alias("copies"),
-        F.first("superseded").alias("superseded"),
-        F.first("stage").alias("stage"),
+        F.max("superseded").alias("superseded"),
+        F.max("stage").alias("stage"),
     )
     counts = [
         F.sum("copies").alias("raw"),
         F.sum(F.when(F.col("superseded"), F.col("copies")).otherwise(0)).alias("superseded"),
         F.sum(F.when(~F.col("superseded"), F.col("copies") - 1).otherwise(0)).alias("repeated"),
-    ] + [F.count(F.when(~F.col("superseded") & (F.col("stage") == s), 1)).alias(s) for s in stages]
+    ] + [F.count(F.when(~F.col("superseded") & (F.col("stage") == i), 1)).alias(s) for i, s in enumerate(stages, start=1)]
     totals = per_line.agg(*counts)
     rows, removed_so_far = [], F.lit(0).cast("bigint")
     for order, name in enumerate(["raw", "superseded", "repeated", *stages], start=1):

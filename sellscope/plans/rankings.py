@@ -60,8 +60,7 @@ def distributor_share(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("amount").alias("amount"), F.sum("units").alias("units")
     )
     g = g.select("distributor", F.col("amount").cast(AMOUNT_TYPE).alias("amount"), F.col("units").cast("bigint").alias("units"))
-    total = F.sum("amount").over(Window.partitionBy())
-    return g.withColumn("share", safe_ratio(F.col("amount"), total))
+    return g.withColumn("share", safe_ratio(F.col("amount"), g.agg(F.sum("amount")).scalar()))
 
 
 def segment_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
