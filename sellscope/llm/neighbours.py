@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sellscope.llm.common import Scratch, read_documents
-from sellscope.llm.vectors import meetings, read_meetings, usable
+from sellscope.llm.vectors import meetings, one_for_each_key, read_meetings, usable
 
 CURVES = 12
 DIMENSIONS = 4
@@ -97,8 +97,9 @@ def _nearest(k: int) -> Callable:
 def nearest(table: DataFrame, is_query: Column, k: int, vector: str = "embedding", key: str = "vec_id") -> DataFrame:
     """The ``k`` rows with the largest inner product found for each query, best first, ties to the smaller key.
 
-    Queries are the rows where ``is_query`` holds; a query isn't its own neighbour, and
-    rows that share a key count once. Returns query_id, rank (from 1), id and score.
+    Queries are the rows where ``is_query`` holds; a query isn't its own neighbour. Of
+    rows that share a key, the one with the largest vector (component by component)
+    counts. Returns query_id, rank (from 1), id and score.
     Null keys, and vectors that are null, empty, zero, of another length than most or
     with null or non-finite components take no part. Every row is on every curve; a
     table too small for several key ranges is searched whole.
@@ -110,7 +111,7 @@ def nearest(table: DataFrame, is_query: Column, k: int, vector: str = "embedding
     sizes = rows.groupBy(F.size("vector").alias("size")).agg(F.count(F.lit(1)).alias("rows"), F.max(squares).alias("most"), F.avg(squares).alias("mean"))
     usual = sizes.orderBy(F.desc("rows"), "size").first()
     size, count, most, mean = usual or (1, 0, 1.0, 1.0)
-    rows = rows.where(F.size("vector") == size)
+    rows = one_for_each_key(rows.where(F.size("vector") == size))
     both = rows.withColumn("asks", F.explode(F.when(F.col("asks"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(False)))))
     shape = f"id long, asks boolean, vector {rows.schema['vector'].dataType.simpleString()}, " + ", ".join(f"k{i} long" for i in range(CURVES))
     placed = scratch.keep(both.mapInArrow(_keys(size, most**0.5, (mean / size) ** 0.5), shape), "curve keys")

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sellscope.llm.common import Scratch, read_documents
-from sellscope.llm.vectors import meetings, read_meetings, usable
+from sellscope.llm.vectors import meetings, one_for_each_key, read_meetings, usable
 
 SCALE = 1024
 DIGIT = 10
@@ -74,12 +74,13 @@ def top_scores(table: DataFrame, is_query: Column, k: int, vector: str = "embedd
     vectors. Queries are the rows where ``is_query`` holds. Returns query_id, rank (from
     1), id and score; all rows, if there are fewer than ``k``. Null keys, and vectors
     that are null, empty, of another length than most, or with null or non-finite
-    components take no part. Rows that share a key are told apart only by score.
+    components take no part. Of rows that share a key, the one with the largest vector
+    (component by component) counts.
     """
     scratch = Scratch(table.sparkSession)
     whole = F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("double"))
-    rows = table.where(usable(vector) & F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), F.coalesce(is_query, F.lit(False)).alias("asks"), whole.alias("vector"), F.lit(0).alias("zone"))
-    rows = scratch.keep(rows, "whole numbers")
+    rows = table.where(usable(vector) & F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), F.coalesce(is_query, F.lit(False)).alias("asks"), whole.alias("vector"))
+    rows = scratch.keep(one_for_each_key(rows).withColumn("zone", F.lit(0)), "whole numbers")
     squares = F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)
     sizes = rows.groupBy(F.size("vector").alias("size")).agg(F.count(F.lit(1)).alias("rows"), F.max(squares).alias("most"))
     usual = sizes.orderBy(F.desc("rows"), "size").first()

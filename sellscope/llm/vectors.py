@@ -20,6 +20,11 @@ def usable(vector: str) -> Column:
     return F.col(vector).isNotNull() & (F.size(vector) > 0) & finite
 
 
+def one_for_each_key(rows: DataFrame) -> DataFrame:
+    """Of rows (id, asks, vector) that share an id, the one with the largest vector, compared component by component."""
+    return rows.groupBy("id").agg(F.max("asks").alias("asks"), F.max("vector").alias("vector"))
+
+
 def _pack(rows: pd.DataFrame) -> pd.DataFrame:
     matrix = np.stack(rows["vector"].to_numpy()).astype(np.float64)
     return pd.DataFrame({"zone": rows["zone"].iloc[:1], "block": rows["block"].iloc[:1], "ids": [rows["id"].to_numpy()], "vectors": [matrix.tobytes()]})

@@ -71,3 +71,13 @@ def test_few_and_no_rows(spark):
         assert search(table.limit(0), F.lit(True), 5).count() == 0
         assert search(table.limit(1), F.lit(True), 5).count() == 0
         assert search(table, F.lit(False), 5).count() == 0
+
+
+def test_rows_that_share_a_key_count_once(spark):
+    rng = np.random.default_rng(6)
+    matrix = rng.normal(size=(60, 4)).round(3)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(matrix)], "vec_id long, embedding array<double>")
+    less = spark.createDataFrame([(i, [-99.0] * 4) for i in (0, 7, 30)], table.schema)
+    for search in (neighbours.nearest, top_scores.top_scores):
+        answers = [sorted(map(tuple, search(t, F.col("vec_id") % 30 == 0, 5).collect())) for t in (table, table.union(table).union(table).union(less))]
+        assert answers[0] == answers[1] and len(answers[0]) == 10
