@@ -40,8 +40,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut out passages of 400 bytes or more that occur more than once. What a cut leaves of a split character goes too."""
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
+    """Cut out passages of 400 bytes or more that occur more than once.
+
+    What a cut leaves of a split character goes too; a text without cuts stays as it is, and a null one is empty.
+    """
+    whole = F.col("kept").cast("string")
+    text = F.when(F.col("spans") == 0, whole).otherwise(F.replace(F.make_valid_utf8(whole), F.lit("�"), F.lit("")))
     new = {"text": text.alias("text"), "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType).alias("n_chars")}
     return passages.remove_repeats(docs).select(*[new[c] if c in new else F.col(f"doc.`{c}`") for c in docs.columns])
 
@@ -49,9 +53,10 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or drop documents so that sources reach their weights. Rows equal in id and text are taken equally often."""
     keyed = _with_key(docs)
-    chosen = mixture.mix(keyed, key="_key").groupBy("key").agg(F.max("copies").cast("int").alias("copies")).where("copies > 0")
-    taken = keyed.join(Scratch(spark).keep(chosen, "copies"), F.col("_key") == F.col("key"))
-    return taken.select(*docs.columns, F.explode(F.array_repeat(F.lit(0), F.col("copies"))).alias("_copy")).select(docs.columns)
+    chosen = mixture.mix(keyed, key="_key").groupBy("key").agg(F.max("copies").cast("int").alias("_copies")).where("_copies > 0")
+    chosen = Scratch(spark).keep(chosen.withColumnRenamed("key", "_chosen"), "copies")
+    taken = keyed.join(chosen, F.col("_key") == F.col("_chosen"))
+    return taken.select(*docs.columns, F.explode(F.array_repeat(F.lit(0), F.col("_copies"))).alias("_copy")).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
