@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 import pandas as pd
@@ -13,7 +14,7 @@ from sellscope.llm.common import Scratch, rank_in_group, read_documents
 WEIGHTS = (1, 2, 3)
 MOST_PASSES = 3
 SEED = 23
-EXACT_BELOW = 1 << 16
+KNAPSACK_WORDS = 1 << 15
 
 
 def shares(sizes: dict, weights: dict, total: float, most: float = MOST_PASSES) -> dict:
@@ -29,40 +30,57 @@ def shares(sizes: dict, weights: dict, total: float, most: float = MOST_PASSES)
     return dict.fromkeys(sizes, 0.0) | targets
 
 
+def _fill(spare: dict[int, int], room: int) -> dict[int, int]:
+    """Documents of the lengths in ``spare`` whose sum is the largest that ``room`` holds.
+
+    Bit s of a table says that the lengths so far can sum to s. The table before each
+    length that added sums is kept, to walk back from the largest sum.
+    """
+    reached, tables, mask = 1, [], (1 << room + 1) - 1
+    for n in sorted(n for n in spare if n <= room):
+        if reached >> room & 1:
+            break
+        if not (reached << n & mask) & ~reached:
+            continue
+        tables.append((n, reached.to_bytes(room // 8 + 1, "little")))
+        left, step = min(spare[n], room // n), 1
+        while left:
+            step = min(step, left)
+            reached |= reached << n * step & mask
+            left, step = left - step, 2 * step
+    at, chosen = reached.bit_length() - 1, {}
+    for n, before in reversed(tables):
+        while not before[at >> 3] >> (at & 7) & 1:
+            chosen[n] = chosen.get(n, 0) + 1
+            at -= n
+    return chosen
+
+
 def fit_budget(counts: dict[int, int], budget: int) -> dict[int, int]:
-    """How many documents of each length to take so that their lengths sum to ``budget``, or as near below as can be found.
+    """How many documents of each length to take so that their lengths sum to ``budget``, or to the largest sum below it.
 
     Every length first gives its proportional share, then the longest that fit are
-    added until little is missing. That remainder is a bounded knapsack: dynamic
-    programming finds which sums the lengths left over can reach.
+    added until little is missing, and a bounded knapsack fills that remainder. If
+    the budget is not met, more and more of it is left to the knapsack, at last all,
+    so that no early choice stands in the way of the best sum.
     """
     total = sum(n * c for n, c in counts.items())
     if budget >= total:
         return dict(counts)
-    taken = {n: c * budget // total for n, c in counts.items()}
-    missing = budget - sum(n * k for n, k in taken.items())
-    for n in sorted(counts, reverse=True):
-        more = min(counts[n] - taken[n], max(0, missing - EXACT_BELOW // 2) // n)
-        taken[n] += more
-        missing -= more * n
-    limit = min(missing, EXACT_BELOW)
-    reached, last, mask = 1, {}, (1 << limit + 1) - 1
-    for n in sorted(counts):
-        new, left = reached, counts[n] - taken[n]
-        while new and left and n <= limit and not reached >> limit & 1:
-            new = (new << n) & mask & ~reached
-            reached |= new
-            left -= 1
-            bits = new
-            while bits:
-                top = bits.bit_length() - 1
-                last[top] = n
-                bits ^= 1 << top
-    at = reached.bit_length() - 1
-    while at:
-        taken[last[at]] += 1
-        at -= last[at]
-    return taken
+    unit = math.gcd(*[n for n in counts if n <= budget]) or 1
+    goal, free = budget // unit * unit, 0
+    while True:
+        taken = {n: c * max(0, goal - free) // total for n, c in counts.items()}
+        missing = goal - sum(n * k for n, k in taken.items())
+        for n in sorted(counts, reverse=True):
+            more = min(counts[n] - taken[n], max(0, missing - max(free, KNAPSACK_WORDS)) // n)
+            taken[n] += more
+            missing -= more * n
+        chosen = _fill({n // unit: c - taken[n] for n, c in counts.items() if taken[n] < c and n <= missing}, missing // unit)
+        taken = {n: k + (chosen.get(n // unit, 0) if n <= missing else 0) for n, k in taken.items()}
+        if free >= goal or sum(n * k for n, k in taken.items()) == goal:
+            return taken
+        free = max(2 * KNAPSACK_WORDS, 16 * free)
 
 
 def _plan(targets: dict) -> Callable:

@@ -24,11 +24,22 @@ def test_budget_is_met_as_brute_force_meets_it():
         budget = rng.randint(0, total)
         taken = mixture.fit_budget(counts, budget)
         assert all(0 <= taken[n] <= counts[n] for n in counts)
-        base = {n: c * budget // total for n, c in counts.items()}
-        sums = {sum(n * k for n, k in zip(counts, ks)) for ks in product(*[range(base[n], c + 1) for n, c in counts.items()])}
+        sums = {sum(n * k for n, k in zip(counts, ks)) for ks in product(*[range(c + 1) for c in counts.values()])}
         assert sum(n * k for n, k in taken.items()) == max(s for s in sums if s <= budget)
 
 
+@pytest.mark.parametrize(("counts", "budget", "best"), [
+    ({1_000_000: 1, 500: 100}, 1_020_000, 1_020_000),
+    ({1000: 1, 5: 10}, 1020, 1020),
+    ({1_000_000: 1, 600_000: 2, 7: 3}, 1_200_010, 1_200_007),
+    ({3_000_001: 2, 2_000_000: 40, 10: 500}, 50_000_003, 50_000_002),
+])
+def test_long_documents_are_taken_where_the_budget_needs_them(counts, budget, best):
+    taken = mixture.fit_budget(counts, budget)
+    assert all(0 <= taken[n] <= counts[n] for n in counts)
+    assert sum(n * k for n, k in taken.items()) == best
+
+
 def test_large_budget_is_met_exactly():
     counts = {n: 1000 for n in range(5, 3000, 7)}
     taken = mixture.fit_budget(counts, 123_456_789)
