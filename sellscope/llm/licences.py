@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import re
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sellscope.llm.common import Scratch
 
 LEAST_COSINE = 0.5
+# Whole licences share their legal wording: others reach 0.8, most copies of the same one 0.86 and more.
+LEAST_COSINE_WHOLE = 0.85
+# Templates of more terms are whole licences, not notices.
+NOTICE_TERMS = 80
 
 # Usual wording of licence notices, by SPDX identifier.
 TEMPLATES = [
@@ -32,6 +39,15 @@ LICENCE_FILE = r"(?i)^(licen[sc]e|copying|notice)(\..*)?$"
 TERM = r"[a-z0-9]+(?:\.[0-9]+)*"
 
 
+def whole_licences() -> list[tuple[str, str]]:
+    """Complete licence texts, by SPDX identifier."""
+    folder = resources.files("sellscope.llm") / "licence_texts"
+    texts = {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in folder.iterdir() if f.name.endswith(".txt")}
+    # The Affero licence is the GPL under its own name, with one more section.
+    texts["AGPL-3.0"] = re.sub(r"(?i)\bGNU(\s+)General(?=\s+Public\s+License)", r"GNU\1Affero General", texts["GPL-3.0"])
+    return sorted(texts.items())
+
+
 def notice(text: Column) -> Column:
     """Lines of a text that speak of a licence."""
     return F.array_join(F.filter(F.split(text, "\n"), lambda line: line.rlike(NOTICE_WORD)), "\n")
@@ -45,9 +61,10 @@ def scan(files: DataFrame, templates: DataFrame | None = None, text: str = "text
     """Find every file's licence.
 
     Lines of a text that speak of a licence are its notice; a licence file (LICENSE,
-    COPYING, NOTICE) is one as a whole. Notices and ``templates`` (licence, text) are
-    sparse TF-IDF vectors; a file has the licence of the template with the largest
-    cosine, if that is ``least`` or more. Other files inherit from the nearest directory
+    COPYING, NOTICE) is one as a whole. Notices and ``templates`` (licence, text; usual
+    notices and whole licences if not given) are sparse TF-IDF vectors; a file has the
+    licence of the template with the largest cosine, if that is ``least`` or more, and
+    ``LEAST_COSINE_WHOLE`` or more for a template that is a whole licence. Other files inherit from the nearest directory
     at or above theirs whose licence file has one.
 
     Returns ``key``, ``path``, ``licence``, ``score`` (the cosine) and ``found_in``: the file's
@@ -56,7 +73,7 @@ def scan(files: DataFrame, templates: DataFrame | None = None, text: str = "text
     Repeated rows each get the same answer.
     """
     scratch = Scratch(files.sparkSession)
-    templates = templates or files.sparkSession.createDataFrame(TEMPLATES, "licence string, text string")
+    templates = templates or files.sparkSession.createDataFrame(TEMPLATES + whole_licences(), "licence string, text string")
     place = F.coalesce(F.col(path), F.lit(""))
     is_licence = F.element_at(F.split(place, "/"), -1).rlike(LICENCE_FILE)
     notices = files.select(
@@ -69,6 +86,7 @@ def scan(files: DataFrame, templates: DataFrame | None = None, text: str = "text
     notices = scratch.keep(notices, "notices").withColumn("row", F.struct("key", "path"))
 
     wording = templates.select("licence", F.monotonically_increasing_id().alias("template"), _terms(F.col("text")).alias("terms"))
+    wording = wording.withColumn("least", F.when(F.size("terms") > NOTICE_TERMS, F.greatest(F.lit(least), F.lit(LEAST_COSINE_WHOLE))).otherwise(F.lit(least)))
     wording = scratch.keep(wording, "templates")
     total = wording.count()
     rarity = wording.select(F.explode(F.array_distinct("terms")).alias("known")).groupBy("known").agg((F.log((total + 1) / (F.count(F.lit(1)) + 1)) + 1).alias("rarity"))
@@ -81,9 +99,9 @@ def scan(files: DataFrame, templates: DataFrame | None = None, text: str = "text
         length = F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(Window.partitionBy(*by)))
         return weights.select(*by, "term", (F.col("weight") / length).alias("weight"))
 
-    model = scratch.keep(weighed(wording, "licence", "template").withColumnsRenamed({"term": "t", "weight": "w"}), "template terms")
-    near = weighed(notices, "row").join(model, F.col("term") == F.col("t")).groupBy("row", "licence", "template").agg(F.round(F.sum(F.col("weight") * F.col("w")), 9).alias("score"))
-    own = near.where(F.col("score") >= least).groupBy(F.col("row").alias("r")).agg(F.max(F.struct("score", "licence")).alias("own"))
+    model = scratch.keep(weighed(wording, "licence", "template", "least").withColumnsRenamed({"term": "t", "weight": "w"}), "template terms")
+    near = weighed(notices, "row").join(model, F.col("term") == F.col("t")).groupBy("row", "licence", "template", "least").agg(F.round(F.sum(F.col("weight") * F.col("w")), 9).alias("score"))
+    own = near.where(F.col("score") >= F.col("least")).groupBy(F.col("row").alias("r")).agg(F.max(F.struct("score", "licence")).alias("own"))
     own = scratch.keep(own, "own licences")
 
     named = notices.where("is_licence").join(own, notices.row == own.r).groupBy(F.col("folder").alias("above")).agg(F.max("own").alias("given"))

@@ -31,3 +31,29 @@ def test_notices_and_inheritance(spark):
 def test_a_licence_at_the_root_reaches_all(spark):
     table = spark.createDataFrame([(1, "LICENSE", "Released under the MIT License."), (2, "x/y/z", "text"), (3, "w", None)], "doc_id long, path string, text string")
     assert {(r["key"], r["licence"], r["found_in"]) for r in licences.scan(table).collect()} == {(1, "MIT", "LICENSE"), (2, "MIT", ""), (3, "MIT", "")}
+
+
+MIT = """The MIT License (MIT)
+
+Copyright (c) 2019-2021 Some Person and the other authors
+
+Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
+"""
+# Made up for the test: legal wording of no known licence.
+OWN_RULES = """Licence of the Example Tool. You may use the software and its documentation inside your company. You may not copy, modify, sell or distribute the software to any other person without the written permission of the owner. The software is provided as is, without warranty of any kind, and in no event shall the owner be liable for any damages arising from the use of the software. This licence ends when you break any of its conditions."""
+
+
+def test_complete_licence_files_pass_their_licence_on(spark):
+    whole = dict(licences.whole_licences())
+    texts = {"MIT": MIT, **{name: f"Copyright 2020 Some Person\n\n{text}" for name, text in whole.items() if name != "MIT"}}
+    texts["Apache-2.0"] = whole["Apache-2.0"].split("APPENDIX")[0]
+    rows = [(f"{name} {part}", f"{name}/{part}", text if part == "LICENSE" else "x = 1") for name, text in [*texts.items(), ("own", OWN_RULES)] for part in ("LICENSE", "src/a.py")]
+    found = {r["key"]: (r["licence"], r["found_in"]) for r in licences.scan(spark.createDataFrame(rows, "doc_id string, path string, text string")).collect()}
+    assert {"MIT", "Apache-2.0", "GPL-2.0", "GPL-3.0", "MPL-2.0", "BSD-3-Clause"} <= set(texts)
+    for name in texts:
+        assert found[f"{name} LICENSE"] == (name, f"{name}/LICENSE") and found[f"{name} src/a.py"] == (name, name)
+    assert found["own LICENSE"] == found["own src/a.py"] == (None, None)
