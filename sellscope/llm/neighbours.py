@@ -119,7 +119,9 @@ def nearest(table: DataFrame, is_query: Column, k: int, vector: str = "embedding
     ranges = max(1, min(RANGES, count // LEAST_IN_RANGE))
     names = [f"k{i}" for i in range(CURVES)] if ranges > 1 else ["k0"]
     cuts = placed.where("not asks").approxQuantile(names, [i / ranges for i in range(1, ranges)], 0.002) if ranges > 1 else [[]]
-    below = lambda name, own: F.size(F.filter(F.lit([int(c) for c in own]).cast("array<long>"), lambda cut: cut < F.col(name)))
+    # A vector with many copies is cut at more than once; empty ranges would part it from its neighbours.
+    cuts = [sorted({int(c) for c in own}) for own in cuts]
+    below = lambda name, own: F.size(F.filter(F.lit(own).cast("array<long>"), lambda cut: cut < F.col(name)))
     at = [below(n, own) + i * (ranges + 2) + 1 for i, (n, own) in enumerate(zip(names, cuts))]
     zone = lambda zones: F.explode(F.array(*zones).cast("array<int>")).alias("zone")
     held = placed.where("not asks").select("id", "vector", zone(at))

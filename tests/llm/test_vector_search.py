@@ -81,3 +81,15 @@ def test_rows_that_share_a_key_count_once(spark):
     for search in (neighbours.nearest, top_scores.top_scores):
         answers = [sorted(map(tuple, search(t, F.col("vec_id") % 30 == 0, 5).collect())) for t in (table, table.union(table).union(table).union(less))]
         assert answers[0] == answers[1] and len(answers[0]) == 10
+
+
+def test_queries_beside_a_large_group_of_equal_vectors_meet_it(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LEAST_IN_RANGE", 100)
+    monkeypatch.setattr(neighbours, "CURVES", 2)
+    rng = np.random.default_rng(8)
+    group = np.array([0.5, -0.5, 0.5, 0.5])
+    matrix = np.concatenate([np.tile(group, (1200, 1)), rng.normal(size=(720, 4)), group + rng.normal(size=(80, 4)) * 0.02])
+    matrix /= np.linalg.norm(matrix, axis=1)[:, None]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(matrix)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest(table, F.col("vec_id") >= 1920, 100).where("id < 1200").select("query_id").distinct().count()
+    assert found == 80
