@@ -24,7 +24,6 @@ from sellscope.llm.common import Scratch, read_documents
 from sellscope.llm.words import distinct_words, parts, sums_by_text
 
 UNKNOWN = "und"
-LONGEST_PIECE = 6
 LONGEST_WORD = 24
 TRAINING_TEXTS = 1000
 ROUNDS = 3
@@ -39,17 +38,17 @@ def letters(texts: pa.Array) -> pa.Array:
 
 
 def vocabulary(path: str) -> list[str]:
-    """Lower-case letter pieces of a sentencepiece vocabulary file, up to ``LONGEST_PIECE`` letters."""
+    """Lower-case letter pieces of a sentencepiece vocabulary file."""
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     pieces = {model.id_to_piece(i).replace("▁", "").lower() for i in range(model.get_piece_size())}
-    return sorted(p for p in pieces if p.isalpha() and len(p) <= LONGEST_PIECE)
+    return sorted(p for p in pieces if p.isalpha())
 
 
 class Segmenter:
     """Finds the vocabulary's pieces in many words at once."""
 
     def __init__(self, pieces: list[str]):
-        self.size = len(pieces)
+        self.size, self.longest = len(pieces), max(map(len, pieces))
         keys = np.array([self._key(np.array([[ord(c) for c in p]], np.uint64))[0] for p in pieces], np.uint64)
         order = np.argsort(keys)
         self.keys, self.ids = keys[order], order
@@ -76,12 +75,13 @@ class Segmenter:
         return found
 
     def by_length(self, words: pa.Array) -> Iterator[tuple[np.ndarray, dict[tuple[int, int], np.ndarray]]]:
-        """For words of one length at a time: their places, and the piece at every (start, end)."""
+        """For words of one length at a time: their places, and the pieces at each (start, end) where any word has one."""
         lengths = pc.utf8_length(words).to_numpy(zero_copy_only=False)
         for n in np.unique(lengths[lengths > 0]).tolist():
             rows = np.flatnonzero(lengths == n)
             codes = np.frombuffer("".join(words.take(pa.array(rows)).to_pylist()).encode("utf-32-le"), np.uint32).reshape(-1, n).astype(np.uint64)
-            yield rows, {(i, j): self.find(codes[:, i:j]) for j in range(1, n + 1) for i in range(max(0, j - LONGEST_PIECE), j)}
+            spans = {(i, j): self.find(codes[:, i:j]) for j in range(1, n + 1) for i in range(max(0, j - self.longest), j)}
+            yield rows, {(i, j): piece for (i, j), piece in spans.items() if j - i == 1 or (piece < self.size).any()}
 
 
 def forward(spans: dict[tuple[int, int], np.ndarray], chances: np.ndarray) -> list[np.ndarray]:
@@ -94,7 +94,7 @@ def forward(spans: dict[tuple[int, int], np.ndarray], chances: np.ndarray) -> li
     reached = [np.ones((rows, chances.shape[1]))]
     for j in range(1, length + 1):
         total = np.zeros((rows, chances.shape[1]))
-        for i in range(max(0, j - LONGEST_PIECE), j):
+        for i in (i for i in range(j) if (i, j) in spans):
             piece = spans[i, j]
             weight = chances[piece] if j - i == 1 else np.where((piece < len(chances) - 1)[:, None], chances[piece], 0)
             total += reached[i] * weight
@@ -114,7 +114,7 @@ def fit(segmenter: Segmenter, words: pa.Array, counts: np.ndarray) -> np.ndarray
             behind = [np.ones(len(rows))]
             for i in range(length - 1, -1, -1):
                 total = np.zeros(len(rows))
-                for j in range(i + 1, min(length, i + LONGEST_PIECE) + 1):
+                for j in (j for j in range(i + 1, length + 1) if (i, j) in spans):
                     piece = spans[i, j]
                     known = (piece < segmenter.size) | (j - i == 1)
                     share = np.where(known, chances[piece, 0], 0) * behind[length - j]

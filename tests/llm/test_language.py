@@ -12,7 +12,7 @@ from sellscope.llm.common import read_documents
 
 
 def test_forward_sums_all_segmentations():
-    pieces = ["a", "b", "ab", "ba", "aba", "bb"]
+    pieces = ["a", "b", "ab", "ba", "aba", "abababab"]
     segmenter = language.Segmenter(pieces)
     chances = np.vstack([np.linspace(0.05, 0.3, 12).reshape(6, 2), [[1e-3, 1e-3]]])
 
@@ -22,7 +22,7 @@ def test_forward_sums_all_segmentations():
         known = sum(chances[i, column] * total(word[len(p) :], column) for i, p in enumerate(pieces) if word.startswith(p))
         return known + (0 if word[0] in "ab" else 1e-3 * total(word[1:], column))
 
-    words = ["ababbba", "a", "xaé", "bbbbbbb", "abaaba"]
+    words = ["ababbba", "a", "xaé", "bbbbbbb", "abaaba", "babababababb"]
     for rows, spans in segmenter.by_length(pa.array(words)):
         for r, values in zip(rows, language.forward(spans, chances)[-1]):
             assert all(math.isclose(v, total(words[r], c)) for c, v in enumerate(values))
@@ -44,6 +44,7 @@ def test_odd_texts(spark):
     assert {r[0] for r in language.identify(docs, F.lit(False)).select("language").collect()} == {"und"}
 
 
-def test_vocabulary_holds_letters_only():
+def test_vocabulary_holds_letter_pieces_of_every_length():
     pieces = language.vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    assert len(pieces) > 10_000 and all(p.isalpha() and len(p) <= language.LONGEST_PIECE for p in pieces)
+    assert len(pieces) > 10_000 and all(p.isalpha() for p in pieces)
+    assert max(map(len, pieces)) == 16
