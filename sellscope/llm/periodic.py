@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sellscope.llm.words import parts
+from sellscope.llm.words import parts, split_words
 from sellscope.session import ship_package
 
 SHORTEST = 12
@@ -101,22 +101,11 @@ def find_runs(words: np.ndarray, text: np.ndarray, shortest: int = SHORTEST) ->
     return start[order], length[order], period[order]
 
 
-def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Words of all texts, and how many each text has."""
-    split = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.fill_null(texts, "")))
-    flat, counts = split.flatten(), pc.list_value_length(split).to_numpy(zero_copy_only=False).astype(np.int64)
-    blank = pc.equal(flat, "")
-    if pc.any(blank).as_py():
-        counts = np.where(pc.list_element(split, 0).to_numpy(zero_copy_only=False) == "", 0, counts)
-        flat = flat.filter(pc.invert(blank))
-    return flat, counts
-
-
 def _collapse(shortest: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in parts(batch, "text", PART_BYTES):
-                flat, counts = _split(part.column("text"))
+                flat, counts = split_words(part.column("text"))
                 ends = np.cumsum(counts)
                 owner = np.repeat(np.arange(len(counts)), counts)
                 start, length, period = find_runs(pc.dictionary_encode(flat).indices.to_numpy(zero_copy_only=False), owner, shortest)

@@ -21,6 +21,17 @@ def parts(batch: pa.RecordBatch, column: str, size: int = PART_BYTES) -> Iterato
             yield batch.slice(a, b - a)
 
 
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Words of all texts, split at ASCII white space, and how many each text has. A null text has none."""
+    split = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.fill_null(texts, "")))
+    flat, counts = split.flatten(), pc.list_value_length(split).to_numpy(zero_copy_only=False).astype(np.int64)
+    blank = pc.equal(flat, "")
+    if pc.any(blank).as_py():
+        counts = np.where(pc.list_element(split, 0).to_numpy(zero_copy_only=False) == "", 0, counts)
+        flat = flat.filter(pc.invert(blank))
+    return flat, counts
+
+
 def distinct_words(texts: pa.Array, separator: str = " ") -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Split texts (no nulls) at a separator: distinct words, each word's place among them, and each text's first word."""
     split = pc.split_pattern(texts, separator)
