@@ -24,7 +24,8 @@ from sellscope.llm.common import Scratch, read_documents
 from sellscope.llm.packing import WORDS, read_ranks
 from sellscope.llm.words import parts
 
-PART_BYTES = 4 << 20
+PART_BYTES = 1 << 19
+PART_TOKENS = 1 << 20
 _LISTS = ["a_ids", "b_ids", "a_sizes", "b_sizes"]
 
 
@@ -97,6 +98,11 @@ def _align(bytes_file: str, pieces_file: str) -> Callable:
     return run
 
 
+def _few_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that stay small however many tokens they hold."""
+    return (part for batch in batches for part in parts(batch, "a_ids", PART_TOKENS))
+
+
 def _pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """Links of a batch, each as A's id times 2^32 plus B's id, and how many each row has."""
     a, b, a_sizes, b_sizes = (batch.column(n).flatten().to_numpy().astype(np.int64) for n in _LISTS)
@@ -104,7 +110,7 @@ def _pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _few_tokens(batches):
         pair, count = np.unique(_pairs(batch)[0], return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(count)], names=["pair", "links"])
 
@@ -112,7 +118,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _weigh(table: tuple[np.ndarray, np.ndarray, np.ndarray]) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, links, best = table
-        for batch in batches:
+        for batch in _few_tokens(batches):
             found, counts = _pairs(batch)
             row, at = np.repeat(np.arange(len(batch)), counts), np.searchsorted(pairs, found)
             sums = [np.zeros(len(batch), np.int64) for _ in range(2)]
@@ -157,7 +163,7 @@ def _write_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         offsets = np.concatenate([[0], np.cumsum(batch.column(sizes).flatten().to_numpy())])
         return pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), batch.column(ids).flatten().cast(pa.string())), ",")
 
-    for batch in batches:
+    for batch in _few_tokens(batches):
         groups = pc.binary_join_element_wise(joined(batch, "a_ids", "a_sizes"), joined(batch, "b_ids", "b_sizes"), "|")
         offsets = np.concatenate([[0], np.cumsum(pc.list_value_length(batch.column("a_sizes")).to_numpy())])
         lengths = [pc.list_value_length(batch.column(n)).cast(pa.int64()) for n in ("a_ids", "b_ids", "a_sizes")]

@@ -12,8 +12,9 @@ PART_BYTES = 16 << 20
 
 
 def parts(batch: pa.RecordBatch, column: str, size: int = PART_BYTES) -> Iterator[pa.RecordBatch]:
-    """Slices of a batch with about ``size`` bytes of text each; a longer text stays whole."""
-    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    """Slices of a batch with about ``size`` bytes of text, or items of lists, each; a longer one stays whole."""
+    length = pc.list_value_length if pa.types.is_list(batch.schema.field(column).type) else pc.binary_length
+    sizes = pc.fill_null(length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
     part = np.cumsum(sizes) // size
     bounds = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1).tolist(), len(part)]
     for a, b in zip(bounds, bounds[1:]):
