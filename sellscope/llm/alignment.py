@@ -25,8 +25,7 @@ from sellscope.llm.packing import WORDS, read_ranks
 from sellscope.llm.words import parts
 
 PART_BYTES = 1 << 19
-PART_TOKENS = 1 << 20
-_LISTS = ["a_ids", "b_ids", "a_sizes", "b_sizes"]
+_STORED = "a binary, b binary, a_last binary, b_last binary"
 
 
 def common_ends(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -65,8 +64,27 @@ def _tokens(ids: list[np.ndarray], lengths: np.ndarray) -> tuple[np.ndarray, np.
     return joined, np.cumsum(lengths[joined]), np.array([len(i) for i in ids], np.int64)
 
 
-def _lists(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), pa.array(values, pa.int32()))
+def _binary(values: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """Each text's share of ``values`` as plain bytes, a fraction of what a list of numbers takes."""
+    offsets = np.concatenate([[0], np.cumsum(counts)]) * values.itemsize
+    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(values)])
+
+
+def _flags(last: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """One bit for each token: whether it ends a group. Every text starts a new byte."""
+    sizes = -(-counts // 8)
+    bits = np.zeros(8 * sizes.sum(), np.uint8)
+    bits[np.flatnonzero(last) + np.repeat(8 * (np.cumsum(sizes) - sizes) - np.cumsum(counts) + counts, counts)[last]] = 1
+    return _binary(np.packbits(bits), sizes)
+
+
+def _read(batch: pa.RecordBatch, side: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All texts' ids of one side, the places of those that end a group, and how many ids each text has."""
+    ids, flags = (np.frombuffer(b"".join(batch.column(n).to_pylist()), t) for n, t in ((side, np.uint32), (f"{side}_last", np.uint8)))
+    counts = pc.binary_length(batch.column(side)).to_numpy().astype(np.int64) // 4
+    sizes = -(-counts // 8)
+    at = np.arange(len(ids)) + np.repeat(8 * (np.cumsum(sizes) - sizes) - np.cumsum(counts) + counts, counts)
+    return ids, np.flatnonzero(np.unpackbits(flags)[at]), counts
 
 
 def _align(bytes_file: str, pieces_file: str) -> Callable:
@@ -88,43 +106,47 @@ def _align(bytes_file: str, pieces_file: str) -> Callable:
                     ids[0].append(np.array(a, np.int64))
                     ids[1].append(np.array(b, np.int64))
                 (a, a_ends, a_counts), (b, b_ends, b_counts) = (_tokens(i, n) for i, n in zip(ids, lengths))
-                a_last = np.flatnonzero(common_ends(a_ends, b_ends))
-                b_last = np.searchsorted(b_ends, a_ends[a_last])
-                groups = np.bincount(np.repeat(np.arange(len(part)), a_counts)[a_last], minlength=len(part))
-                sizes = np.diff(a_last, prepend=-1), np.diff(b_last, prepend=-1)
-                lists = [_lists(a, a_counts), _lists(b, b_counts), _lists(sizes[0], groups), _lists(sizes[1], groups)]
-                yield pa.RecordBatch.from_arrays([part.column("key"), *lists], names=["key", *_LISTS])
+                a_last = common_ends(a_ends, b_ends)
+                b_last = np.zeros(len(b), bool)
+                b_last[np.searchsorted(b_ends, a_ends[a_last])] = True
+                stored = [_binary(a.astype(np.uint32), a_counts), _binary(b.astype(np.uint32), b_counts), _flags(a_last, a_counts), _flags(b_last, b_counts)]
+                yield pa.RecordBatch.from_arrays([part.column("key"), *stored], names=["key", "a", "b", "a_last", "b_last"])
 
     return run
 
 
-def _few_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches that stay small however many tokens they hold."""
-    return (part for batch in batches for part in parts(batch, "a_ids", PART_TOKENS))
+def _pairs(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Linked ids as one number: A's id times 2^32 plus B's id."""
+    return (a.astype(np.int64) << 32) + b
 
 
-def _pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """Links of a batch, each as A's id times 2^32 plus B's id, and how many each row has."""
-    a, b, a_sizes, b_sizes = (batch.column(n).flatten().to_numpy().astype(np.int64) for n in _LISTS)
-    return (a[np.cumsum(a_sizes) - 1] << 32) + b[np.cumsum(b_sizes) - 1], pc.list_value_length(batch.column("a_sizes")).to_numpy()
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in parts(batch, "a", PART_BYTES):
+            (a, a_last, _), (b, b_last, _) = _read(part, "a"), _read(part, "b")
+            pair, count = np.unique(_pairs(a[a_last], b[b_last]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(count)], names=["pair", "links"])
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in _few_tokens(batches):
-        pair, count = np.unique(_pairs(batch)[0], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(count)], names=["pair", "links"])
+def _joined(items: pa.Array, last: np.ndarray, separator: str) -> pa.Array:
+    """Strings joined up to each of the places ``last``."""
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(np.append(0, last + 1), pa.int32()), items), separator)
 
 
 def _weigh(table: tuple[np.ndarray, np.ndarray, np.ndarray]) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, links, best = table
-        for batch in _few_tokens(batches):
-            found, counts = _pairs(batch)
-            row, at = np.repeat(np.arange(len(batch)), counts), np.searchsorted(pairs, found)
-            sums = [np.zeros(len(batch), np.int64) for _ in range(2)]
-            for total, values in zip(sums, (best, links)):
-                np.add.at(total, row, values[at])
-            yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, sums)], names=[*batch.schema.names, "best", "weight"])
+        for batch in batches:
+            for part in parts(batch, "a", PART_BYTES):
+                (a, a_last, a_counts), (b, b_last, b_counts) = _read(part, "a"), _read(part, "b")
+                row, at = np.repeat(np.arange(len(part)), a_counts)[a_last], np.searchsorted(pairs, _pairs(a[a_last], b[b_last]))
+                groups, sums = np.bincount(row, minlength=len(part)), np.zeros((2, len(part)), np.int64)
+                np.add.at(sums[0], row, best[at])
+                np.add.at(sums[1], row, links[at])
+                sides = [_joined(pa.array(ids).cast(pa.string()), last, ",") for ids, last in ((a, a_last), (b, b_last))]
+                text = _joined(pc.binary_join_element_wise(*sides, "|"), np.cumsum(groups) - 1, ";")
+                columns = [part.column("key"), *map(pa.array, (a_counts, b_counts, groups, *sums)), text]
+                yield pa.RecordBatch.from_arrays(columns, names=["key", "a", "b", "groups", "best", "weight", "alignment"])
 
     return run
 
@@ -132,12 +154,13 @@ def _weigh(table: tuple[np.ndarray, np.ndarray, np.ndarray]) -> Callable:
 def align_tokens(docs: DataFrame, text: str = "text", key: str = "doc_id", bytes_file: str | None = None, pieces_file: str | None = None) -> DataFrame:
     """Align the tokens of a byte-level BPE (A) and a sentence-piece model (B) on every whole text.
 
-    Returns for each row of ``docs``: ``key``; ``a_ids`` and ``b_ids``, its tokens; ``a_sizes``
-    and ``b_sizes``, how many of them each group has; ``best``, the links whose ids are linked
-    more often than any other of that B id; ``weight``, the sum over links of how often their
-    ids are linked in all texts. Both tokenizers read the text behind a space, and special
-    tokens' names are plain text. A text that is null or empty, or that B doesn't spell byte for
-    byte, has no tokens.
+    Returns for each row of ``docs``: ``key``; ``a``, ``b`` and ``groups``, the numbers of its
+    tokens and groups; ``best``, the links whose ids are linked more often than any other of that
+    B id; ``weight``, the sum over links of how often their ids are linked in all texts; and
+    ``alignment``, its groups as text, such as ``12,7|30;5|6,8``: ids joined by commas, A before
+    B, groups by semicolons. Both tokenizers read the text behind a space, and special tokens'
+    names are plain text. A text that is null or empty, or that B doesn't spell byte for byte,
+    has no tokens.
 
     Linked tokens end alike, so one is the other's tail: there are fewer pairs than the
     vocabularies have bytes, and their counts fit every task whatever the size of the corpus.
@@ -145,38 +168,20 @@ def align_tokens(docs: DataFrame, text: str = "text", key: str = "doc_id", bytes
     scratch, folder = Scratch(docs.sparkSession), os.environ.get("TOKENIZER_DIR", "")
     files = bytes_file or os.path.join(folder, "byte_bpe_50k.tiktoken"), pieces_file or os.path.join(folder, "piece_bpe_32k.model")
     rows = docs.select(F.col(key).alias("key"), F.col(text).cast("binary").alias("data"))
-    shape = T.StructType([rows.schema["key"], *T.StructType.fromDDL(", ".join(f"{n} array<int>" for n in _LISTS))])
-    aligned = scratch.keep(rows.mapInArrow(_align(*files), shape), "aligned")
-    counted = aligned.select(*_LISTS).mapInArrow(_count, "pair long, links long").groupBy("pair").agg(F.sum("links").alias("links"))
+    aligned = scratch.keep(rows.mapInArrow(_align(*files), T.StructType([rows.schema["key"], *T.StructType.fromDDL(_STORED)])), "aligned")
+    counted = aligned.drop("key").mapInArrow(_count, "pair long, links long").groupBy("pair").agg(F.sum("links").alias("links"))
     table = counted.toArrow().sort_by("pair")
     pairs, links = table["pair"].to_numpy(), table["links"].to_numpy()
     most = np.zeros(int((pairs & 0xFFFFFFFF).max(initial=0)) + 1, np.int64)
     np.maximum.at(most, pairs & 0xFFFFFFFF, links)
     best = (links == most[pairs & 0xFFFFFFFF]).astype(np.int64)
-    return aligned.mapInArrow(_weigh((pairs, links, best)), T.StructType([*shape, *T.StructType.fromDDL("best long, weight long")]))
-
-
-def _write_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each row's groups as text: ids joined by commas, A and B by ``|``, groups by ``;``."""
-
-    def joined(batch: pa.RecordBatch, ids: str, sizes: str) -> pa.Array:
-        offsets = np.concatenate([[0], np.cumsum(batch.column(sizes).flatten().to_numpy())])
-        return pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), batch.column(ids).flatten().cast(pa.string())), ",")
-
-    for batch in _few_tokens(batches):
-        groups = pc.binary_join_element_wise(joined(batch, "a_ids", "a_sizes"), joined(batch, "b_ids", "b_sizes"), "|")
-        offsets = np.concatenate([[0], np.cumsum(pc.list_value_length(batch.column("a_sizes")).to_numpy())])
-        lengths = [pc.list_value_length(batch.column(n)).cast(pa.int64()) for n in ("a_ids", "b_ids", "a_sizes")]
-        text = pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), groups), ";")
-        yield pa.RecordBatch.from_arrays([batch.column("key"), *lengths, batch.column("best"), batch.column("weight"), text], names=["key", "a", "b", "groups", "best", "weight", "text"])
+    shape = T.StructType.fromDDL("a long, b long, groups long, best long, weight long, alignment string")
+    return aligned.mapInArrow(_weigh((pairs, links, best)), T.StructType([rows.schema["key"], *shape]))
 
 
 def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numbers of tokens, groups and links of every document, with a digest of its groups."""
-    aligned = align_tokens(read_documents(spark, data_dir))
-    shape = T.StructType([aligned.schema["key"], *T.StructType.fromDDL("a long, b long, groups long, best long, weight long, text string")])
-    found = aligned.mapInArrow(_write_groups, shape)
-    return found.select(
+    return align_tokens(read_documents(spark, data_dir)).select(
         F.col("key").alias("doc_id"),
         F.col("a").alias("n_a"),
         F.col("b").alias("n_b"),
@@ -184,5 +189,5 @@ def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("groups").alias("n_links"),
         F.col("best").alias("n_best"),
         F.col("weight").alias("count_sum"),
-        F.when(F.col("a") == 0, F.lit("")).otherwise(F.sha2(F.col("text").cast("binary"), 256)).alias("groups_sha256"),
+        F.when(F.col("a") == 0, F.lit("")).otherwise(F.sha2(F.col("alignment").cast("binary"), 256)).alias("groups_sha256"),
     )

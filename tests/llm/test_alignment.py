@@ -76,6 +76,6 @@ def test_common_ends_of_random_cuts():
 
 def test_repeated_rows_null_keys_and_empty_tables(spark):
     docs = spark.createDataFrame([(None, "a b"), (1, "a b"), (1, "a b"), (None, None)], "doc_id long, text string")
-    found = sorted((str(r.key), len(r.a_ids), list(r.a_sizes), r.best, r.weight) for r in alignment.align_tokens(docs).collect())
-    assert found == [("1", 2, [1, 1], 2, 6), ("1", 2, [1, 1], 2, 6), ("None", 0, [], 0, 0), ("None", 2, [1, 1], 2, 6)]
+    found = sorted((str(r.key), r.a, r.b, r.groups, r.best, r.weight, r.alignment.count(";")) for r in alignment.align_tokens(docs).collect())
+    assert found == [("1", 2, 2, 2, 2, 6, 1), ("1", 2, 2, 2, 2, 6, 1), ("None", 0, 0, 0, 0, 0, 0), ("None", 2, 2, 2, 2, 6, 1)]
     assert alignment.align_tokens(docs.limit(0)).count() == 0
