@@ -61,7 +61,7 @@ def piece_bytes(piece: str) -> bytes:
 def _tokens(ids: list[np.ndarray], lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All texts' ids, where each token ends in all texts joined, and how many tokens each text has."""
     joined = np.concatenate(ids) if ids else np.zeros(0, np.int64)
-    return joined, np.cumsum(lengths[joined]), np.array([len(i) for i in ids], np.int64)
+    return joined, np.cumsum(lengths[joined], dtype=np.int32), np.array([len(i) for i in ids], np.int64)
 
 
 def _binary(values: np.ndarray, counts: np.ndarray) -> pa.Array:
@@ -78,20 +78,19 @@ def _flags(last: np.ndarray, counts: np.ndarray) -> pa.Array:
     return _binary(np.packbits(bits), sizes)
 
 
-def _read(batch: pa.RecordBatch, side: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _read(batch: pa.RecordBatch, side: str, kind: type) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All texts' ids of one side, the places of those that end a group, and how many ids each text has."""
-    ids, flags = (np.frombuffer(b"".join(batch.column(n).to_pylist()), t) for n, t in ((side, np.uint32), (f"{side}_last", np.uint8)))
-    counts = pc.binary_length(batch.column(side)).to_numpy().astype(np.int64) // 4
+    ids, flags = (np.frombuffer(b"".join(batch.column(n).to_pylist()), t) for n, t in ((side, kind), (f"{side}_last", np.uint8)))
+    counts = pc.binary_length(batch.column(side)).to_numpy().astype(np.int64) // ids.itemsize
     sizes = -(-counts // 8)
     at = np.arange(len(ids)) + np.repeat(8 * (np.cumsum(sizes) - sizes) - np.cumsum(counts) + counts, counts)
     return ids, np.flatnonzero(np.unpackbits(flags)[at]), counts
 
 
-def _align(bytes_file: str, pieces_file: str) -> Callable:
+def _align(ranks: dict[bytes, int], model: bytes, kind: type) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks = read_ranks(bytes_file)
         first = tiktoken.Encoding("bytes", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
-        second = sentencepiece.SentencePieceProcessor(model_file=pieces_file)
+        second = sentencepiece.SentencePieceProcessor(model_proto=model)
         spelt = [piece_bytes(second.id_to_piece(i)) for i in range(second.get_piece_size())]
         lengths = np.zeros(max(ranks.values()) + 1, np.int64), np.array([len(s) for s in spelt])
         lengths[0][list(ranks.values())] = [len(t) for t in ranks]
@@ -101,7 +100,7 @@ def _align(bytes_file: str, pieces_file: str) -> Callable:
                 for data in part.column("data").to_pylist():
                     text = (data or b"").decode("utf-8", "replace")
                     a, b = (first.encode_ordinary(" " + text), second.encode(text)) if text else ([], [])
-                    if b"".join(map(spelt.__getitem__, b)) != b" " + (data or b"") or first.decode_bytes(a) != b" " + data:
+                    if b"".join(map(spelt.__getitem__, b)) != b" " + (data or b""):
                         a = b = []
                     ids[0].append(np.array(a, np.int64))
                     ids[1].append(np.array(b, np.int64))
@@ -109,7 +108,7 @@ def _align(bytes_file: str, pieces_file: str) -> Callable:
                 a_last = common_ends(a_ends, b_ends)
                 b_last = np.zeros(len(b), bool)
                 b_last[np.searchsorted(b_ends, a_ends[a_last])] = True
-                stored = [_binary(a.astype(np.uint32), a_counts), _binary(b.astype(np.uint32), b_counts), _flags(a_last, a_counts), _flags(b_last, b_counts)]
+                stored = [_binary(a.astype(kind), a_counts), _binary(b.astype(kind), b_counts), _flags(a_last, a_counts), _flags(b_last, b_counts)]
                 yield pa.RecordBatch.from_arrays([part.column("key"), *stored], names=["key", "a", "b", "a_last", "b_last"])
 
     return run
@@ -120,12 +119,15 @@ def _pairs(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (a.astype(np.int64) << 32) + b
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in parts(batch, "a", PART_BYTES):
-            (a, a_last, _), (b, b_last, _) = _read(part, "a"), _read(part, "b")
-            pair, count = np.unique(_pairs(a[a_last], b[b_last]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(count)], names=["pair", "links"])
+def _count(kind: type) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in parts(batch, "a", PART_BYTES):
+                (a, a_last, _), (b, b_last, _) = _read(part, "a", kind), _read(part, "b", kind)
+                pair, count = np.unique(_pairs(a[a_last], b[b_last]), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(count)], names=["pair", "links"])
+
+    return run
 
 
 def _joined(items: pa.Array, last: np.ndarray, separator: str) -> pa.Array:
@@ -133,12 +135,12 @@ def _joined(items: pa.Array, last: np.ndarray, separator: str) -> pa.Array:
     return pc.binary_join(pa.ListArray.from_arrays(pa.array(np.append(0, last + 1), pa.int32()), items), separator)
 
 
-def _weigh(table: tuple[np.ndarray, np.ndarray, np.ndarray]) -> Callable:
+def _weigh(table: tuple[np.ndarray, np.ndarray, np.ndarray], kind: type) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, links, best = table
         for batch in batches:
             for part in parts(batch, "a", PART_BYTES):
-                (a, a_last, a_counts), (b, b_last, b_counts) = _read(part, "a"), _read(part, "b")
+                (a, a_last, a_counts), (b, b_last, b_counts) = _read(part, "a", kind), _read(part, "b", kind)
                 row, at = np.repeat(np.arange(len(part)), a_counts)[a_last], np.searchsorted(pairs, _pairs(a[a_last], b[b_last]))
                 groups, sums = np.bincount(row, minlength=len(part)), np.zeros((2, len(part)), np.int64)
                 np.add.at(sums[0], row, best[at])
@@ -166,17 +168,21 @@ def align_tokens(docs: DataFrame, text: str = "text", key: str = "doc_id", bytes
     vocabularies have bytes, and their counts fit every task whatever the size of the corpus.
     """
     scratch, folder = Scratch(docs.sparkSession), os.environ.get("TOKENIZER_DIR", "")
-    files = bytes_file or os.path.join(folder, "byte_bpe_50k.tiktoken"), pieces_file or os.path.join(folder, "piece_bpe_32k.model")
+    ranks = read_ranks(bytes_file or os.path.join(folder, "byte_bpe_50k.tiktoken"))
+    with open(pieces_file or os.path.join(folder, "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    size = max(len(ranks), sentencepiece.SentencePieceProcessor(model_proto=model).get_piece_size())
+    kind = np.uint16 if size <= 1 << 16 else np.uint32
     rows = docs.select(F.col(key).alias("key"), F.col(text).cast("binary").alias("data"))
-    aligned = scratch.keep(rows.mapInArrow(_align(*files), T.StructType([rows.schema["key"], *T.StructType.fromDDL(_STORED)])), "aligned")
-    counted = aligned.drop("key").mapInArrow(_count, "pair long, links long").groupBy("pair").agg(F.sum("links").alias("links"))
+    aligned = scratch.keep(rows.mapInArrow(_align(ranks, model, kind), T.StructType([rows.schema["key"], *T.StructType.fromDDL(_STORED)])), "aligned")
+    counted = aligned.drop("key").mapInArrow(_count(kind), "pair long, links long").groupBy("pair").agg(F.sum("links").alias("links"))
     table = counted.toArrow().sort_by("pair")
     pairs, links = table["pair"].to_numpy(), table["links"].to_numpy()
     most = np.zeros(int((pairs & 0xFFFFFFFF).max(initial=0)) + 1, np.int64)
     np.maximum.at(most, pairs & 0xFFFFFFFF, links)
     best = (links == most[pairs & 0xFFFFFFFF]).astype(np.int64)
     shape = T.StructType.fromDDL("a long, b long, groups long, best long, weight long, alignment string")
-    return aligned.mapInArrow(_weigh((pairs, links, best)), T.StructType([rows.schema["key"], *shape]))
+    return aligned.mapInArrow(_weigh((pairs, links, best), kind), T.StructType([rows.schema["key"], *shape]))
 
 
 def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
