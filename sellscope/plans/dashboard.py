@@ -52,12 +52,13 @@ def dashboard_tables(sell_in: DataFrame, sell_out: DataFrame, plans: DataFrame)
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean both feeds once, write every dashboard table, return ``table, rows`` per written table."""
-    exchange.etl_run(spark, data_dir, out_dir)
-    sell_in = etl.read_clean_table(spark, output_dir(spark, data_dir, "sell_in", base=out_dir), CLEAN_SELL_IN_SCHEMA)
-    sell_out = etl.read_clean_table(spark, output_dir(spark, data_dir, "sell_out", base=out_dir), CLEAN_SELL_OUT_SCHEMA)
+    base = out_dir or output_dir(spark, data_dir, "dashboard_refresh")
+    exchange.etl_run(spark, data_dir, base)
+    sell_in = etl.read_clean_table(spark, output_dir(spark, data_dir, "sell_in", base=base), CLEAN_SELL_IN_SCHEMA)
+    sell_out = etl.read_clean_table(spark, output_dir(spark, data_dir, "sell_out", base=base), CLEAN_SELL_OUT_SCHEMA)
     manifest = None
     for name, df in dashboard_tables(sell_in, sell_out, tables.read_rate_plans(spark, data_dir)).items():
-        path = output_dir(spark, data_dir, "dashboard", name, base=out_dir)
+        path = output_dir(spark, data_dir, "dashboard", name, base=base)
         df.write.mode("overwrite").parquet(path)
         counted = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows")
         manifest = counted if manifest is None else manifest.unionByName(counted)

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sellscope.functions.numbers import dot_decimal, stripped_decimal
 from sellscope.functions.text import normalize_header
 from sellscope.operators.cleaning import SELL_IN_HEADER_MAP, SELL_OUT_HEADER_MAP, conform_columns
 from sellscope.plans import etl
@@ -60,19 +61,54 @@ def import_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None = N
     list of unreadable workbooks. Nothing is superseded, and equal lines each count.
     """
     folder = lambda name: output_dir(spark, data_dir, "workbook_import", name, base=out_dir)
-    books = _workbooks(spark, data_dir)
-    workbook_rows(books).where("error is not null").select("workbook", "error").write.mode("overwrite").parquet(folder("unreadable"))
-    slim = []
+    slim, unreadable = [], []
     feeds = [
         ("sell_in", SELL_IN_HEADER_MAP, etl.kept_sell_in, etl.check_sell_in, etl.CLEAN_SELL_IN_SCHEMA, "quantity"),
         ("sell_out", SELL_OUT_HEADER_MAP, etl.kept_sell_out, etl.check_sell_out, etl.CLEAN_SELL_OUT_SCHEMA, "units"),
     ]
     for feed, headers, kept, check, schema, count in feeds:
-        lines = feed_lines(workbook_rows(books.where(F.col("feed") == feed)).where("error is null"), headers)
+        decoded = workbook_rows(_workbooks(spark, data_dir).where(F.col("feed") == feed))
+        decoded.write.mode("overwrite").parquet(folder(f"{feed}_rows"))
+        rows = spark.read.schema(decoded.schema).parquet(folder(f"{feed}_rows"))
+        unreadable.append(rows.where("error is not null").select("workbook", "error"))
+        lines = feed_lines(rows.where("error is null"), headers)
         etl.write_clean_table(kept(lines), folder(feed))
         bad = check(lines).where(F.col("reason").isNotNull())
         etl.write_quarantine(bad.select("line_id", "extract_id", "reason", "raw_value"), folder(f"{feed}_quarantine"))
         clean = etl.read_clean_table(spark, folder(feed), schema)
         columns = [F.col("extract_id").alias("workbook_id"), F.col("line_id").alias("row_number"), F.lit(feed).alias("feed")]
         slim.append(clean.select(*columns, "sale_date", "sku", "product_name", "amount", F.col(count).alias("quantity")))
+    unreadable[0].unionByName(unreadable[1]).write.mode("overwrite").parquet(folder("unreadable"))
     return slim[0].unionByName(slim[1])
+
+
+def import_counts(deliveries: DataFrame, feed: str) -> DataFrame:
+    """What the import makes of each delivery of a feed: lines read, clean, quarantined and with an unreadable amount.
+
+    ``deliveries`` has delivery_id and content. ``readable`` tells damaged files, which have no lines, from empty sheets.
+    """
+    headers, check, stage, number = {
+        "sell_in": (SELL_IN_HEADER_MAP, etl.check_sell_in, etl.sell_in_stage, dot_decimal),
+        "sell_out": (SELL_OUT_HEADER_MAP, etl.check_sell_out, etl.sell_out_stage, stripped_decimal),
+    }[feed]
+    checked = check(feed_lines(workbook_rows(deliveries, "delivery_id"), headers))
+    amount, line = F.col("amount"), F.col("line_id").isNotNull()
+    return checked.groupBy(F.col("extract_id").alias("delivery_id")).agg(
+        F.bool_and(line).alias("readable"),
+        F.count("line_id").alias("lines_read"),
+        F.count_if(line & stage().isNull()).alias("lines_clean"),
+        F.count_if(line & F.col("reason").isNotNull()).alias("lines_quarantined"),
+        F.count_if(line & ~amount.isin("", "-") & number(amount).isNull()).alias("amounts_unreadable"),
+    )
+
+
+def workbook_import_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row for each file in the inbox: whether it can be read, and what became of its lines.
+
+    Senders whose files are damaged, or lose many lines, can then be asked for better ones.
+    """
+    inbox = spark.read.parquet(table_path(data_dir, "workbook_inbox"))
+    counts = import_counts(inbox.where("feed = 'sell_in'"), "sell_in").union(import_counts(inbox.where("feed = 'sell_out'"), "sell_out"))
+    joined = inbox.select("delivery_id", "sender", "feed", "file_name", "received_at").join(counts, "delivery_id", "left")
+    numbers = ["lines_read", "lines_clean", "lines_quarantined", "amounts_unreadable"]
+    return joined.withColumns({"readable": F.coalesce("readable", F.lit(True)), **{n: F.coalesce(n, F.lit(0).cast("long")) for n in numbers}})

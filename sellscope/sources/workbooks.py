@@ -12,7 +12,9 @@ from __future__ import annotations
 import datetime as dt
 import io
 import re
+import struct
 import zipfile
+import zlib
 from collections.abc import Iterator
 from decimal import Decimal
 from xml.etree import ElementTree
@@ -33,6 +35,11 @@ _REF = re.compile(r"([A-Z]+)")
 _DATE_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 _MISSING = frozenset(MISSING_TOKENS)
 ROWS_AT_ONCE = 10_000
+# What reading a file raises that is cut off, damaged, encrypted or no workbook at all.
+UNREADABLE = (
+    zipfile.BadZipFile, zlib.error, struct.error, EOFError, OSError, RuntimeError, ElementTree.ParseError,
+    ArithmeticError, AttributeError, LookupError, TypeError, ValueError,
+)
 
 
 def _column_index(ref: str) -> int:
@@ -135,7 +142,7 @@ def _sheets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 rows = sheet_rows(content.as_py() or b"")
                 headers = [None if h is None else normalize_header_name(h) for h in next(rows, (1, []))[1]]
                 done = [(n, [(h, v) for h, v in dict(zip(headers, row)).items() if h is not None]) for n, row in rows]
-            except (zipfile.BadZipFile, ElementTree.ParseError, ArithmeticError, AttributeError, KeyError, IndexError, ValueError) as error:
+            except UNREADABLE as error:
                 yield block(key, [None], [None], f"{type(error).__name__}: {error}")
                 continue
             for i in range(0, len(done), ROWS_AT_ONCE):
@@ -159,7 +166,7 @@ def _headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for key, content in zip(batch.column("workbook").to_pylist(), batch.column("content")):
             try:
                 names = next(sheet_rows(content.as_py() or b""), (1, []))[1]
-            except (zipfile.BadZipFile, ElementTree.ParseError, ArithmeticError, AttributeError, KeyError, IndexError, ValueError):
+            except UNREADABLE:
                 continue
             arrays = [pa.array([key] * len(names), batch.schema.field("workbook").type), pa.array(range(1, len(names) + 1), pa.int32()), pa.array(names, pa.string())]
             yield pa.RecordBatch.from_arrays(arrays, names=["workbook", "position", "header"])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from sellscope.plans import dashboard, forecasting, kpis, monthly, rankings
+from sellscope.session import output_dir
 from tests.conftest import assert_matches_sql
 
 
@@ -24,3 +25,14 @@ def test_refresh_tables_equal_standalone_jobs(spark, small_dir, tmp_path):
     }
     for name, sql in expected.items():
         assert_matches_sql(spark.read.parquet(f"{out}/dashboard/{name}"), small_dir, sql)
+
+
+def test_refresh_builds_on_its_own_clean_tables(spark, small_dir, odd_dir, tmp_path):
+    """Without an output folder, a first refresh works, and clean tables of other jobs are not read."""
+    folder = tmp_path / "tables"
+    folder.symlink_to(small_dir)
+    for name, lines in (("sell_in", "sellin_lines"), ("sell_out", "sellout_lines")):
+        spark.read.parquet(f"{odd_dir}/{lines}.parquet").limit(5).write.parquet(output_dir(spark, str(folder), name))
+    assert {r.table for r in dashboard.dashboard_refresh(spark, str(folder)).collect()} >= {"kpi_cards", "region_share"}
+    written = output_dir(spark, str(folder), "dashboard_refresh", "dashboard", "kpi_cards")
+    assert_matches_sql(spark.read.parquet(written), small_dir, kpis.KPI_CARDS_SQL)

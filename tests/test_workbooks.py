@@ -111,3 +111,31 @@ def test_delivered_workbooks(spark, mid_dir):
     assert "quantity" not in imports.conformed_sell_in(spark, mid_dir).columns
     names = {r[0] for r in imports.header_inventory(spark, mid_dir).select("normalized").distinct().collect()}
     assert names <= {*imports.SELL_IN_HEADER_MAP, *imports.SELL_OUT_HEADER_MAP}
+
+
+def test_damaged_workbooks_do_not_stop_the_others(spark):
+    """Files made up for the test: cut off, overwritten in part, no workbook, empty; each gives one error row."""
+    whole = _workbook()
+    damaged = [whole[: len(whole) // 2], b"not a workbook", b"", None]
+    damaged += [whole[:at] + bytes([whole[at] ^ 0x5A]) * 40 + whole[at + 40 :] for at in range(0, len(whole) - 40, 97)]
+    books = spark.createDataFrame([(0, whole), *enumerate(damaged, 1), (999, whole)], "workbook_id long, content binary")
+    rows = workbooks.workbook_rows(books).collect()
+    assert sorted(r.workbook for r in rows if r.error is None and r.workbook in (0, 999)) == [0, 0, 999, 999]
+    assert {r.workbook for r in rows} == set(range(len(damaged) + 1)) | {999}
+    assert {1, 2, 3, 4} <= {r.workbook for r in rows if r.error is not None}
+    assert all(sum(r.workbook == b for r in rows) == 1 for b in {r.workbook for r in rows if r.error is not None})
+
+
+def test_import_report_counts_what_became_of_each_file(spark, small_dir):
+    found = {r.delivery_id: r for r in imports.workbook_import_report(spark, small_dir).collect()}
+    inbox = spark.read.parquet(f"{small_dir}/workbook_inbox.parquet").collect()
+    assert set(found) == {r.delivery_id for r in inbox}
+    for r in inbox:
+        try:
+            lines = sum(1 for _ in sheet_rows(r.content)) - 1
+        except workbooks.UNREADABLE:
+            lines = None
+        report = found[r.delivery_id]
+        assert (report.readable, report.lines_read) == (lines is not None, lines or 0)
+        assert report.lines_clean + report.lines_quarantined <= report.lines_read
+    assert {r.readable for r in found.values()} == {True, False} and sum(r.amounts_unreadable for r in found.values()) > 0
