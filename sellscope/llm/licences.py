@@ -32,11 +32,15 @@ TEMPLATES = [
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
     ("MIT", "Released under the MIT License."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
 ]
 
 NOTICE_WORD = r"(?i)\b(?:licen[sc]ed?|copyright|spdx|redistribut\w+|hereby granted)\b"
 LICENCE_FILE = r"(?i)^(licen[sc]e|copying|notice)(\..*)?$"
 TERM = r"[a-z0-9]+(?:\.[0-9]+)*"
+IDENTIFIER = r"SPDX-License-Identifier:[ \t]*\(?([A-Za-z0-9.-]*[A-Za-z0-9])"
+# Lines that don't start like a comment (#, //, /*, *, --, ; or %).
+NO_COMMENT = r"(?m)^(?![ \t]*(?:[#*;%]|//|/\*|--)).*$"
 
 
 def whole_licences() -> list[tuple[str, str]]:
@@ -53,6 +57,17 @@ def notice(text: Column) -> Column:
     return F.array_join(F.filter(F.split(text, "\n"), lambda line: line.rlike(NOTICE_WORD)), "\n")
 
 
+def comment_notices(text: Column) -> Column:
+    """Whole blocks of comment lines that speak of a licence: wrapped notices, and licences quoted in full."""
+    blocks = F.split(F.regexp_replace(text, NO_COMMENT, "\x01"), "\x01")
+    return F.array_join(F.filter(blocks, lambda block: block.rlike(NOTICE_WORD)), "\n")
+
+
+def identifier(text: Column) -> Column:
+    """The licence that a text's first SPDX line names, '' without one. Versions 'only' and 'or later' count as the same licence."""
+    return F.regexp_replace(F.regexp_extract(text, IDENTIFIER, 1), r"-(?:only|or-later)$", "")
+
+
 def _terms(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0))
 
@@ -60,8 +75,9 @@ def _terms(text: Column) -> Column:
 def scan(files: DataFrame, templates: DataFrame | None = None, text: str = "text", path: str = "path", key: str = "doc_id", least: float = LEAST_COSINE) -> DataFrame:
     """Find every file's licence.
 
-    Lines of a text that speak of a licence are its notice; a licence file (LICENSE,
-    COPYING, NOTICE) is one as a whole. Notices and ``templates`` (licence, text; usual
+    Lines of a text that speak of a licence are its notice, and so are the comment blocks
+    around them; a licence file (LICENSE, COPYING, NOTICE) is one as a whole. An SPDX line
+    names the licence outright, with score 1. Notices and ``templates`` (licence, text; usual
     notices and whole licences if not given) are sparse TF-IDF vectors; a file has the
     licence of the template with the largest cosine, if that is ``least`` or more, and
     ``LEAST_COSINE_WHOLE`` or more for a template that is a whole licence. Other files inherit from the nearest directory
@@ -81,7 +97,11 @@ def scan(files: DataFrame, templates: DataFrame | None = None, text: str = "text
         F.col(path).alias("path"),
         F.regexp_replace(place, "/?[^/]*$", "").alias("folder"),
         is_licence.alias("is_licence"),
-        _terms(F.when(is_licence, F.col(text)).otherwise(notice(F.col(text)))).alias("terms"),
+        F.array(
+            _terms(F.when(is_licence, F.col(text)).otherwise(notice(F.col(text)))),
+            _terms(F.when(is_licence, "").otherwise(comment_notices(F.col(text)))),
+        ).alias("notices"),
+        identifier(F.col(text)).alias("identifier"),
     )
     notices = scratch.keep(notices, "notices").withColumn("row", F.struct("key", "path"))
 
@@ -100,8 +120,10 @@ def scan(files: DataFrame, templates: DataFrame | None = None, text: str = "text
         return weights.select(*by, "term", (F.col("weight") / length).alias("weight"))
 
     model = scratch.keep(weighed(wording, "licence", "template", "least").withColumnsRenamed({"term": "t", "weight": "w"}), "template terms")
-    near = weighed(notices, "row").join(model, F.col("term") == F.col("t")).groupBy("row", "licence", "template", "least").agg(F.round(F.sum(F.col("weight") * F.col("w")), 9).alias("score"))
-    own = near.where(F.col("score") >= F.col("least")).groupBy(F.col("row").alias("r")).agg(F.max(F.struct("score", "licence")).alias("own"))
+    parts = notices.select("row", F.posexplode("notices").alias("part", "terms"))
+    near = weighed(parts, "row", "part").join(model, F.col("term") == F.col("t")).groupBy("row", "part", "licence", "template", "least").agg(F.round(F.sum(F.col("weight") * F.col("w")), 9).alias("score"))
+    named = notices.where("identifier <> ''").select("row", F.lit(1.0).alias("score"), F.col("identifier").alias("licence"))
+    own = near.where(F.col("score") >= F.col("least")).select("row", "score", "licence").union(named).groupBy(F.col("row").alias("r")).agg(F.max(F.struct("score", "licence")).alias("own"))
     own = scratch.keep(own, "own licences")
 
     named = notices.where("is_licence").join(own, notices.row == own.r).groupBy(F.col("folder").alias("above")).agg(F.max("own").alias("given"))

@@ -221,7 +221,7 @@ def repeated_spans(scratch: Scratch, texts: DataFrame, length: int, most_content
     """
     row = T.StructType([texts.schema["row"]])
     shape = T.StructType([*row, *T.StructType.fromDDL("start long, windows int, at int, anchor long, content long")])
-    anchor = min(ANCHOR, length)
+    anchor = min(ANCHOR, max(1, length // 3))
     runs = scratch.keep(texts.select("row", F.lit(0).cast("long").alias("base"), "data").mapInArrow(_cut(length, anchor), shape), "runs")
     seen = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("seen"), (F.min("content") != F.max("content")).alias("differ"))
     seen = scratch.keep(seen.where("seen > 1").select(F.col("anchor").alias("name"), "differ"), "anchors")
@@ -252,28 +252,35 @@ def repeated_spans(scratch: Scratch, texts: DataFrame, length: int, most_content
     return alike.union(copies).union(matched).union(counted)
 
 
-def _remove(spans: list[dict] | None, data: bytes) -> tuple[bytes, int]:
-    """The bytes outside all spans, and how many separate runs were taken out."""
-    kept, end, count = [], 0, 0
+def _remove(spans: list[dict] | None, data: bytes, least_words: int = 0) -> tuple[bytes, int]:
+    """The bytes outside all spans, and how many separate runs were taken out. Runs of fewer words stay."""
+    runs: list[list[int]] = []
     for start, stop in sorted((s["start"], s["stop"]) for s in spans or []):
-        if start > end or not count:
-            kept.append(data[end:start])
-            count += 1
-        end = max(end, stop)
-    return b"".join([*kept, data[end:]]), count
+        if runs and start <= runs[-1][1]:
+            runs[-1][1] = max(runs[-1][1], stop)
+        else:
+            runs.append([start, stop])
+    runs = [r for r in runs if not least_words or len(data[r[0] : r[1]].split()) >= least_words]
+    ends = [0, *(stop for _, stop in runs)]
+    return b"".join(data[a:b] for a, b in zip(ends, [*(start for start, _ in runs), len(data)])), len(runs)
 
 
-def _strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        results = [_remove(s, d.as_py()) for s, d in zip(batch.column("spans").to_pylist(), batch.column("data"))]
-        size = pc.cast(pc.binary_length(batch.column("data")), pa.int64())
-        kept, count = pa.array([r[0] for r in results], pa.binary()), pa.array([r[1] for r in results], pa.int64())
-        yield pa.RecordBatch.from_arrays([batch.column("doc"), size, kept, count], names=["doc", "size", "kept", "spans"])
+def _strip(least_words: int) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            results = [_remove(s, d.as_py(), least_words) for s, d in zip(batch.column("spans").to_pylist(), batch.column("data"))]
+            size = pc.cast(pc.binary_length(batch.column("data")), pa.int64())
+            kept, count = pa.array([r[0] for r in results], pa.binary()), pa.array([r[1] for r in results], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column("doc"), size, kept, count], names=["doc", "size", "kept", "spans"])
+
+    return run
 
 
-def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", length: int = 400, most_contents: int = MOST_CONTENTS) -> DataFrame:
+def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", length: int = 400, most_contents: int = MOST_CONTENTS, least_words: int = 0) -> DataFrame:
     """Take every repeated passage out of every text, all its occurrences included.
 
+    A passage has ``length`` bytes or more; a run of repeated bytes with fewer than
+    ``least_words`` words stays.
     Returns one row for each row of ``docs``: ``doc``, a struct of all columns but
     the text; ``size``, the text's bytes; ``kept``, the bytes left; ``spans``, the
     number of separate runs removed. A null text counts as empty. Null keys and
@@ -288,7 +295,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", len
     whole = docs.select(row, rest, data)
     joined = whole.join(by_row, whole.row == by_row.r, "left").select("doc", "data", "spans")
     shape = T.StructType([joined.schema["doc"], T.StructField("size", T.LongType()), T.StructField("kept", T.BinaryType()), T.StructField("spans", T.LongType())])
-    return joined.mapInArrow(_strip, shape)
+    return joined.mapInArrow(_strip(least_words), shape)
 
 
 def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:

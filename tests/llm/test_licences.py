@@ -1,5 +1,10 @@
 """Licences from notices and from directories above."""
 
+import math
+import re
+import textwrap
+from collections import Counter
+
 from sellscope.llm import licences
 
 FILES = [
@@ -57,3 +62,43 @@ def test_complete_licence_files_pass_their_licence_on(spark):
     for name in texts:
         assert found[f"{name} LICENSE"] == (name, f"{name}/LICENSE") and found[f"{name} src/a.py"] == (name, name)
     assert found["own LICENSE"] == found["own src/a.py"] == (None, None)
+
+
+def plain_scores(text, templates):
+    """TF-IDF cosines of a text with all templates."""
+    terms = lambda t: Counter(re.findall(licences.TERM, t.lower()))
+    known = [terms(t) for _, t in templates]
+    seen = Counter(w for t in known for w in t)
+    rarity = lambda w: math.log((len(known) + 1) / (seen[w] + 1)) + 1 if w in seen else math.log(len(known) + 1) + 1
+    vector = lambda t: {w: n * rarity(w) for w, n in t.items()}
+    length = lambda v: math.sqrt(sum(x * x for x in v.values()))
+    own = vector(terms(text))
+    return [(sum(x * v.get(w, 0) for w, x in own.items()) / length(own) / length(v), name) for v, (name, _) in zip(map(vector, known), templates)]
+
+
+def test_scores_equal_plain_python(spark):
+    templates = licences.TEMPLATES + licences.whole_licences()
+    texts = {i: f"# {t}" for i, (_, t) in enumerate(licences.TEMPLATES)}
+    found = {r["key"]: r for r in licences.scan(spark.createDataFrame([(i, f"{i}.py", t) for i, t in texts.items()], "doc_id long, path string, text string")).collect()}
+    for i, text in texts.items():
+        score, name = max((round(s, 9), n) for s, n in plain_scores(text, templates))
+        assert (found[i]["licence"], round(found[i]["score"], 6)) == (name, round(score, 6))
+
+
+def test_headers_as_files_carry_them(spark):
+    wrap = lambda text, mark: "\n".join(f"{mark} {line}".rstrip() for part in text.split("\n") for line in (textwrap.wrap(part, 70) or [""]))
+    whole = dict(licences.whole_licences())
+    mpl = "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."
+    gpl = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
+    texts = {
+        "MIT": [wrap(MIT, "#"), wrap(MIT, "//"), "// SPDX-License-Identifier: MIT"],
+        "BSD-3-Clause": [wrap("Copyright (c) 2020, Some Person\n\n" + whole["BSD-3-Clause"], " *")],
+        "MPL-2.0": ["/* " + wrap(mpl, " *")[3:] + " */", wrap(mpl, "#")],
+        "Apache-2.0": ["# SPDX-License-Identifier: Apache-2.0"],
+        "GPL-2.0": ["/* SPDX-License-Identifier: GPL-2.0-only */", "; SPDX-License-Identifier: GPL-2.0-or-later"],
+        "GPL-3.0": [wrap(gpl, "#")],
+    }
+    rows = [(f"{name} {i}", f"{name}{i}.c", f"{t}\nint x = 1;\n" + "x += 1;\n" * 50) for name, found in texts.items() for i, t in enumerate(found)]
+    rows.append(("None 0", "none.c", "# a comment\n" * 20_000 + "x = 1"))
+    found = {r["key"]: str(r["licence"]) for r in licences.scan(spark.createDataFrame(rows, "doc_id string, path string, text string")).collect()}
+    assert found == {key: key.split(" ")[0] for key in found} and len(found) == len(rows)

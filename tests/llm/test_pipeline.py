@@ -51,6 +51,13 @@ def test_passage_stage_cuts_repeats_and_nothing_else(spark, prose):
     assert all(r.n_chars == len(r.text) for r in cut.collect())
 
 
+def test_passages_count_from_fifty_words(spark, prose):
+    passage, phrase = prose(GERMAN, 52), prose(GERMAN, 45)
+    docs = table(spark, [(i, f"{prose(ENGLISH)} {p} {prose(ENGLISH)}", None, None) for i, p in enumerate([passage, phrase] * 3)])
+    assert len(passage) < 300
+    assert [passage in t or phrase in t for _, t in texts(pipeline.remove_repeated_passages(spark, docs, ""))] == [False, True] * 3
+
+
 def test_mixing_stage_reaches_the_targets(spark, prose):
     rows = [(i, prose(ENGLISH, 1 + i % 9), None, ("a", "b", None)[i % 3]) for i in range(300)] + [(900, None, None, "a"), (None, "null id", None, "b")]
     docs = table(spark, rows)
