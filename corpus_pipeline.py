@@ -15,6 +15,9 @@ from sellscope.llm import language, mixture, packing, passages, simhash
 from sellscope.llm.common import Scratch, read_documents
 
 LEAST_SCORE = 0.5
+# A passage counts from 50 words on. Their bytes differ: 50 of the shortest words measured take a little over 200.
+PASSAGE_BYTES = 200
+PASSAGE_WORDS = 50
 
 
 def _with_key(docs: DataFrame) -> DataFrame:
@@ -40,14 +43,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut out passages of 400 bytes or more that occur more than once.
+    """Cut out passages of 50 words or more that occur more than once.
 
     What a cut leaves of a split character goes too; a text without cuts stays as it is, and a null one is empty.
     """
     whole = F.col("kept").cast("string")
     text = F.when(F.col("spans") == 0, whole).otherwise(F.replace(F.make_valid_utf8(whole), F.lit("�"), F.lit("")))
     new = {"text": text.alias("text"), "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType).alias("n_chars")}
-    return passages.remove_repeats(docs).select(*[new[c] if c in new else F.col(f"doc.`{c}`") for c in docs.columns])
+    found = passages.remove_repeats(docs, length=PASSAGE_BYTES, least_words=PASSAGE_WORDS)
+    return found.select(*[new[c] if c in new else F.col(f"doc.`{c}`") for c in docs.columns])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
