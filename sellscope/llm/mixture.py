@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ WEIGHTS = (1, 2, 3)
 MOST_PASSES = 3
 SEED = 23
 KNAPSACK_WORDS = 1 << 15
+MOST_TABLE_BITS = 1 << 31
+MOST_REMAINDERS = 1 << 22
 
 
 def shares(sizes: dict, weights: dict, total: float, most: float = MOST_PASSES) -> dict:
@@ -56,13 +59,45 @@ def _fill(spare: dict[int, int], room: int) -> dict[int, int]:
     return chosen
 
 
+def _fill_by_remainder(counts: dict[int, int], goal: int, main: int) -> dict[int, int]:
+    """Documents whose lengths sum to the most that ``goal`` holds, given that those of length ``main`` could fill it alone.
+
+    Only the remainder by that length matters: whatever sum other lengths reach, the smallest sum
+    of the same remainder does as well, with more documents of the one length. So the table has
+    one entry for each remainder, however large the goal is.
+    """
+    least, taken = np.full(main, goal + 1, np.int64), []
+    least[0] = 0
+    for n in sorted(counts):
+        left, step = 0 if n == main else min(counts[n], goal // n), 1
+        while left:
+            step = min(step, left)
+            with_more = np.roll(least, n * step % main) + n * step
+            better = with_more < least
+            if better.any():
+                least = np.where(better, with_more, least)
+                taken.append((n, step, np.packbits(better)))
+            left, step = left - step, 2 * step
+    most = goal - (goal - np.arange(main)) % main
+    reached = np.where(least <= goal, most, -1)
+    at = int(reached.argmax())
+    chosen = {main: int(reached[at] - least[at]) // main}
+    for n, step, better in reversed(taken):
+        if better[at >> 3] >> (7 - (at & 7)) & 1:
+            chosen[n] = chosen.get(n, 0) + step
+            at = (at - n * step) % main
+    return chosen
+
+
 def fit_budget(counts: dict[int, int], budget: int) -> dict[int, int]:
     """How many documents of each length to take so that their lengths sum to ``budget``, or to the largest sum below it.
 
     Every length first gives its proportional share, then the longest that fit are
     added until little is missing, and a bounded knapsack fills that remainder. If
-    the budget is not met, more and more of it is left to the knapsack, at last all,
-    so that no early choice stands in the way of the best sum.
+    the budget is not met, it is filled anew by remainders where one length could fill it
+    alone, such as chunks of one size. Else more and more of it is left to the knapsack, at last
+    all, so that no early choice stands in the way of the best sum. Only a table above
+    ``MOST_TABLE_BITS`` ends this early.
     """
     total = sum(n * c for n, c in counts.items())
     if budget >= total:
@@ -80,7 +115,12 @@ def fit_budget(counts: dict[int, int], budget: int) -> dict[int, int]:
         taken = {n: k + (chosen.get(n // unit, 0) if n <= missing else 0) for n, k in taken.items()}
         if free >= goal or sum(n * k for n, k in taken.items()) == goal:
             return taken
+        main = min((n for n, c in counts.items() if n * c >= goal >= n), default=MOST_REMAINDERS)
+        if main < MOST_REMAINDERS:
+            return dict.fromkeys(counts, 0) | _fill_by_remainder(counts, goal, main)
         free = max(2 * KNAPSACK_WORDS, 16 * free)
+        if min(free, goal) // unit * len(counts) > MOST_TABLE_BITS:
+            return taken
 
 
 def _plan(targets: dict) -> Callable:

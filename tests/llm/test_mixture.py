@@ -1,6 +1,7 @@
 """Mixing: shares, the knapsack and the copies taken of each document."""
 
 import random
+import tracemalloc
 from itertools import product
 
 import pytest
@@ -46,6 +47,17 @@ def test_large_budget_is_met_exactly():
     assert sum(n * k for n, k in taken.items()) == 123_456_789
 
 
+def test_chunks_of_one_length_need_little_memory():
+    counts = {1000: 10_000_000, 999: 2, 640: 3, 77: 1}
+    tracemalloc.start()
+    taken = mixture.fit_budget(counts, 6_000_000_123)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    rests = {(999 * a + 640 * b + 77 * c) % 1000 for a in range(3) for b in range(4) for c in range(2)}
+    assert all(0 <= taken[n] <= counts[n] for n in counts) and peak < 1 << 28
+    assert sum(n * k for n, k in taken.items()) == 6_000_000_000 + max(r for r in rests if r <= 123)
+
+
 def test_sources_reach_their_targets(spark):
     rng = random.Random(6)
     rows = [(i, " ".join(["w"] * rng.randint(0, 30)) + rng.choice(["", "\n \t", " é"]), rng.choice(["a", "b", "b", "b", "b", None, "z"]), 1) for i in range(900)]
