@@ -22,6 +22,9 @@ COUNT_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 # What is left of a value after stripping currency and unit text.
 STRIPPED_DECIMAL = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
+# The same with dots between thousands and a decimal comma.
+GROUPED_DECIMAL = r"^-?[0-9]{1,3}(\.[0-9]{3})+(,[0-9]+)?\z"
+
 # Cells that mean "no value" in a sell-in measure.
 SELL_IN_NULL_TOKENS = ["-", ""]
 
@@ -62,9 +65,13 @@ def is_count_text(c: Column) -> Column:
     return _whole_part(c).isNotNull()
 
 
+def _number_signs(c: Column) -> Column:
+    return F.regexp_replace(c, r"[^0-9,.\-]", "")
+
+
 def stripped_text(c: Column) -> Column:
     """Text with all but digits, ',', '.' and '-' removed and ',' turned into '.'."""
-    return F.translate(F.regexp_replace(c, r"[^0-9,.\-]", ""), ",", ".")
+    return F.translate(_number_signs(c), ",", ".")
 
 
 def stripped_decimal(c: Column) -> Column:
@@ -79,6 +86,12 @@ def stripped_decimal(c: Column) -> Column:
     return F.when(s.rlike(STRIPPED_DECIMAL), s.try_cast(AMOUNT_TYPE))
 
 
+def grouped_decimal(c: Column) -> Column:
+    """Value text with thousands separators as decimal(24,6): ``R$ 1.234,56`` reads 1234.56. Other text gives null."""
+    s = _number_signs(c)
+    return F.when(s.rlike(GROUPED_DECIMAL), F.translate(s, ",.", ".").try_cast(AMOUNT_TYPE))
+
+
 def to_double(c: Column) -> Column:
     """Decimal or integer measure as a double, for rates and shares."""
     return c.cast("double")

@@ -22,13 +22,13 @@ def _sum(arr: Column) -> Column:
     return F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + x)
 
 
-def mean_of_last(arr: Column, window: int) -> Column:
+def mean_of_last(arr: Column, window: int | Column) -> Column:
     """Mean of the last ``min(window, size)`` elements, summed oldest first."""
     m = F.least(F.lit(window), F.size(arr))
     return _sum(F.slice(arr, -m, m)) / m.cast("double")
 
 
-def sma_extend(values: Column, window: int, horizon: int) -> Column:
+def sma_extend(values: Column, window: int | Column, horizon: int) -> Column:
     """Forecast array: each step is the mean of the last ``window`` values, earlier forecasts included."""
     full = F.aggregate(
         F.sequence(F.lit(1), F.lit(horizon)),
@@ -214,6 +214,20 @@ def apply_rate_plan(forecast: DataFrame, rates: DataFrame, value: str, out: str)
     return joined.withColumn(out, F.col(value) * F.col("rate_pct").cast("double") / F.lit(100.0))
 
 
+def _sma_error_sum(values: Column, window: Column) -> Column:
+    """Summed one-step-ahead absolute error of the plain moving average."""
+    n = F.size(values)
+    ends = F.when(n > window, F.sequence(window + 1, n)).otherwise(F.array().cast("array<int>"))
+    return _sum(F.transform(ends, lambda t: F.abs(F.element_at(values, t) - _sum(F.slice(values, t - window, window)) / window.cast("double"))))
+
+
+def best_window(values: Column, windows: Sequence[int]) -> Column:
+    """The window with the smallest mean one-step-ahead error, the smaller one on ties. The series is longer than all windows."""
+    points = lambda w: (F.size(values) - w).cast("double")
+    tried = [F.struct((_sma_error_sum(values, F.lit(w)) / points(w)).alias("error"), F.lit(w).alias("window")) for w in windows]
+    return F.array_min(F.array(*tried))["window"]
+
+
 def sma_backtest(arrays: DataFrame, cols: Sequence[str], windows: Sequence[int], by: Sequence[str] = ()) -> DataFrame:
     """One-step-ahead error of the plain moving average, per series and window.
 
@@ -227,18 +241,11 @@ def sma_backtest(arrays: DataFrame, cols: Sequence[str], windows: Sequence[int],
     per = arrays.select(*by, *cols, F.explode(F.array(*[F.lit(w) for w in windows])).alias("window"))
     n = F.size(F.col(cols[0]))
     w = F.col("window")
-    ts = F.when(n > w, F.sequence(w + 1, n)).otherwise(F.array().cast("array<int>"))
-
-    def error_sum(c: str) -> Column:
-        x = F.col(c)
-        errors = F.transform(ts, lambda t: F.abs(F.element_at(x, t) - _sum(F.slice(x, t - w, w)) / w.cast("double")))
-        return _sum(errors).alias(f"{c}_error_sum")
-
     return per.select(
         *by,
         w.cast("int").alias("window"),
         F.greatest(n - w, F.lit(0)).cast("bigint").alias("points"),
-        *[error_sum(c) for c in cols],
+        *[_sma_error_sum(F.col(c), w).alias(f"{c}_error_sum") for c in cols],
     )
 
 
