@@ -9,7 +9,9 @@ expectation maximisation from labelled texts.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -24,10 +26,11 @@ from sellscope.llm.common import Scratch, read_documents
 from sellscope.llm.words import distinct_words, parts, sums_by_text
 
 UNKNOWN = "und"
-LONGEST_WORD = 24
 TRAINING_TEXTS = 1000
 ROUNDS = 3
 RARE = 1e-9
+RESCALE = 16
+STRETCH = 256
 TABLE_BITS = 20
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -49,86 +52,110 @@ class Segmenter:
 
     def __init__(self, pieces: list[str]):
         self.size, self.longest = len(pieces), max(map(len, pieces))
-        keys = np.array([self._key(np.array([[ord(c) for c in p]], np.uint64))[0] for p in pieces], np.uint64)
+        keys = np.array([self._key([np.array([ord(c)], np.uint64) for c in p])[0] for p in pieces], np.uint64)
         order = np.argsort(keys)
         self.keys, self.ids = keys[order], order
         self.slots = np.searchsorted(self.keys, np.arange(1 << TABLE_BITS, dtype=np.uint64) << np.uint64(64 - TABLE_BITS))
         self.most = int(np.diff(np.append(self.slots, len(keys))).max())
 
     @staticmethod
-    def _key(codes: np.ndarray) -> np.ndarray:
-        key = np.full(len(codes), codes.shape[1], np.uint64)
-        for column in codes.T:
-            key = (key ^ column) * _FACTOR
+    def _key(letters: list[np.ndarray]) -> np.ndarray:
+        key = np.full(letters[0].shape, len(letters), np.uint64)
+        for code in letters:
+            key = (key ^ code) * _FACTOR
             key ^= key >> np.uint64(29)
         return key * _FACTOR
 
-    def find(self, codes: np.ndarray) -> np.ndarray:
-        """Number of the piece that each row of letters spells; the vocabulary's size if none does."""
-        key = self._key(codes)
+    def find(self, letters: list[np.ndarray]) -> np.ndarray:
+        """Number of the piece spelled by each place's first, second and further letters; the vocabulary's size if none is."""
+        key = self._key(letters)
         at = self.slots[(key >> np.uint64(64 - TABLE_BITS)).astype(np.int64)]
-        found = np.full(len(key), self.size)
+        found = np.full(key.shape, self.size, np.int32)
         for _ in range(self.most):
             inside = np.minimum(at, self.size - 1)
             found = np.where(self.keys[inside] == key, self.ids[inside], found)
             at = at + 1
         return found
 
-    def by_length(self, words: pa.Array) -> Iterator[tuple[np.ndarray, dict[tuple[int, int], np.ndarray]]]:
-        """For words of one length at a time: their places, and the pieces at each (start, end) where any word has one."""
+    def stretches(self, codes: np.ndarray) -> Iterator[Stretch]:
+        """Pieces in words of one length, given as a row for each letter, some letters at a time."""
+        for start in range(0, len(codes), STRETCH):
+            stop, found = min(len(codes), start + STRETCH), []
+            for size in range(1, min(self.longest, stop) + 1):
+                first = max(start + 1, size)
+                pieces = self.find([codes[first - size + k : stop - size + k + 1] for k in range(size)])
+                if size > 1:
+                    pieces[pieces == self.size] = self.size + 1
+                found.append((size, first, pieces, (pieces <= self.size).any(axis=1)))
+            yield Stretch(start, stop, found)
+
+    def by_length(self, words: pa.Array) -> Iterator[tuple[np.ndarray, Iterator[Stretch]]]:
+        """For words of one length at a time: their places and their pieces."""
         lengths = pc.utf8_length(words).to_numpy(zero_copy_only=False)
         for n in np.unique(lengths[lengths > 0]).tolist():
             rows = np.flatnonzero(lengths == n)
-            codes = np.frombuffer("".join(words.take(pa.array(rows)).to_pylist()).encode("utf-32-le"), np.uint32).reshape(-1, n).astype(np.uint64)
-            spans = {(i, j): self.find(codes[:, i:j]) for j in range(1, n + 1) for i in range(max(0, j - self.longest), j)}
-            yield rows, {(i, j): piece for (i, j), piece in spans.items() if j - i == 1 or (piece < self.size).any()}
+            codes = np.frombuffer("".join(words.take(pa.array(rows)).to_pylist()).encode("utf-32-le"), np.uint32).reshape(-1, n)
+            yield rows, self.stretches(np.ascontiguousarray(codes.T, np.uint64))
 
 
-def forward(spans: dict[tuple[int, int], np.ndarray], chances: np.ndarray) -> list[np.ndarray]:
-    """Probability of each word's first j letters, summed over all segmentations, for every j and language.
+@dataclass
+class Stretch:
+    """Pieces that end after the letters ``start`` + 1 to ``stop`` of some words, by piece length."""
 
-    ``chances`` has a row for each piece and a last one for letters outside the vocabulary.
+    start: int
+    stop: int
+    found: list[tuple[int, int, np.ndarray, np.ndarray]]
+
+    def ending(self, end: int) -> list[tuple[int, np.ndarray]]:
+        """Lengths of the pieces that end here in any word, and each word's piece of that length."""
+        return [(size, pieces[end - first]) for size, first, pieces, used in self.found if end >= first and used[end - first]]
+
+
+def forward(stretches: Iterable[Stretch], chances: np.ndarray, longest: int, words: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Probability of each word's first letters in each language, summed over all segmentations, letter by letter.
+
+    ``chances`` has a row for each piece, one for letters outside the vocabulary and a last one of
+    zeros for longer strings outside it. A probability is a value times the exponential of its
+    scale. The scale moves on every ``RESCALE`` letters, so words of any length stay in range.
     """
-    length = max(j for _, j in spans)
-    rows = len(spans[0, 1])
-    reached = [np.ones((rows, chances.shape[1]))]
-    for j in range(1, length + 1):
-        total = np.zeros((rows, chances.shape[1]))
-        for i in (i for i in range(j) if (i, j) in spans):
-            piece = spans[i, j]
-            weight = chances[piece] if j - i == 1 else np.where((piece < len(chances) - 1)[:, None], chances[piece], 0)
-            total += reached[i] * weight
-        reached.append(total)
-    return reached
+    shape = (words, chances.shape[1])
+    near = deque([(np.ones(shape), np.zeros(shape))], maxlen=longest)
+    yield near[-1]
+    for stretch in stretches:
+        for end in range(stretch.start + 1, stretch.stop + 1):
+            scale, total = near[-1][1], np.zeros(shape)
+            for size, piece in stretch.ending(end):
+                value, own = near[-size]
+                total += (value if own is scale else value * np.exp(own - scale)) * chances[piece]
+            near.append((np.ones(shape), scale + np.log(total)) if end % RESCALE == 0 else (total, scale))
+            yield near[-1]
 
 
 def fit(segmenter: Segmenter, words: pa.Array, counts: np.ndarray) -> np.ndarray:
-    """Piece probabilities of one language from its words and how often they occur."""
-    tables = list(segmenter.by_length(words))
-    chances = np.append(np.full(segmenter.size, 1 / segmenter.size), RARE)[:, None]
+    """Piece probabilities of one language from its words and how often they occur.
+
+    Each pass shares a word's count among its segmentations: from the last letter back, what
+    reaches a place is split over the pieces that end there by what each adds to its probability.
+    """
+    tables = [(rows, list(stretches)) for rows, stretches in segmenter.by_length(words)]
+    chances = np.append(np.full(segmenter.size, 1 / segmenter.size), [RARE, 0])
     for _ in range(ROUNDS):
-        expected = np.zeros(segmenter.size + 1)
-        for rows, spans in tables:
-            length = max(j for _, j in spans)
-            ahead = [a[:, 0] for a in forward(spans, chances)]
-            behind = [np.ones(len(rows))]
-            for i in range(length - 1, -1, -1):
-                total = np.zeros(len(rows))
-                for j in (j for j in range(i + 1, length + 1) if (i, j) in spans):
-                    piece = spans[i, j]
-                    known = (piece < segmenter.size) | (j - i == 1)
-                    share = np.where(known, chances[piece, 0], 0) * behind[length - j]
-                    total += share
-                    expected += np.bincount(piece, counts[rows] * ahead[i] * share / ahead[length], minlength=segmenter.size + 1)
-                behind.append(total)
-        smooth = expected[:-1] + 0.01
-        chances = np.append(smooth / smooth.sum(), RARE)[:, None]
-    return chances[:-1, 0]
-
-
-def _short(words: pa.Array) -> pa.Array:
-    """Letters of words up to ``LONGEST_WORD``; longer ones are cut into parts of that length."""
-    return pc.replace_substring_regex(words, rf"(\pL{{{LONGEST_WORD}}})", r"\1 ")
+        expected = np.zeros(segmenter.size + 2)
+        for rows, stretches in tables:
+            ahead = [(value[:, 0], scale[:, :1]) for value, scale in forward(stretches, chances[:, None], segmenter.longest, len(rows))]
+            held = np.zeros((len(ahead), len(rows)))
+            held[-1] = counts[rows]
+            for stretch in reversed(stretches):
+                for end in range(stretch.stop, stretch.start, -1):
+                    value, scale = ahead[end]
+                    for size, piece in stretch.ending(end):
+                        before, own = ahead[end - size]
+                        share = held[end] * np.exp(own - scale)[:, 0] * before * chances[piece] / value
+                        held[end - size] += share
+                        np.add.at(expected, piece, share)
+        smooth = expected[:-2] + 0.01
+        chances = np.append(smooth / smooth.sum(), [RARE, 0])
+    return chances[:-2]
 
 
 def learn(docs: DataFrame, text: str, label: str, key: str, pieces: list[str], texts: int = TRAINING_TEXTS) -> dict[str, np.ndarray]:
@@ -147,7 +174,7 @@ def learn(docs: DataFrame, text: str, label: str, key: str, pieces: list[str], t
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in parts(batch, "text"):
-                words, places, starts = distinct_words(_short(letters(part.column("text"))))
+                words, places, starts = distinct_words(letters(part.column("text")))
                 languages = pc.dictionary_encode(part.column("label"))
                 codes = np.repeat(languages.indices.to_numpy(zero_copy_only=False), np.diff(starts)).astype(np.int64)
                 pairs, counts = np.unique(codes * len(words) + places, return_counts=True)
@@ -169,17 +196,18 @@ def _predict(pieces: list[str], model: dict[str, np.ndarray]) -> Callable:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segmenter = Segmenter(pieces)
-        chances = np.vstack([np.stack([model[k] for k in languages], axis=1), np.full(len(languages), RARE)]) if languages else None
+        chances = np.vstack([np.stack([model[k] for k in languages], axis=1), np.full(len(languages), RARE), np.zeros(len(languages))]) if languages else None
         for batch in batches:
             for part in parts(batch, "text"):
                 texts = letters(pc.fill_null(part.column("text"), ""))
                 best, score = np.zeros(len(texts), np.int64), np.zeros(len(texts))
                 some = pc.greater(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False) & bool(languages)
                 if some.any():
-                    words, places, starts = distinct_words(_short(texts))
+                    words, places, starts = distinct_words(texts)
                     value = np.zeros((len(words), len(languages)))
-                    for rows, spans in segmenter.by_length(words):
-                        value[rows] = np.log(forward(spans, chances)[-1])
+                    for rows, stretches in segmenter.by_length(words):
+                        last, scale = deque(forward(stretches, chances, segmenter.longest, len(rows)), maxlen=1)[0]
+                        value[rows] = np.log(last) + scale
                     total = sums_by_text(value, places, starts)
                     best = total.argmax(axis=1)
                     score = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)

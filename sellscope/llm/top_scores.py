@@ -3,7 +3,8 @@
 Scores are integers. All are counted by their leading bits; the count tells in
 which bin each query's k-th best score lies, and the next pass counts only that
 bin, by the bits that follow. When all bits are known, so is the k-th score. A last
-pass keeps what reaches it. Scores are computed anew in every pass, never stored.
+pass keeps what reaches it. Scores are computed anew in every pass, never stored;
+the rows are packed into blocks once.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sellscope.llm.common import Scratch, read_documents
-from sellscope.llm.vectors import meetings, one_for_each_key, read_meetings, usable
+from sellscope.llm.vectors import meet, one_for_each_key, query_blocks, read_meetings, row_blocks, usable
 
 SCALE = 1024
 DIGIT = 10
@@ -91,7 +92,10 @@ def top_scores(table: DataFrame, is_query: Column, k: int, vector: str = "embedd
 
     wanted = max(1, min(k, count - 1))
     state = rows.where("asks").select("zone", "id", "vector", F.lit(0).cast("long").alias("chosen"), F.lit(wanted).cast("long").alias("left"))
-    joined = lambda: meetings(state.select("zone", "id", F.concat("vector", F.array(F.col("chosen").cast("double"))).alias("vector")), rows.select("zone", "id", "vector"))
+    packed, numbers = row_blocks(rows.select("zone", "id", "vector"))
+    held = scratch.keep(packed, "row blocks"), numbers
+    asking = lambda: state.select("zone", "id", F.concat("vector", F.array(F.col("chosen").cast("double"))).alias("vector"))
+    joined = lambda: meet(query_blocks(asking()), held)
     for shift in range((passes - 1) * DIGIT, -1, -DIGIT):
         counts = joined().mapInArrow(_histogram(offset, shift), "id long, digit long, count long").groupBy("id", "digit").agg(F.sum("count").alias("count"))
         above = F.sum("count").over(Window.partitionBy("id").orderBy(F.desc("digit"))) - F.col("count")

@@ -30,7 +30,10 @@ def _pack(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"zone": rows["zone"].iloc[:1], "block": rows["block"].iloc[:1], "ids": [rows["id"].to_numpy()], "vectors": [matrix.tobytes()]})
 
 
-def _blocks(df: DataFrame, most: int) -> tuple[DataFrame, dict[int, int]]:
+Blocks = tuple[DataFrame, dict[int, int]]
+
+
+def _blocks(df: DataFrame, most: int) -> Blocks:
     """Rows (zone, id, vector) packed into blocks of about ``most``, and the number of blocks of every zone."""
     counts = {r[0]: -(-r[1] // most) for r in df.groupBy("zone").count().collect()}
     if not counts:
@@ -40,16 +43,29 @@ def _blocks(df: DataFrame, most: int) -> tuple[DataFrame, dict[int, int]]:
     return dealt.groupBy("zone", "block").applyInPandas(_pack, "zone int, block int, ids array<long>, vectors binary"), counts
 
 
+def query_blocks(queries: DataFrame) -> Blocks:
+    """Queries (zone, id, vector) in blocks."""
+    return _blocks(queries, QUERIES_IN_BLOCK)
+
+
+def row_blocks(rows: DataFrame) -> Blocks:
+    """Rows (zone, id, vector) in blocks, larger than those of queries."""
+    return _blocks(rows, ROWS_IN_BLOCK)
+
+
 def meetings(queries: DataFrame, rows: DataFrame) -> DataFrame:
+    """Every query beside all rows of its zone, in blocks; both inputs have columns zone, id and vector."""
+    return meet(query_blocks(queries), row_blocks(rows))
+
+
+def meet(queries: Blocks, rows: Blocks) -> DataFrame:
     """Every block of queries beside every block of rows of the same zone.
 
-    Both inputs have columns zone, id and vector; the number of zones is bounded by
-    the caller. Returns query_ids, query_vectors, ids and vectors, the vectors as
-    bytes of doubles. Each meeting is a row of bounded size with its own key, so the
-    work spreads over all tasks however full a zone is.
+    The number of zones is bounded by the caller. Returns query_ids, query_vectors, ids
+    and vectors, the vectors as bytes of doubles. Each meeting is a row of bounded size
+    with its own key, so the work spreads over all tasks however full a zone is.
     """
-    asking, query_blocks = _blocks(queries, QUERIES_IN_BLOCK)
-    held, row_blocks = _blocks(rows, ROWS_IN_BLOCK)
+    (asking, asking_blocks), (held, held_blocks) = queries, rows
 
     def spread(df: DataFrame, counts: dict[int, int], own: str, other: str) -> DataFrame:
         known = {z: n for z, n in counts.items() if n}
@@ -57,8 +73,8 @@ def meetings(queries: DataFrame, rows: DataFrame) -> DataFrame:
         partners = F.when(number > 0, F.sequence(F.lit(0), number - 1))
         return df.withColumnRenamed("block", own).withColumn(other, F.explode(partners))
 
-    left = spread(asking, row_blocks, "q", "r").withColumnsRenamed({"ids": "query_ids", "vectors": "query_vectors"})
-    return left.join(spread(held, query_blocks, "r", "q"), ["zone", "q", "r"]).select("query_ids", "query_vectors", "ids", "vectors")
+    left = spread(asking, held_blocks, "q", "r").withColumnsRenamed({"ids": "query_ids", "vectors": "query_vectors"})
+    return left.join(spread(held, asking_blocks, "r", "q"), ["zone", "q", "r"]).select("query_ids", "query_vectors", "ids", "vectors")
 
 
 def read_meetings(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
