@@ -232,13 +232,14 @@ def sell_out_rows(spark: SparkSession, data_dir: str, columns: Sequence[str] | N
     return live_rows(kept, tables.read_extract_files(spark, data_dir), columns)
 
 
-def write_clean_table(df: DataFrame, path: str) -> None:
-    """Write a clean table partitioned by month, replacing any previous output.
+def write_clean_table(df: DataFrame, path: str, keep_other_months: bool = False) -> None:
+    """Write a clean table partitioned by month, replacing any previous output or only the months in ``df``.
 
     Rows are dealt by month first, and large months split, so the number of files
     follows the data and not tasks times months.
     """
-    df.hint("rebalance", F.col("month")).write.mode("overwrite").partitionBy("month").parquet(path)
+    mode = "dynamic" if keep_other_months else "static"
+    df.hint("rebalance", F.col("month")).write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy("month").parquet(path)
 
 
 def read_clean_table(spark: SparkSession, path: str, schema) -> DataFrame:

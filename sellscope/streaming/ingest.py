@@ -18,12 +18,14 @@ Lines whose extract the catalogue lacks are stored the same way after the stream
 The stream's checkpoint records which catalogue files were processed, so a
 restart neither skips nor repeats one. Superseded files are removed when the
 clean tables are published: the store minus every extract a logged file
-supersedes, written partitioned by month. The published tables equal the
-batch ETL's clean tables.
+supersedes, partitioned by month. Only months whose lines changed are
+written. The published tables equal the batch ETL's clean tables.
 """
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -85,17 +87,46 @@ def published_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return out
 
 
+def changed_months(table: DataFrame, published: DataFrame) -> dict[date | None, bool]:
+    """Months in which two states of a clean table hold different lines, and whether ``table`` has any line there.
+
+    Lines never change under their id, so the number of lines and a checksum of their ids tell an
+    extract's part of a month. Only the ids and the month are read. At most a row a month is collected.
+    """
+    line = F.xxhash64("line_id").cast("decimal(20,0)")
+    sides = [side.select("month", "extract_id", F.lit(sign).alias("lines"), (line * sign).alias("ids")) for side, sign in ((table, 1), (published, -1))]
+    parts = sides[0].union(sides[1]).groupBy("month", "extract_id").agg(F.sum("lines").alias("lines"), F.sum("ids").alias("ids"), F.max("lines").alias("wanted"))
+    months = parts.groupBy("month").agg(F.max(F.expr("lines <> 0 or ids <> 0")).alias("changed"), (F.max("wanted") > 0).alias("wanted"))
+    return {r.month: r.wanted for r in months.where("changed").collect()}
+
+
+def publish_months(table: DataFrame, path: str, schema: StructType) -> None:
+    """Bring the published table at ``path`` up to date, leaving the files of unchanged months alone.
+
+    A month that lost all its lines is overwritten with no rows, which replacing partitions can't do.
+    """
+    spark = table.sparkSession
+    changed = changed_months(table, read_sink(spark, path, schema))
+    filled = [month for month, wanted in changed.items() if wanted]
+    if filled:
+        inside = F.col("month").isin([m for m in filled if m]) | (F.col("month").isNull() if None in filled else F.lit(False))
+        etl.write_clean_table(table.where(inside), path, keep_other_months=True)
+    for month in changed.keys() - set(filled):
+        folder = month.isoformat() if month else "__HIVE_DEFAULT_PARTITION__"
+        table.drop("month").limit(0).write.mode("overwrite").parquet(f"{path}/month={folder}")
+
+
 def publish(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """Write the published clean tables (partitioned by month) and their quarantines; return the tables."""
+    """Bring the published clean tables and their quarantines up to date; return the tables."""
     log = read_sink(spark, f"{root}/log", LOG_SCHEMA)
     dead = log.select(F.col("supersedes_id").alias("extract_id")).where(F.col("extract_id").isNotNull()).distinct()
     written = {}
     for feed, table in published_tables(spark, root).items():
         schema = FEEDS[feed][3]
-        etl.write_clean_table(table, f"{root}/{feed}/clean")
+        publish_months(table, f"{root}/{feed}/clean", schema)
         q = read_sink(spark, f"{root}/{feed}/quarantine_store", QUARANTINE_SCHEMA).select(*[f.name for f in QUARANTINE_SCHEMA])
         etl.write_quarantine(q.join(dead, on="extract_id", how="left_anti").select(*[f.name for f in QUARANTINE_SCHEMA]), f"{root}/{feed}/quarantine")
-        written[feed] = etl.read_clean_table(spark, f"{root}/{feed}/clean", schema)
+        written[feed] = read_sink(spark, f"{root}/{feed}/clean", schema).select(*schema.names)
     return written
 
 
@@ -150,7 +181,7 @@ def ingest_extracts_incremental(
 def ingested_clean_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None, catalog_dir: str | None = None) -> dict[str, DataFrame]:
     """The published clean tables of an ingest folder."""
     root = output_dir(spark, catalog_dir or data_dir, "ingest", base=out_dir)
-    return {feed: etl.read_clean_table(spark, f"{root}/{feed}/clean", FEEDS[feed][3]) for feed in FEEDS}
+    return {feed: read_sink(spark, f"{root}/{feed}/clean", schema).select(*schema.names) for feed, (*_, schema) in FEEDS.items()}
 
 
 # The ingest log after every delivered file is loaded.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 import shutil
@@ -134,3 +135,36 @@ def test_ingest_loads_lines_of_uncatalogued_extracts(spark, small_dir, tmp_path)
     loaded = ingest.ingested_clean_tables(spark, str(source), str(tmp_path / "out"))
     for feed, whole in (("sell_in", etl.sell_in_rows(spark, str(source))), ("sell_out", etl.sell_out_rows(spark, str(source)))):
         assert loaded[feed].exceptAll(whole.select(loaded[feed].columns)).count() == 0 and loaded[feed].count() == whole.count()
+
+
+def test_publishing_writes_only_changed_months(spark, tmp_path):
+    path = str(tmp_path / "clean")
+    schema = etl.CLEAN_SELL_OUT_SCHEMA
+
+    def table(lines):
+        rows = [{"line_id": i, "extract_id": e, "month": m and dt.date(2024, m, 1), "sku": f"s{i}"} for i, e, m in lines]
+        return spark.createDataFrame([tuple(r.get(n) for n in schema.names) for r in rows], schema)
+
+    def files():
+        return {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{path}/month=*/part-*.parquet")}
+
+    def held():
+        return sorted((r.line_id, r.extract_id, r.month and r.month.month, r.sku) for r in spark.read.schema(schema).parquet(path).collect())
+
+    states = [
+        [(1, 1, 1), (2, 1, 1), (3, 2, 2), (4, 3, 3), (5, 3, None)],
+        [(1, 1, 1), (2, 1, 1), (6, 4, 3), (7, 4, 4)],  # months 2 and null lose all lines, 3 is replaced, 4 is new
+        [(1, 1, 1), (8, 1, 1), (6, 4, 3), (7, 4, 4)],  # as many lines in month 1, but not the same
+        [],
+    ]
+    emptied = {"2024-02-01", "__HIVE_DEFAULT_PARTITION__"}
+    kept = [set(), {"2024-01-01"}, {"2024-03-01", "2024-04-01", *emptied}, emptied]
+    for state, months in zip(states, kept):
+        before = files()
+        ingest.publish_months(table(state), path, schema)
+        assert held() == sorted((i, e, m, f"s{i}") for i, e, m in state)
+        assert {f.split("month=")[1].split("/")[0] for f, time in files().items() if before.get(f) == time} == months
+        assert not ingest.changed_months(table(state), spark.read.schema(schema).parquet(path))
+    before = files()
+    ingest.publish_months(table([]), path, schema)
+    assert files() == before
