@@ -169,12 +169,12 @@ def keep_operation(df: DataFrame, col: str = "operation", value: str = "Venda")
 
 def exclude_matching(df: DataFrame, col: str = "production_line", text: str = "promocionais") -> DataFrame:
     """Drop rows whose text contains ``text`` in any case; null is kept."""
-    return df.filter(~F.coalesce(is_matching(F.col(col), text), F.lit(False)))
+    return df.filter(~is_matching(F.col(col), text))
 
 
 def is_matching(c: Column, text: str) -> Column:
-    """Case-insensitive containment test."""
-    return F.lower(c).contains(text.lower())
+    """Case-insensitive containment test; null contains nothing."""
+    return F.coalesce(F.lower(c).contains(text.lower()), F.lit(False))
 
 
 def require_value(df: DataFrame, col: str = "amount") -> DataFrame:

@@ -18,23 +18,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sellscope.functions.months import (
-    is_missing_text,
-    is_sell_in_month,
-    month_key,
-    month_start,
-    parse_sell_in_month,
-    parse_sell_out_date,
-    year_text,
-)
-from sellscope.functions.numbers import (
-    dot_decimal,
-    is_blank_measure,
-    is_dot_decimal,
-    stripped_decimal,
-    truncated_count,
-)
-from sellscope.operators.cleaning import impute_category, is_matching
+from sellscope.functions.months import is_missing_text, is_sell_in_month, year_text
+from sellscope.functions.numbers import dot_decimal, is_blank_measure, is_dot_decimal, stripped_decimal
+from sellscope.operators import cleaning
+from sellscope.operators.aggregates import table_shape as counted
 from sellscope.operators.lineage import LINE_KEY, dedupe_lines, drop_superseded, live_lines
 from sellscope.session import output_dir
 from sellscope.sources import tables
@@ -81,10 +68,9 @@ def check_sell_in(lines: DataFrame) -> DataFrame:
 
 def check_sell_out(lines: DataFrame) -> DataFrame:
     """Add ``sale_date`` and ``reason`` 'date' for non-missing text no format reads."""
-    d = parse_sell_out_date(F.col("month_text"))
     reason = F.when(F.col("sale_date").isNull() & ~is_missing_text(F.col("month_text")), F.lit("date"))
     return (
-        lines.withColumn("sale_date", d)
+        cleaning.parse_dates_lenient(lines)
         .withColumn("reason", reason)
         .withColumn("raw_value", F.when(F.col("reason").isNotNull(), F.col("month_text")))
     )
@@ -95,7 +81,7 @@ def sell_in_stage() -> Column:
     return (
         F.when(F.col("reason").isNotNull(), F.lit("quarantined"))
         .when(~F.coalesce(F.col("operation") == F.lit(SALE_OPERATION), F.lit(False)), F.lit("operation"))
-        .when(F.coalesce(is_matching(F.col("production_line"), PROMOTIONAL_TEXT), F.lit(False)), F.lit("promotional"))
+        .when(cleaning.is_matching(F.col("production_line"), PROMOTIONAL_TEXT), F.lit("promotional"))
         .when(dot_decimal(F.col("amount")).isNull(), F.lit("null_amount"))
     )
 
@@ -107,35 +93,6 @@ def sell_out_stage() -> Column:
     )
 
 
-def _type_sell_in(kept: DataFrame) -> DataFrame:
-    kept = kept.withColumn("month", parse_sell_in_month(F.col("month_text")))
-    typed = kept.select(
-        "line_id", "extract_id", "loaded_at", "month_text",
-        F.col("month").alias("sale_date"),
-        "month",
-        month_key(F.col("month")).alias("month_key"),
-        "operation", "business_line", "country", "region", "customer", "state", "production_line",
-        "pack_weight", "pack_format", "product_name", "product_group", "city", "channel",
-        "regional_manager", "salesperson", "sku", "product_type",
-        dot_decimal(F.col("amount")).alias("amount"),
-        dot_decimal(F.col("net_weight")).alias("net_weight"),
-        truncated_count(F.col("quantity")).alias("quantity"),
-    )
-    return impute_category(typed, "product_type", "production_line", "MARSHMALLOW", "MARSH")
-
-
-def _type_sell_out(kept: DataFrame) -> DataFrame:
-    return kept.select(
-        "line_id", "extract_id", "loaded_at", "month_text", "sale_date",
-        month_start(F.col("sale_date")).alias("month"),
-        month_key(month_start(F.col("sale_date"))).alias("month_key"),
-        "distributor", "outlet_state", "outlet_city", "segment", "sku", "product_name",
-        stripped_decimal(F.col("amount")).alias("amount"),
-        truncated_count(F.col("units")).alias("units"),
-        stripped_decimal(F.col("boxes")).alias("boxes"),
-    )
-
-
 # --------------------------------------------------------------------------
 # Operators over DataFrames
 # --------------------------------------------------------------------------
@@ -144,14 +101,21 @@ def _type_sell_out(kept: DataFrame) -> DataFrame:
 def kept_sell_in(lines: DataFrame) -> DataFrame:
     """Row-local part of the sell-in ETL: typed rows that pass every check and filter.
 
+    The exact match on the operation comes first, so that the scan can skip row groups by it.
     Copies and superseded extracts are still present; see :func:`clean_sell_in`.
     """
-    return _type_sell_in(check_sell_in(lines).where(sell_in_stage().isNull())).select(*SELL_IN_COLUMNS)
+    sales = cleaning.exclude_matching(cleaning.keep_operation(lines, value=SALE_OPERATION), text=PROMOTIONAL_TEXT)
+    readable = check_sell_in(sales).where(F.col("reason").isNull())
+    typed = cleaning.require_value(readable.withColumns({c: dot_decimal(F.col(c)) for c in ["amount", "net_weight"]}))
+    dated = cleaning.add_month_key(cleaning.parse_month_labels(typed, out="sale_date"))
+    return cleaning.impute_category(cleaning.coerce_counts(dated, ["quantity"])).select(*SELL_IN_COLUMNS)
 
 
 def kept_sell_out(lines: DataFrame) -> DataFrame:
     """Row-local part of the sell-out ETL: typed rows with a readable date and positive value."""
-    return _type_sell_out(check_sell_out(lines).where(sell_out_stage().isNull())).select(*SELL_OUT_COLUMNS)
+    readable = check_sell_out(lines).where(F.col("reason").isNull())
+    typed = cleaning.keep_positive(cleaning.clean_amounts(readable, ["amount", "boxes"]))
+    return cleaning.coerce_counts(cleaning.add_month_key(typed), ["units"]).select(*SELL_OUT_COLUMNS)
 
 
 def clean_sell_in(lines: DataFrame, extract_files: DataFrame) -> DataFrame:
@@ -301,19 +265,13 @@ def run_quarantine_sell_out(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row and column counts of both clean tables, the ETL's sanity check."""
-    sell_in = _counted(sell_in_rows(spark, data_dir, []), "sell_in", len(SELL_IN_COLUMNS))
-    return sell_in.unionByName(_counted(sell_out_rows(spark, data_dir, []), "sell_out", len(SELL_OUT_COLUMNS)))
-
-
-def _counted(df: DataFrame, name: str, columns: int) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("row_count")).select(
-        F.lit(name).alias("name"), "row_count", F.lit(columns).cast("int").alias("column_count")
-    )
+    sell_in = counted(sell_in_rows(spark, data_dir, []), "sell_in", len(SELL_IN_COLUMNS))
+    return sell_in.unionByName(counted(sell_out_rows(spark, data_dir, []), "sell_out", len(SELL_OUT_COLUMNS)))
 
 
 def shape_of(sell_in: DataFrame, sell_out: DataFrame) -> DataFrame:
     """One row per clean table: name, row count and column count."""
-    return _counted(sell_in, "sell_in", len(sell_in.columns)).unionByName(_counted(sell_out, "sell_out", len(sell_out.columns)))
+    return counted(sell_in, "sell_in").unionByName(counted(sell_out, "sell_out"))
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

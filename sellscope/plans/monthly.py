@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from sellscope.functions.months import month_key, month_label
 from sellscope.operators import alignment as al
 from sellscope.operators import series as se
+from sellscope.operators.aggregates import distinct_count
 from sellscope.operators.cleaning import since_month
 from sellscope.plans.etl import (
     CLEAN_SELL_IN_SQL,
@@ -165,8 +166,7 @@ def monthly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def sell_in_region_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct regions per sell-in month, plus a row with null month for the whole table."""
     si = sell_in_values(spark, data_dir, ["month", "region"])
-    out = si.rollup("month").agg(F.count_distinct("region").alias("regions"))
-    return out.select("month", F.col("regions").cast("bigint").alias("regions"))
+    return distinct_count(si, "region", by=["month"])
 
 
 # --------------------------------------------------------------------------

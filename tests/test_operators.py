@@ -105,14 +105,18 @@ def test_impute_and_filters(spark):
 
 def test_totals_skip_null_months(spark):
     df = spark.createDataFrame([(D(2023, 1, 1), Decimal(10)), (None, Decimal(5))], "month date, amount decimal(24,6)")
-    assert ag.global_totals(df, ["amount"]).first().amount == Decimal(15)
+    sides = df.withColumns({"region": F.lit("A"), "quantity": F.lit(1), "units": F.lit(1), "boxes": F.lit(1)})
+    total = kpis.kpi_table(sides, sides).first()
+    assert total.sell_in_amount == total.sell_out_amount == Decimal(15) and total.sell_through_pct == 100.0
     assert [(r.month, r.amount) for r in al.monthly_totals(df, ["amount"]).collect()] == [(D(2023, 1, 1), Decimal(10))]
 
 
 def test_ticket_zero_volume(spark):
-    df = spark.createDataFrame([(Decimal(100), 0)], "amount decimal(24,6), n long")
-    assert ag.average_ticket(df, "amount", "n").first().ticket == 0.0
-    assert ag.average_ticket(df, "amount", "n", on_zero=None).first().ticket is None
+    df = spark.createDataFrame([(D(2023, 1, 1), Decimal(100), 0)], "month date, amount decimal(24,6), units long")
+    sides = df.withColumns({"region": F.lit("A"), "quantity": F.col("units"), "boxes": F.col("units")})
+    row = kpis.kpi_table(sides, sides).first()
+    assert (row.sell_in_ticket, row.sell_out_ticket) == (0.0, 0.0)
+    assert se.monthly_ticket(al.align_inner(al.combine_monthly(df, df))).first().ticket is None
 
 
 def test_regions_and_shares(spark):
