@@ -20,9 +20,13 @@ PASSAGE_BYTES = 200
 PASSAGE_WORDS = 50
 
 
-def _with_key(docs: DataFrame) -> DataFrame:
-    """Add ``_key``, which tells documents apart even where ids are null or shared: the id and a checksum of the text."""
-    return docs.withColumn("_key", F.struct("doc_id", F.crc32(F.coalesce(F.col("text"), F.lit("")).cast("binary")).alias("check")))
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Each document as ``doc``, so that no column name can clash, and a ``key`` that tells documents apart.
+
+    Ids may be null or shared, so the key is the id and a checksum of the text.
+    """
+    key = F.struct("doc_id", F.crc32(F.coalesce(F.col("text"), F.lit("")).cast("binary")).alias("check"))
+    return docs.select(key.alias("key"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -34,12 +38,11 @@ def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep of each near-duplicate group the document with the smallest id; of equal rows one stays."""
-    keyed = _with_key(docs)
-    groups = simhash.near_duplicates(keyed, key="_key").where("key = component").groupBy("key").count()
+    rows = _keyed(docs)
+    groups = simhash.near_duplicates(rows.select("key", "doc.text"), key="key").where("key = component").groupBy("key").count()
     kept = Scratch(spark).keep(groups, "kept")
-    once, more = kept.where("count = 1"), kept.where("count > 1")
-    single = keyed.join(once, keyed["_key"] == once.key, "left_semi").select(docs.columns)
-    return single.union(keyed.join(more, keyed["_key"] == more.key, "left_semi").select(docs.columns).distinct())
+    single, repeated = (rows.join(kept.where(which), "key", "left_semi").select("doc.*") for which in ("count = 1", "count > 1"))
+    return single.union(repeated.distinct())
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -56,11 +59,10 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or drop documents so that sources reach their weights. Rows equal in id and text are taken equally often."""
-    keyed = _with_key(docs)
-    chosen = mixture.mix(keyed, key="_key").groupBy("key").agg(F.max("copies").cast("int").alias("_copies")).where("_copies > 0")
-    chosen = Scratch(spark).keep(chosen.withColumnRenamed("key", "_chosen"), "copies")
-    taken = keyed.join(chosen, F.col("_key") == F.col("_chosen"))
-    return taken.select(*docs.columns, F.explode(F.array_repeat(F.lit(0), F.col("_copies"))).alias("_copy")).select(docs.columns)
+    rows = _keyed(docs)
+    chosen = mixture.mix(rows.select("key", "doc.text", "doc.source"), key="key").groupBy("key").agg(F.max("copies").cast("int").alias("copies"))
+    chosen = Scratch(spark).keep(chosen.where("copies > 0"), "copies")
+    return rows.join(chosen, "key").select("doc", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("doc.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -7,14 +7,15 @@ import pytest
 import corpus_pipeline as pipeline
 from sellscope.llm import mixture
 
-# Extra columns carry names that the operators use themselves.
-SCHEMA = "doc_id long, text string, lang string, source string, n_chars int, key string, copies int, size int, component long"
+# Extra columns carry names that the stages and operators use themselves.
+EXTRA = ["key", "copies", "size", "component", "doc", "count", "col", "language", "kept", "_key", "_copies", "_order", "_bucket"]
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars int, " + ", ".join(f"{name} int" for name in EXTRA)
 ENGLISH = "the of and to in that is was he for it with as his on be at by had not are but from or have an they which one you".split()
 GERMAN = "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als auch es an werden aus er hat dass sie nach".split()
 
 
 def table(spark, rows):
-    return spark.createDataFrame([(i, t, lang, source, None if t is None else len(t), "k", 7, 7, 7) for i, t, lang, source in rows], SCHEMA).repartition(3)
+    return spark.createDataFrame([(i, t, lang, source, None if t is None else len(t), *range(len(EXTRA))) for i, t, lang, source in rows], SCHEMA).repartition(3)
 
 
 @pytest.fixture(scope="module")

@@ -54,6 +54,12 @@ def test_components_equal_brute_force(spark, most_in_tree):
     assert len(found) == len(texts) and len(set(expected.values())) < len(texts) - 20
 
 
+@pytest.mark.parametrize("count", [65535, 65536, 65537, 65538, 65539, 140000])
+def test_fingerprints_of_very_long_texts(count):
+    text = " ".join(random.Random(count).choices("One two three FOUR five".split(), k=count))
+    assert simhash.fingerprint(text.encode()) == plain_fingerprint(text)
+
+
 def test_tree_finds_all_within_the_radius():
     rng = np.random.default_rng(1)
     values = np.unique(rng.integers(0, 2**63, 20, dtype=np.uint64)[:, None] ^ (np.uint64(1) << rng.integers(0, 63, (20, 12)).astype(np.uint64)))
