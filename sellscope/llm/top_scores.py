@@ -4,7 +4,8 @@ Scores are integers. All are counted by their leading bits; the count tells in
 which bin each query's k-th best score lies, and the next pass counts only that
 bin, by the bits that follow. When all bits are known, so is the k-th score. A last
 pass keeps what reaches it. Scores are computed anew in every pass, never stored;
-the rows are packed into blocks once.
+the rows are packed into blocks once. A block's own k-th best score is never above
+that of all rows, so its bins below that score are not counted.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sellscope.llm.common import Scratch, read_documents
-from sellscope.llm.vectors import meet, one_for_each_key, query_blocks, read_meetings, row_blocks, usable
+from sellscope.llm.vectors import QUERIES_IN_BLOCK, meet, one_for_each_key, read_meetings, row_blocks, usable
 
 SCALE = 1024
 DIGIT = 10
@@ -30,23 +31,27 @@ def _products(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return queries.astype(np.int64) @ rows.T.astype(np.int64)
 
 
-def _split(queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Vectors and, in the last column, the leading digits chosen so far."""
-    return queries[:, :-1], queries[:, -1].astype(np.int64)
+def _meetings(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Query ids, their vectors, their leading digits chosen so far (the last component), row ids and rows; few queries at a time."""
+    for query_ids, queries, ids, rows in read_meetings(batch):
+        for at in range(0, len(query_ids), QUERIES_IN_BLOCK):
+            some = queries[at : at + QUERIES_IN_BLOCK]
+            yield query_ids[at : at + QUERIES_IN_BLOCK], some[:, :-1], some[:, -1].astype(np.int64), ids, rows
 
 
-def _histogram(offset: int, shift: int) -> Callable:
-    """Count scores by their digit at ``shift``, where the digits before it are the chosen ones."""
+def _histogram(offset: int, shift: int, k: int) -> Callable:
+    """Count scores by their digit at ``shift``, where the digits before it are the chosen ones, down to the block's ``k``-th best."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for query_ids, queries, ids, rows in read_meetings(batch):
-                vectors, chosen = _split(queries)
+            for query_ids, vectors, chosen, ids, rows in _meetings(batch):
                 scores = _products(vectors, rows) + offset
                 counted = (scores >> (shift + DIGIT) == chosen[:, None]) & (query_ids[:, None] != ids[None, :])
                 digits = (scores >> shift & ((1 << DIGIT) - 1)) + (np.arange(len(query_ids)) << DIGIT)[:, None]
-                bins, counts = np.unique(digits[counted], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(query_ids[bins >> DIGIT]), pa.array(bins & ((1 << DIGIT) - 1)), pa.array(counts)], names=["id", "digit", "count"])
+                counts = np.bincount(digits[counted], minlength=len(query_ids) << DIGIT).reshape(len(query_ids), -1)
+                above = counts[:, ::-1].cumsum(axis=1)[:, ::-1] - counts
+                asks, bins = np.nonzero((counts > 0) & (above < k))
+                yield pa.RecordBatch.from_arrays([pa.array(query_ids[asks]), pa.array(bins), pa.array(counts[asks, bins])], names=["id", "digit", "count"])
 
     return run
 
@@ -56,8 +61,7 @@ def _reaching(offset: int, k: int) -> Callable:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for query_ids, queries, ids, rows in read_meetings(batch):
-                vectors, least = _split(queries)
+            for query_ids, vectors, least, ids, rows in _meetings(batch):
                 scores = _products(vectors, rows)
                 asks, found = np.nonzero((scores + offset >= least[:, None]) & (query_ids[:, None] != ids[None, :]))
                 values = scores[asks, found]
@@ -95,9 +99,10 @@ def top_scores(table: DataFrame, is_query: Column, k: int, vector: str = "embedd
     packed, numbers = row_blocks(rows.select("zone", "id", "vector"))
     held = scratch.keep(packed, "row blocks"), numbers
     asking = lambda: state.select("zone", "id", F.concat("vector", F.array(F.col("chosen").cast("double"))).alias("vector"))
-    joined = lambda: meet(query_blocks(asking()), held)
+    # Queries in blocks as large as those of rows: the rows then travel to fewer of them.
+    joined = lambda: meet(row_blocks(asking()), held)
     for shift in range((passes - 1) * DIGIT, -1, -DIGIT):
-        counts = joined().mapInArrow(_histogram(offset, shift), "id long, digit long, count long").groupBy("id", "digit").agg(F.sum("count").alias("count"))
+        counts = joined().mapInArrow(_histogram(offset, shift, k), "id long, digit long, count long").groupBy("id", "digit").agg(F.sum("count").alias("count"))
         above = F.sum("count").over(Window.partitionBy("id").orderBy(F.desc("digit"))) - F.col("count")
         counts = counts.select(F.col("id").alias("i"), "digit", "count", above.alias("above"))
         at = (state.id == counts.i) & (counts.above < state.left) & (counts.above + counts["count"] >= state.left)

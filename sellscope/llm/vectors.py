@@ -63,7 +63,8 @@ def meet(queries: Blocks, rows: Blocks) -> DataFrame:
 
     The number of zones is bounded by the caller. Returns query_ids, query_vectors, ids
     and vectors, the vectors as bytes of doubles. Each meeting is a row of bounded size
-    with its own key, so the work spreads over all tasks however full a zone is.
+    with its own key, so the work spreads over all tasks however full a zone is. Both
+    sides are shuffled: repeated for every partner, neither is small enough to broadcast.
     """
     (asking, asking_blocks), (held, held_blocks) = queries, rows
 
@@ -74,7 +75,7 @@ def meet(queries: Blocks, rows: Blocks) -> DataFrame:
         return df.withColumnRenamed("block", own).withColumn(other, F.explode(partners))
 
     left = spread(asking, held_blocks, "q", "r").withColumnsRenamed({"ids": "query_ids", "vectors": "query_vectors"})
-    return left.join(spread(held, asking_blocks, "r", "q"), ["zone", "q", "r"]).select("query_ids", "query_vectors", "ids", "vectors")
+    return left.hint("merge").join(spread(held, asking_blocks, "r", "q"), ["zone", "q", "r"]).select("query_ids", "query_vectors", "ids", "vectors")
 
 
 def read_meetings(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:

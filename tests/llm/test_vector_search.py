@@ -93,3 +93,9 @@ def test_queries_beside_a_large_group_of_equal_vectors_meet_it(spark, monkeypatc
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(matrix)], "vec_id long, embedding array<double>")
     found = neighbours.nearest(table, F.col("vec_id") >= 1920, 100).where("id < 1200").select("query_id").distinct().count()
     assert found == 80
+
+
+def test_repeated_blocks_are_not_broadcast(spark):
+    table = spark.range(200).select(F.lit(0).alias("zone"), "id", F.array(F.rand(1), F.rand(2)).alias("vector"))
+    plan = vectors.meetings(table.where("id < 9"), table)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
