@@ -3,17 +3,18 @@
 The extract catalogue is read as a stream (one record per delivered file, in
 delivery order). For each micro-batch of delivered files:
 
-* their lines are read (a filter on the batch's extract ids, which reaches the
-  scan and skips files and row groups without them),
+* their lines are read (the range of the batch's extract ids reaches the
+  scan and skips files and row groups outside it),
   cleaned row-locally with the batch ETL's own checks, de-duplicated on line
-  identity and written to a line store partitioned by ``extract_id``, using
-  dynamic partition overwrite: merging a file's lines by identity is
-  replacing its partition, and replaying a batch after a failure rewrites the
-  same partitions;
-* unreadable lines go to a quarantine store, partitioned the same way;
+  identity and written to the batch's folder of a line store. Replaying a batch
+  after a failure rewrites its folder, and of a file that is delivered again the
+  last batch counts. The number of files follows the data, however many extracts
+  there are;
+* unreadable lines go to a quarantine store, kept the same way;
 * the files are recorded in an ingest log partitioned by batch id.
 
-Lines whose extract the catalogue lacks are stored the same way after the stream.
+Lines whose extract the catalogue lacks are stored after the stream, in a folder of
+their own that every run rewrites.
 
 The stream's checkpoint records which catalogue files were processed, so a
 restart neither skips nor repeats one. Superseded files are removed when the
@@ -39,52 +40,63 @@ from sellscope.streaming.sources import read_sink, run_available, stream_table
 
 LOG_SCHEMA = StructType(EXTRACT_FILES_SCHEMA.fields + [StructField("batch_id", LongType(), True)])
 
+# Comes before every batch of the stream.
+UNCATALOGUED = -1
+
 FEEDS = {
     "sell_in": ("sellin_lines", etl.kept_sell_in, etl.check_sell_in, CLEAN_SELL_IN_SCHEMA),
     "sell_out": ("sellout_lines", etl.kept_sell_out, etl.check_sell_out, CLEAN_SELL_OUT_SCHEMA),
 }
 
 
-def _write_by_extract(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("extract_id").parquet(path)
+def ingest_dir(spark: SparkSession, data_dir: str, out_dir: str | None) -> str:
+    """Where an ingest keeps its stores, log, checkpoint and published tables."""
+    return output_dir(spark, data_dir, "ingest_by_batch", base=out_dir)
 
 
-def store_lines(root: str, feed: str, lines: DataFrame) -> None:
-    """Clean a feed's lines and store them by extract, the unreadable ones apart."""
+def store_lines(root: str, feed: str, lines: DataFrame, batch_id: int) -> None:
+    """Clean a feed's lines and store them as those of one batch, the unreadable ones apart."""
     _, kept, check, _ = FEEDS[feed]
-    _write_by_extract(dedupe_lines(kept(lines)), f"{root}/{feed}/store")
+    dedupe_lines(kept(lines)).write.mode("overwrite").parquet(f"{root}/{feed}/store/batch_id={batch_id}")
     bad = check(lines).where(F.col("reason").isNotNull()).select(*LINE_KEY, "reason", "raw_value")
-    _write_by_extract(dedupe_lines(bad), f"{root}/{feed}/quarantine_store")
+    dedupe_lines(bad).write.mode("overwrite").parquet(f"{root}/{feed}/quarantine_store/batch_id={batch_id}")
+
+
+def stored_lines(spark: SparkSession, root: str, store: str, schema: StructType) -> DataFrame:
+    """A store's lines without those of superseded extracts and of earlier deliveries of the same extract."""
+    log = read_sink(spark, f"{root}/log", LOG_SCHEMA)
+    dead = log.where(F.col("supersedes_id").isNotNull()).select(F.col("supersedes_id").alias("extract"), F.lit(None).cast("bigint").alias("last"))
+    again = log.groupBy(F.col("extract_id").alias("extract")).agg(F.max("batch_id").alias("last"), F.min("batch_id").alias("first")).where("first < last")
+    # Few files are replaced or come again.
+    replaced = F.broadcast(dead.union(again.select("extract", "last")))
+    stored = read_sink(spark, f"{root}/{store}", StructType([*schema.fields, StructField("batch_id", LongType(), True)]))
+    gone = (F.col("extract_id") == F.col("extract")) & (F.col("last").isNull() | (F.col("batch_id") < F.col("last")))
+    return stored.join(replaced, gone, "left_anti").select(*schema.names)
 
 
 def load_uncatalogued(spark: SparkSession, data_dir: str, root: str) -> None:
-    """Store the lines of extracts that no catalogue entry names. Running it again replaces the same partitions."""
-    known = read_sink(spark, f"{root}/log", LOG_SCHEMA).select("extract_id")
+    """Store the lines of extracts that no catalogue entry names. Running it again replaces them."""
+    known = F.broadcast(read_sink(spark, f"{root}/log", LOG_SCHEMA).select("extract_id"))
     for feed, (table, *_) in FEEDS.items():
         lines = tables.read_table(spark, data_dir, table)
-        store_lines(root, feed, lines.join(known, on="extract_id", how="left_anti").select(*lines.columns))
+        store_lines(root, feed, lines.join(known, on="extract_id", how="left_anti").select(*lines.columns), UNCATALOGUED)
 
 
 def load_batch(spark: SparkSession, data_dir: str, root: str, files: DataFrame, batch_id: int) -> None:
     """Clean and store the lines of one micro-batch of delivered files, then log the files."""
-    delivered = files.select("feed", "extract_id").collect()
     for feed, (table, *_) in FEEDS.items():
-        ids = [r.extract_id for r in delivered if r.feed == feed]
-        if ids:
-            store_lines(root, feed, tables.read_table(spark, data_dir, table).where(F.col("extract_id").isin(ids)))
+        delivered = files.where(F.col("feed") == feed).select("extract_id")
+        first, last = delivered.agg(F.min("extract_id"), F.max("extract_id")).first()
+        if first is not None:
+            lines = tables.read_table(spark, data_dir, table).where(F.col("extract_id").between(first, last))
+            store_lines(root, feed, lines.join(F.broadcast(delivered), on="extract_id", how="left_semi").select(*lines.columns), batch_id)
     logged = files.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     logged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{root}/log")
 
 
 def published_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """Clean tables of the store: every logged extract's lines minus superseded extracts."""
-    log = read_sink(spark, f"{root}/log", LOG_SCHEMA)
-    dead = log.select(F.col("supersedes_id").alias("extract_id")).where(F.col("extract_id").isNotNull()).distinct()
-    out = {}
-    for feed, (_, _, _, schema) in FEEDS.items():
-        store = read_sink(spark, f"{root}/{feed}/store", schema).select(*[f.name for f in schema])
-        out[feed] = store.join(dead, on="extract_id", how="left_anti").select(*[f.name for f in schema])
-    return out
+    return {feed: stored_lines(spark, root, f"{feed}/store", schema) for feed, (*_, schema) in FEEDS.items()}
 
 
 def changed_months(table: DataFrame, published: DataFrame) -> dict[date | None, bool]:
@@ -118,14 +130,11 @@ def publish_months(table: DataFrame, path: str, schema: StructType) -> None:
 
 def publish(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """Bring the published clean tables and their quarantines up to date; return the tables."""
-    log = read_sink(spark, f"{root}/log", LOG_SCHEMA)
-    dead = log.select(F.col("supersedes_id").alias("extract_id")).where(F.col("extract_id").isNotNull()).distinct()
     written = {}
     for feed, table in published_tables(spark, root).items():
         schema = FEEDS[feed][3]
         publish_months(table, f"{root}/{feed}/clean", schema)
-        q = read_sink(spark, f"{root}/{feed}/quarantine_store", QUARANTINE_SCHEMA).select(*[f.name for f in QUARANTINE_SCHEMA])
-        etl.write_quarantine(q.join(dead, on="extract_id", how="left_anti").select(*[f.name for f in QUARANTINE_SCHEMA]), f"{root}/{feed}/quarantine")
+        etl.write_quarantine(stored_lines(spark, root, f"{feed}/quarantine_store", QUARANTINE_SCHEMA), f"{root}/{feed}/quarantine")
         written[feed] = read_sink(spark, f"{root}/{feed}/clean", schema).select(*schema.names)
     return written
 
@@ -162,7 +171,7 @@ def ingest_extracts_incremental(
     ``catalog_dir`` holds the extract catalogue stream (``extract_files``);
     it defaults to ``data_dir``. Line tables are read from ``data_dir``.
     """
-    root = output_dir(spark, catalog_dir or data_dir, "ingest", base=out_dir)
+    root = ingest_dir(spark, catalog_dir or data_dir, out_dir)
     catalogue = stream_table(spark, catalog_dir or data_dir, "extract_files", max_files_per_trigger)
 
     def process(files: DataFrame, batch_id: int) -> None:
@@ -180,7 +189,7 @@ def ingest_extracts_incremental(
 
 def ingested_clean_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None, catalog_dir: str | None = None) -> dict[str, DataFrame]:
     """The published clean tables of an ingest folder."""
-    root = output_dir(spark, catalog_dir or data_dir, "ingest", base=out_dir)
+    root = ingest_dir(spark, catalog_dir or data_dir, out_dir)
     return {feed: read_sink(spark, f"{root}/{feed}/clean", schema).select(*schema.names) for feed, (*_, schema) in FEEDS.items()}
 
 

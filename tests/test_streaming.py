@@ -137,6 +137,20 @@ def test_ingest_loads_lines_of_uncatalogued_extracts(spark, small_dir, tmp_path)
         assert loaded[feed].exceptAll(whole.select(loaded[feed].columns)).count() == 0 and loaded[feed].count() == whole.count()
 
 
+def test_files_follow_the_data_and_not_the_number_of_extracts(spark, tmp_path):
+    source = tmp_path / "source"
+    stamp = F.lit("2024-02-01 00:00:00").cast("timestamp")
+    files = spark.range(300).select(F.col("id").alias("extract_id"), F.lit("sell_out").alias("feed"), stamp.alias("delivered_at"))
+    sold = [F.lit(v).alias(c) for c, v in {"month_text": "2024-01", "amount": "2", "units": "1"}.items()]
+    lines = spark.range(600).select(F.col("id").alias("line_id"), (F.col("id") % 300).alias("extract_id"), stamp.alias("loaded_at"), *sold)
+    for name, table in {"extract_files": files, "sellout_lines": lines, "sellin_lines": lines.limit(0)}.items():
+        table.coalesce(1).write.parquet(str(source / f"{name}.parquet"))
+    assert {r.clean_rows for r in ingest.ingest_extracts_incremental(spark, str(source), str(tmp_path / "ingest")).collect()} == {2}
+    assert [r.units for r in smt.stream_monthly_totals(spark, str(source), str(tmp_path / "totals")).collect()] == [600]
+    for job in ("ingest", "totals"):
+        assert len(glob.glob(f"{tmp_path / job}/**/part-*.parquet", recursive=True)) < 100
+
+
 def test_publishing_writes_only_changed_months(spark, tmp_path):
     path = str(tmp_path / "clean")
     schema = etl.CLEAN_SELL_OUT_SCHEMA
