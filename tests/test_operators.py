@@ -12,6 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType
 
+from sellscope.operators.lineage import split_copies
 from sellscope.functions import formatting as fmt
 from sellscope.functions.months import month_label, parse_sell_in_month, parse_sell_out_date
 from sellscope.operators import aggregates as ag
@@ -235,3 +236,11 @@ def test_keyed_combination_equals_separate_runs(spark, rows):
     shares = ag.share_by(df.where(F.col("amount") > 0), "sku", "amount").collect()
     if shares:
         assert abs(sum(r.share for r in shares) - 1.0) < 1e-9
+
+
+def test_only_lines_with_copies_need_deduplication(spark):
+    lines = spark.range(1000).selectExpr("id % 500 as line_id", "id div 500 as extract_id", "concat('text ', id) as month_text")
+    copied = lines.where("line_id < 3 and extract_id = 1")
+    once, repeated = split_copies(lines.union(copied).union(copied))
+    assert once.count() == 997 and repeated.count() == 9
+    assert sorted(once.union(repeated.distinct()).collect()) == sorted(lines.collect())
