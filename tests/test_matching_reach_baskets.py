@@ -75,3 +75,13 @@ def test_sets_bought_together(spark):
     found = {"".join(r.skus): (r.baskets, r.share, round(r.lift, 9)) for r in baskets.bought_together(table, 0.5).collect()}
     assert found == {"ab": (3, 0.75, round(4 / 3, 9)), "ac": (2, 0.5, round(4 / 3, 9)), "bc": (2, 0.5, round(4 / 3, 9)), "abc": (2, 0.5, round(16 / 9, 9))}
     assert baskets.bought_together(table.limit(0)).count() == 0
+
+
+def test_one_wide_basket_does_not_stop_the_job(spark):
+    month = dt.date(2024, 1, 1)
+    skus = [f"{i:03}" for i in range(500)]
+    rows = [("all", month, s) for s in skus] + [(f"{s} {i}", month, s) for s in skus for i in range(2)]
+    pair = [("x", month, "000"), ("x", month, "001"), ("y", month, "000"), ("y", month, "001")]
+    table = spark.createDataFrame(rows + pair, "customer string, month date, sku string")
+    found = baskets.bought_together(table, 3 / 1003).collect()
+    assert [(r.skus, r.baskets) for r in found] == [(["000", "001"], 3)]
