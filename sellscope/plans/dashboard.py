@@ -53,7 +53,8 @@ def dashboard_tables(sell_in: DataFrame, sell_out: DataFrame, plans: DataFrame)
 def dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean both feeds once, write every dashboard table, return ``table, rows`` per written table."""
     base = out_dir or output_dir(spark, data_dir, "dashboard_refresh")
-    exchange.etl_run(spark, data_dir, base)
+    # As plain text the processed CSVs would be most of what a refresh writes.
+    exchange.etl_run(spark, data_dir, base, csv_compression="gzip")
     sell_in = etl.read_clean_table(spark, output_dir(spark, data_dir, "sell_in", base=base), CLEAN_SELL_IN_SCHEMA)
     sell_out = etl.read_clean_table(spark, output_dir(spark, data_dir, "sell_out", base=base), CLEAN_SELL_OUT_SCHEMA)
     manifest = None

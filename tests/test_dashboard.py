@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
-from sellscope.plans import dashboard, forecasting, kpis, monthly, rankings
+import glob
+import gzip
+
+from sellscope.plans import dashboard, exchange, forecasting, kpis, monthly, rankings
 from sellscope.session import output_dir
+from sellscope.sources.locale_csv import read_locale_text
+from sellscope.sources.tables import CLEAN_SELL_IN_SCHEMA, CLEAN_SELL_OUT_SCHEMA
 from tests.conftest import assert_matches_sql
 
 
@@ -36,3 +41,13 @@ def test_refresh_builds_on_its_own_clean_tables(spark, small_dir, odd_dir, tmp_p
     assert {r.table for r in dashboard.dashboard_refresh(spark, str(folder)).collect()} >= {"kpi_cards", "region_share"}
     written = output_dir(spark, str(folder), "dashboard_refresh", "dashboard", "kpi_cards")
     assert_matches_sql(spark.read.parquet(written), small_dir, kpis.KPI_CARDS_SQL)
+
+
+def test_refresh_compresses_its_processed_csvs(spark, small_dir, tmp_path):
+    dashboard.dashboard_refresh(spark, small_dir, str(tmp_path))
+    feeds = [("sell_in", CLEAN_SELL_IN_SCHEMA, exchange.EXPORT_SELL_IN_CSV_SQL), ("sell_out", CLEAN_SELL_OUT_SCHEMA, exchange.EXPORT_SELL_OUT_CSV_SQL)]
+    for feed, schema, sql in feeds:
+        path = f"{tmp_path}/{feed}_processed_csv"
+        files = glob.glob(f"{path}/part-*")
+        assert files and all(gzip.open(f).readline().startswith("\ufeffline_id;extract_id;loaded_at".encode()) for f in files)
+        assert_matches_sql(read_locale_text(spark, path, schema.names), small_dir, sql)
