ingest_extracts_incremental: compare only lines with copies whole when storing a batch

Symptom: Storing a batch spilled to disk, as each task held every line that it had read to find copies among them.
Evidence: On ten times the sales tables of sf0.1 with 1.5 GB of memory and two cores, the task that reads sell-in spilled 328 MB; the largest task held 454 MB, and 1,298 MB were shuffled in all.
Fix: Line keys are counted first. Lines that occur once are written as they are read, and only lines with copies are shuffled and compared whole.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2825 -> 2134 s, shuffle 14.23 -> 8.01 GB, spill 2.89 -> 0.00 GB, read 4.77 -> 4.59 GB, longest task 75 -> 48 s, peak JVM execution memory of a task 886 -> 302 MB; at 6 GB of input CPU 14204 -> 10464 s, shuffle 79.66 -> 48.27 GB, spill 28.80 -> 0.00 GB, read 28.72 -> 27.59 GB, longest task 104 -> 71 s, peak JVM execution memory of a task 1379 -> 705 MB; with hot keys, at 1 GB of input CPU 2498 -> 2269 s, shuffle 14.14 -> 7.93 GB, spill 2.98 -> 0.00 GB, read 4.76 -> 4.58 GB, longest task 59 -> 46 s, peak JVM execution memory of a task 886 -> 302 MB.

@@ -25,13 +25,14 @@ written. The published tables equal the batch ETL's clean tables.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from sellscope.operators.lineage import LINE_KEY, dedupe_lines
+from sellscope.operators.lineage import LINE_KEY, dedupe_lines, split_copies
 from sellscope.plans import etl
 from sellscope.session import output_dir
 from sellscope.sources import tables
@@ -54,10 +55,10 @@ def ingest_dir(spark: SparkSession, data_dir: str, out_dir: str | None) -> str:
     return output_dir(spark, data_dir, "ingest_by_batch", base=out_dir)
 
 
-def store_lines(root: str, feed: str, lines: DataFrame, batch_id: int) -> None:
-    """Clean a feed's lines and store them as those of one batch, the unreadable ones apart."""
-    _, kept, check, _ = FEEDS[feed]
-    dedupe_lines(kept(lines)).write.mode("overwrite").parquet(f"{root}/{feed}/store/batch_id={batch_id}")
+def store_lines(root: str, feed: str, clean: DataFrame, lines: DataFrame, batch_id: int) -> None:
+    """Store a feed's clean lines as those of one batch, and the unreadable ones among ``lines`` apart."""
+    check = FEEDS[feed][2]
+    clean.write.mode("overwrite").parquet(f"{root}/{feed}/store/batch_id={batch_id}")
     bad = check(lines).where(F.col("reason").isNotNull()).select(*LINE_KEY, "reason", "raw_value")
     dedupe_lines(bad).write.mode("overwrite").parquet(f"{root}/{feed}/quarantine_store/batch_id={batch_id}")
 
@@ -77,19 +78,36 @@ def stored_lines(spark: SparkSession, root: str, store: str, schema: StructType)
 def load_uncatalogued(spark: SparkSession, data_dir: str, root: str) -> None:
     """Store the lines of extracts that no catalogue entry names. Running it again replaces them."""
     known = F.broadcast(read_sink(spark, f"{root}/log", LOG_SCHEMA).select("extract_id"))
-    for feed, (table, *_) in FEEDS.items():
+    for feed, (table, kept, *_) in FEEDS.items():
         lines = tables.read_table(spark, data_dir, table)
-        store_lines(root, feed, lines.join(known, on="extract_id", how="left_anti").select(*lines.columns), UNCATALOGUED)
+        stray = lines.join(known, on="extract_id", how="left_anti").select(*lines.columns)
+        # Few lines are left, so comparing them whole costs less than reading the table again to find copies.
+        store_lines(root, feed, dedupe_lines(kept(stray)), stray, UNCATALOGUED)
+
+
+def lines_of(extracts: DataFrame, lines: DataFrame) -> DataFrame:
+    """Lines of a micro-batch's extracts, which are few."""
+    return lines.join(F.broadcast(extracts), on="extract_id", how="left_semi").select(*lines.columns)
+
+
+def clean_delivered(kept: Callable[[DataFrame], DataFrame], lines: DataFrame, extracts: DataFrame) -> DataFrame:
+    """Clean lines of the given extracts, each line once.
+
+    A task that looks for copies among whole lines has to hold all that it reads. So only lines
+    with copies are compared whole; the others can be written as they are read.
+    """
+    once, repeated = split_copies(lines)
+    return kept(lines_of(extracts, once)).unionByName(dedupe_lines(kept(lines_of(extracts, repeated))))
 
 
 def load_batch(spark: SparkSession, data_dir: str, root: str, files: DataFrame, batch_id: int) -> None:
     """Clean and store the lines of one micro-batch of delivered files, then log the files."""
-    for feed, (table, *_) in FEEDS.items():
+    for feed, (table, kept, *_) in FEEDS.items():
         delivered = files.where(F.col("feed") == feed).select("extract_id")
         first, last = delivered.agg(F.min("extract_id"), F.max("extract_id")).first()
         if first is not None:
             lines = tables.read_table(spark, data_dir, table).where(F.col("extract_id").between(first, last))
-            store_lines(root, feed, lines.join(F.broadcast(delivered), on="extract_id", how="left_semi").select(*lines.columns), batch_id)
+            store_lines(root, feed, clean_delivered(kept, lines, delivered), lines_of(delivered, lines), batch_id)
     logged = files.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     logged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{root}/log")
 

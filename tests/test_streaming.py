@@ -10,6 +10,7 @@ import shutil
 from pyspark.sql import functions as F
 
 from sellscope.plans import etl, extracts, monthly
+from sellscope.sources import tables
 from sellscope.streaming import arrivals, ingest
 from sellscope.streaming import monthly_totals as smt
 from tests.conftest import assert_matches_sql
@@ -151,6 +152,21 @@ def test_files_follow_the_data_and_not_the_number_of_extracts(spark, tmp_path):
         assert len(glob.glob(f"{tmp_path / job}/**/part-*.parquet", recursive=True)) < 100
 
 
+def test_only_lines_with_copies_are_compared_whole(spark, tmp_path):
+    # Line, extract and SKU: copies within an extract, a line that comes with two SKUs, and keys that are null.
+    rows = [(1, 1, "a"), (2, 1, "b"), (2, 1, "b"), (3, 1, "c"), (3, 1, None), (2, 2, "b"), (None, 2, "d"), (None, 2, "d"), (4, 3, "e"), (4, None, "f")]
+    sold = [F.lit(v).alias(c) for c, v in {"month_text": "2024-01", "amount": "2", "units": "1"}.items()]
+    spark.createDataFrame(rows, "line_id long, extract_id long, sku string").select("*", *sold).write.parquet(str(tmp_path / "sellout_lines.parquet"))
+    lines = tables.read_sellout_lines(spark, str(tmp_path))
+    clean = ingest.clean_delivered(etl.kept_sell_out, lines, spark.createDataFrame([(1,), (2,)], "extract_id long"))
+    found = sorted(((r.line_id, r.extract_id, r.sku) for r in clean.collect()), key=str)
+    assert found == sorted({r for r in rows if r[1] in (1, 2)}, key=str)
+    union = clean._jdf.queryExecution().optimizedPlan()
+    once, repeated = (union.children().apply(i).toString().splitlines() for i in range(2))
+    compared = [[line for line in branch if "Aggregate [" in line and "sku" in line] for branch in (once, repeated)]
+    assert (len(compared[0]), len(compared[1])) == (0, 1)
+
+
 def test_publishing_writes_only_changed_months(spark, tmp_path):
     path = str(tmp_path / "clean")
     schema = etl.CLEAN_SELL_OUT_SCHEMA
