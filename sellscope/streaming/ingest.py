ingest_extracts_incremental: read whole lines of uncatalogued extracts only where there are any

Symptom: Each run read both line tables twice more to load lines of extracts that the catalogue doesn't name, though there are most often none.
Evidence: On ten times the sales tables of sf0.1 these four reads took in 10.4 million rows and 30 s of CPU time and found no line.
Fix: The extract ids are read first, by themselves, and the range of the unknown ones reaches the scan, which skips all other files and row groups. Lines without an extract id are still loaded.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2825 -> 2134 s, shuffle 14.23 -> 8.01 GB, spill 2.89 -> 0.00 GB, read 4.77 -> 4.59 GB, longest task 75 -> 48 s, peak JVM execution memory of a task 886 -> 302 MB; at 6 GB of input CPU 14204 -> 10464 s, shuffle 79.66 -> 48.27 GB, spill 28.80 -> 0.00 GB, read 28.72 -> 27.59 GB, longest task 104 -> 71 s, peak JVM execution memory of a task 1379 -> 705 MB; with hot keys, at 1 GB of input CPU 2498 -> 2269 s, shuffle 14.14 -> 7.93 GB, spill 2.98 -> 0.00 GB, read 4.76 -> 4.58 GB, longest task 59 -> 46 s, peak JVM execution memory of a task 886 -> 302 MB.

@@ -75,12 +75,22 @@ def stored_lines(spark: SparkSession, root: str, store: str, schema: StructType)
     return stored.join(replaced, gone, "left_anti").select(*schema.names)
 
 
+def uncatalogued_lines(lines: DataFrame, known: DataFrame) -> DataFrame:
+    """Lines whose extract is not among the ``known`` ones.
+
+    Most often there are none. So only the extract ids are read at first, and the range of those
+    found reaches the scan. Without any, just lines that have no extract id are looked for.
+    """
+    unknown = lambda some: some.join(F.broadcast(known), on="extract_id", how="left_anti").select(*lines.columns)
+    first, last = unknown(lines).agg(F.min("extract_id"), F.max("extract_id")).first()
+    return unknown(lines.where(F.col("extract_id").between(first, last) | F.col("extract_id").isNull()))
+
+
 def load_uncatalogued(spark: SparkSession, data_dir: str, root: str) -> None:
     """Store the lines of extracts that no catalogue entry names. Running it again replaces them."""
-    known = F.broadcast(read_sink(spark, f"{root}/log", LOG_SCHEMA).select("extract_id"))
+    known = read_sink(spark, f"{root}/log", LOG_SCHEMA).select("extract_id")
     for feed, (table, kept, *_) in FEEDS.items():
-        lines = tables.read_table(spark, data_dir, table)
-        stray = lines.join(known, on="extract_id", how="left_anti").select(*lines.columns)
+        stray = uncatalogued_lines(tables.read_table(spark, data_dir, table), known)
         # Few lines are left, so comparing them whole costs less than reading the table again to find copies.
         store_lines(root, feed, dedupe_lines(kept(stray)), stray, UNCATALOGUED)
 

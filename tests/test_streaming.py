@@ -152,6 +152,17 @@ def test_files_follow_the_data_and_not_the_number_of_extracts(spark, tmp_path):
         assert len(glob.glob(f"{tmp_path / job}/**/part-*.parquet", recursive=True)) < 100
 
 
+def test_lines_of_known_extracts_are_not_read_again(spark, tmp_path):
+    path = str(tmp_path / "sellin_lines.parquet")
+    spark.createDataFrame([(1, 1), (2, 2), (3, 3), (3, 3), (4, 5), (5, None)], "line_id long, extract_id long").write.parquet(path)
+    lines = tables.read_sellin_lines(spark, str(tmp_path))
+    for known, stray, ranged in (([1, 2, 3, 5], [5], False), ([1, 5], [2, 3, 3, 5], True), ([], [1, 2, 3, 3, 4, 5], True)):
+        found = ingest.uncatalogued_lines(lines, spark.createDataFrame([(i,) for i in known], "extract_id long"))
+        assert sorted(r.line_id for r in found.collect()) == stray
+        pushed = found._jdf.queryExecution().executedPlan().toString().split("PushedFilters: [")[1].split("]")[0]
+        assert "IsNull(extract_id)" in pushed and ("GreaterThanOrEqual" in pushed) == ranged
+
+
 def test_only_lines_with_copies_are_compared_whole(spark, tmp_path):
     # Line, extract and SKU: copies within an extract, a line that comes with two SKUs, and keys that are null.
     rows = [(1, 1, "a"), (2, 1, "b"), (2, 1, "b"), (3, 1, "c"), (3, 1, None), (2, 2, "b"), (None, 2, "d"), (None, 2, "d"), (4, 3, "e"), (4, None, "f")]
